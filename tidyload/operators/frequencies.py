@@ -16,6 +16,14 @@ def counts_per_column(rows: DataFrame, columns: Sequence[str], value: str) -> Da
     return value_counts(rows.unpivot([], list(columns), "column_name", value), "column_name", value)
 
 
+def with_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each ``column_name`` a row in a summary, with zero counts if its table was empty."""
+    names = F.explode(F.lit(list(columns))).alias("column_name")
+    listed = summary.sparkSession.range(1, numPartitions=1).select(names)
+    counts = [name for name, sql_type in summary.dtypes if sql_type == "bigint"]
+    return listed.join(summary, "column_name", "left").fillna(0, counts)
+
+
 def commonest(value: str) -> Column:
     """Aggregate value counts to the value with the most ``n_rows``; ties go to the least value."""
     return F.min_by(value, F.struct(-F.col("n_rows"), F.col(value)))

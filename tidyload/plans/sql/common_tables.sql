@@ -44,6 +44,7 @@ upload_rows AS (
         nullif(fields[9], '') AS sale_date
     FROM data_lines
 ),
+landed AS (SELECT nullif(regexp_replace(COLUMNS(*), '[\r\n]', ' ', 'g'), '') FROM raw_transactions),
 repaired AS NOT MATERIALIZED (
     SELECT
         origin,
@@ -71,6 +72,7 @@ repaired AS NOT MATERIALIZED (
             THEN try_cast(sale_date AS DATE) END AS date
     FROM (
         SELECT 'export' AS origin, * FROM raw_transactions
+        UNION ALL BY NAME SELECT 'landed' AS origin, * FROM landed
         UNION ALL BY NAME SELECT 'feed' AS origin, * FROM daily_transactions
         UNION ALL BY NAME SELECT 'upload' AS origin, * FROM upload_rows
     )
@@ -83,6 +85,11 @@ sales AS (
     FROM keyed
     WHERE origin = 'export'
 ),
+landed_sales AS (
+    SELECT DISTINCT * EXCLUDE (origin, arrival_id, arrived_at, upload_id, raw)
+    FROM keyed
+    WHERE origin = 'landed'
+),
 sales_columns AS (
     SELECT unnest([
         'store_id', 'store_location', 'product_category', 'product_id',

@@ -1 +1 @@
-SELECT * FROM sales
+SELECT * FROM landed_sales

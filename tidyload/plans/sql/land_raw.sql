@@ -1 +1 @@
-SELECT nullif(regexp_replace(COLUMNS(*), '[\r\n]', ' ', 'g'), '') FROM raw_transactions
+SELECT * FROM landed

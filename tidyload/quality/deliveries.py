@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.operators.comparison import presence
-from tidyload.operators.frequencies import exact_percentile, rows_where, value_counts
+from tidyload.operators.frequencies import (
+    exact_percentile,
+    rows_where,
+    value_counts,
+    with_every_column,
+)
 from tidyload.plans.feeds import LATE_AFTER_DAYS, first_arrivals
 
 
@@ -36,7 +41,7 @@ def measure_drift(base: DataFrame, feed: DataFrame, columns: Sequence[str]) -> D
         F.sum("n_base").alias("all_base"), F.sum("n_feed").alias("all_feed")
     )
     shift = F.try_divide("n_base", "all_base") - F.try_divide("n_feed", "all_feed")
-    return (
+    drift = (
         values.join(F.broadcast(one_total_per_column), "column_name")
         .groupBy("column_name")
         .agg(
@@ -45,6 +50,7 @@ def measure_drift(base: DataFrame, feed: DataFrame, columns: Sequence[str]) -> D
             (F.sum(F.abs(shift)) / 2).alias("distance"),
         )
     )
+    return with_every_column(drift, columns)
 
 
 def arrival_delays(arrivals: DataFrame) -> DataFrame:

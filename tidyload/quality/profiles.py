@@ -6,7 +6,12 @@ from pyspark.sql.types import NumericType, StructField
 
 from tidyload.functions.text import value_shape
 from tidyload.operators.frames import named
-from tidyload.operators.frequencies import counts_per_column, rows_where, value_counts
+from tidyload.operators.frequencies import (
+    counts_per_column,
+    rows_where,
+    value_counts,
+    with_every_column,
+)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -18,7 +23,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     text, number, n_rows = F.col("text"), F.col("number"), F.col("n_rows")
     is_null = text.isNull() & number.isNull()
     columns = value_counts(cells, "column_name", text, number).groupBy("column_name")
-    return columns.agg(
+    profile = columns.agg(
         F.sum(n_rows).alias("n_rows"),
         rows_where(is_null).alias("n_null"),
         F.count_if(~is_null).alias("n_distinct"),
@@ -28,6 +33,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.max(number).alias("max_value"),
         F.try_divide(F.sum(number * n_rows), rows_where(~is_null)).alias("mean_value"),
     )
+    return with_every_column(profile, rows.columns)
 
 
 def profile_shapes(raw: DataFrame) -> DataFrame:

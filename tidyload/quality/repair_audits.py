@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tidyload.functions.money import MONEY_JUNK, is_plain_money, parse_money
 from tidyload.operators.cleaner import CleaningSpec, ColumnSpec, repair
 from tidyload.operators.frames import has_keys, require_keys
-from tidyload.operators.frequencies import counts_per_column, rows_where, value_counts
+from tidyload.operators.frequencies import (
+    counts_per_column,
+    rows_where,
+    value_counts,
+    with_every_column,
+)
 from tidyload.plans.feeds import AMOUNTS, SALES
 
 PRODUCT_ID_DIGITS = 8
@@ -32,7 +37,7 @@ def effects_per_column(raw: DataFrame) -> DataFrame:
         "n_intact": rows_where(repaired.isNotNull() & ~altered),
         "distinct_raw": F.count(text),
     }
-    return (
+    effects = (
         values.groupBy("column_name", "repaired")
         .agg(*[count.alias(name) for name, count in counts.items()])
         .groupBy("column_name")
@@ -41,6 +46,7 @@ def effects_per_column(raw: DataFrame) -> DataFrame:
             F.count(repaired).alias("distinct_repaired"),
         )
     )
+    return with_every_column(effects, SALES.names)
 
 
 def location_repairs(raw: DataFrame) -> DataFrame:
