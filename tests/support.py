@@ -2,11 +2,15 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 
+from tidyload.plans.feeds import SALES
+
+RAW_SCHEMA = ", ".join(f"{name} string" for name in SALES.raw_names)
+
 TABLES = (
     "raw_transactions",
     "daily_transactions",
@@ -53,22 +57,6 @@ def physical_plan(frame):
     return text.getvalue()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [(index, value) for index, value in enumerate(row) if isinstance(value, float)]

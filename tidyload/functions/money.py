@@ -9,8 +9,10 @@ HALF_CENT = 0.005
 # The characters that are deleted before an amount is read.
 MONEY_JUNK = r"[^\d.-]"
 
+_DOLLARS = r"\A\$\d++\.?\d*+\z"
 _PLAIN_MONEY = r"\A *-?\$?(?:\d++|\d{1,3}(?:,\d{3})++)(?:\.\d+)? *\z"
 _DECIMAL_COMMA = r",(?=\d\d[^\d.,]*\z)"
+_REFUND = r"(?s)\A(?:\(.*\)|.*-)\z"
 
 
 def parse_money(text: Column) -> Column:
@@ -18,17 +20,21 @@ def parse_money(text: Column) -> Column:
 
     The rule knows no locale, so ``1,5`` is 15 and ``(5)`` is 5; see ``recover_money``.
     """
-    return _unsigned_zero(F.regexp_replace(text, MONEY_JUNK, "").try_cast("double"))
+    # Nearly all amounts are a dollar sign and a number, which is cheaper to cut than to rebuild.
+    number = F.when(text.rlike(_DOLLARS), F.substr(text, F.lit(2))).otherwise(
+        F.regexp_replace(text, MONEY_JUNK, "")
+    )
+    return _unsigned_zero(number.try_cast("double"))
 
 
 def recover_money(text: Column) -> Column:
     """Like ``parse_money``, but read ``1.234,50`` as 1234.5, and ``($5)`` and ``$5-`` as -5."""
     text = F.trim(text)
+    has_decimal_comma = text.contains(",") & text.rlike(_DECIMAL_COMMA)
     with_point = F.regexp_replace(F.replace(text, F.lit(".")), _DECIMAL_COMMA, ".")
-    text = F.when(text.rlike(_DECIMAL_COMMA), with_point).otherwise(text)
-    is_refund = text.endswith("-") | (text.startswith("(") & text.endswith(")"))
-    refund = -F.abs(parse_money(F.regexp_replace(text, r"-\z", "")))
-    return F.when(is_refund, _unsigned_zero(refund)).otherwise(parse_money(text))
+    text = F.when(has_decimal_comma, with_point).otherwise(text)
+    refund = -F.abs(F.regexp_replace(text, rf"{MONEY_JUNK}|-\z", "").try_cast("double"))
+    return F.when(text.rlike(_REFUND), _unsigned_zero(refund)).otherwise(parse_money(text))
 
 
 def is_plain_money(text: Column) -> Column:

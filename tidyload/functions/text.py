@@ -26,6 +26,12 @@ def collapse_spaces(text: Column) -> Column:
     return F.regexp_replace(text, r"\s+", " ")
 
 
+def tidy_words(text: Column, allowed: str = ASCII_WORDS) -> Column:
+    """Strip junk, then collapse runs of spaces in the few values that have any."""
+    words = strip_junk(text, allowed)
+    return F.when(words.contains("  "), collapse_spaces(words)).otherwise(words)
+
+
 def digits_only(text: Column) -> Column:
     """Keep only 0-9. The result stays text, so leading zeros survive."""
     return F.regexp_replace(text, r"\D", "")

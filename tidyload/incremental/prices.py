@@ -14,7 +14,7 @@ from tidyload.sources.batch_tables import UpsertTable
 
 _PRECEDENCE = ("valid_from", "received_at", "update_id")
 _LISTING = ("product_category", "mrp", "cp")
-_UPDATE_SCHEMA = (
+UPDATE_SCHEMA = (
     "update_id bigint, received_at timestamp_ntz, product_id string, product_category string, "
     "mrp double, cp double, valid_from date, withdrawn boolean"
 )
@@ -28,7 +28,7 @@ class PriceList:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._winners = UpsertTable(spark, path, _UPDATE_SCHEMA, keys=["product_id"])
+        self._winners = UpsertTable(spark, path, UPDATE_SCHEMA, keys=["product_id"])
 
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Insert, update and delete the products for which ``updates`` hold a new winner."""

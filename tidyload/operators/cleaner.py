@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from tidyload.operators.frames import dedupe_rows, named, require_keys
+from tidyload.operators.frames import compute_once, dedupe_rows, named, require_keys
 
 Rule = Callable[[Column], Column]
 
@@ -75,7 +75,7 @@ def repair_keyed(
     raw: DataFrame, spec: CleaningSpec, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Repair the rows and drop those left without a key. Duplicates stay."""
-    return require_keys(repair(raw, spec, keep), spec.keys)
+    return require_keys(compute_once(repair(raw, spec, keep), spec.keys), spec.keys)
 
 
 def clean(raw: DataFrame, spec: CleaningSpec, within: Sequence[Column | str] = ()) -> DataFrame:

@@ -37,6 +37,19 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(has_keys(keys))
 
 
+def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return the same rows, with costly ``columns`` shielded from later filters on them.
+
+    Spark pushes a filter through a projection by repeating the projection's expressions in it. It
+    cannot do so through a generator, even one like this that yields a single row.
+    """
+    if not columns:
+        return rows
+    others = [named(name) for name in rows.columns if name not in columns]
+    generated = rows.select(*others, F.inline(F.array(F.struct(*map(named, columns)))))
+    return project(generated, rows.columns)
+
+
 def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return exactly ``columns``, in that order."""
     return rows.select(*map(named, columns))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import fingerprint
+from tidyload.session import shuffle_partitions
 
 
 def one_edit_links(
@@ -23,8 +24,7 @@ def one_edit_links(
     """
     length = F.length(text)
     # One row turns into many here, so even a few texts are spread over all tasks first.
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gaps = texts.repartition(n_tasks, text, *within).select(
+    gaps = texts.repartition(shuffle_partitions(texts.sparkSession), text, *within).select(
         F.col(node).alias("node"),
         fingerprint(*within).alias("surroundings"),
         F.col(text).alias("filling"),

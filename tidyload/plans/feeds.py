@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.dates import parse_date, recover_date
 from tidyload.functions.money import parse_money, recover_money
-from tidyload.functions.text import (
-    UNICODE_WORDS,
-    collapse_spaces,
-    digits_only,
-    empty_to_null,
-    strip_junk,
-    trim_text,
-)
+from tidyload.functions.text import UNICODE_WORDS, digits_only, empty_to_null, tidy_words, trim_text
 from tidyload.operators.cleaner import CleaningSpec, ColumnSpec, clean, repair_keyed
 from tidyload.sources.parquet import read_table
 
@@ -56,7 +49,7 @@ def _null_to_false(flag: Column) -> Column:
 SALES = CleaningSpec(
     columns=(
         ColumnSpec("store_id", _LABEL_RULES),
-        ColumnSpec("store_location", (strip_junk, collapse_spaces, empty_to_null)),
+        ColumnSpec("store_location", (tidy_words, empty_to_null)),
         ColumnSpec("product_category", _LABEL_RULES),
         ColumnSpec("product_id", _PRODUCT_ID_RULES),
         *[ColumnSpec(amount, (parse_money,)) for amount in AMOUNTS],
@@ -72,10 +65,7 @@ SALES_WITH_RECOVERY = SALES.with_rules(
 STORES = CleaningSpec(
     columns=(
         ColumnSpec("store_id", _LABEL_RULES),
-        ColumnSpec(
-            "store_location",
-            (partial(strip_junk, allowed=UNICODE_WORDS), collapse_spaces, empty_to_null),
-        ),
+        ColumnSpec("store_location", (partial(tidy_words, allowed=UNICODE_WORDS), empty_to_null)),
         ColumnSpec("opened_on", _DAY_FIRST_DATE_RULES),
         ColumnSpec("closed_on", _DAY_FIRST_DATE_RULES),
     ),

@@ -1,7 +1,7 @@
 """The streaming jobs over a folder of tables.
 
-Each replays a logged feed in three batches, with a stop and a restart before the last, and returns
-what the job has stored by the end.
+Each replays a logged feed in three batches, stopping and resuming the stream between them, and
+returns what the job has stored by the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession

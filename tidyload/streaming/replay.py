@@ -7,9 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidyload.functions.text import single_line
 from tidyload.operators.batching import batch_number
 from tidyload.scratch import scratch_path
+from tidyload.session import session_settings, shuffle_partitions
 from tidyload.sources import filesystem
 from tidyload.sources.csv_files import CsvLocation
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Replay:
     """Deliveries of files that wait in scratch, to be moved one by one into a watched folder."""
@@ -31,11 +34,13 @@ class Replay:
         return reader.option("recursiveFileLookup", "true").parquet(self._watched)
 
     def stage_uploads(self, lines: DataFrame) -> CsvLocation:
-        """Restore each upload's lines as a CSV file, and return where the files will appear."""
+        """Restore each upload's lines as a CSV file, and return where the files will appear.
+
+        A file can have only one writer, which streams its lines from a sort that may spill.
+        """
         files = lines.withColumn("delivery", batch_number(lines, "upload_id", self._n_deliveries))
-        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            files.repartition(n_tasks, "upload_id")
+            files.repartition(shuffle_partitions(self._spark), "upload_id")
             .sortWithinPartitions("delivery", "upload_id", "line_no")
             .select("delivery", "upload_id", single_line(F.col("line_text")))
             .write.partitionBy("delivery", "upload_id")
@@ -44,16 +49,13 @@ class Replay:
         return CsvLocation(self._watched, {"recursiveFileLookup": "true"})
 
     def run(self, job: DataStreamWriter) -> None:
-        """Feed ``job`` one delivery per batch, stopping it before the last and resuming it."""
-        *earlier, last = range(self._n_deliveries)
-        for deliveries in (earlier, [last]):
-            query = job.option("checkpointLocation", self._progress).start()
-            try:
-                for delivery in deliveries:
-                    self._deliver(delivery)
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+        """Run ``job`` on each delivery in turn. It stops after each and resumes from its checkpoint."""
+        job = job.option("checkpointLocation", self._progress).trigger(availableNow=True)
+        # By default Spark lists the watched folder with one task for every subfolder.
+        with session_settings(self._spark, {_LISTING_TASKS: str(shuffle_partitions(self._spark))}):
+            for delivery in range(self._n_deliveries):
+                self._deliver(delivery)
+                job.start().awaitTermination()
 
     def _deliver(self, delivery: int) -> None:
         waiting = f"{self._waiting}/delivery={delivery}"
