@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content is made up for the tests, and corrupted on purpose."""
+"""Small tables of awkward rows, all made up for the tests and corrupted on purpose."""
 
 import random
 from datetime import datetime, timedelta
@@ -9,22 +9,29 @@ import pyarrow.parquet as pq
 from tidyload.plans.feeds import SALES, SALES_HEADER
 
 _MONEY = [None, "", " ", "$", "-", "N/A", "1.2.3", "5-", "$-5", "-$0", "$.5", "5.", "1e3", "(5)"]
-_MONEY += ["($0)", "1,5", "1.234,50 €", "$1,234.50", "12,34,567", "Rs. 5", "５", "$5\n", "NaN", "7--"]
-_DATES = [None, "", "Date", " 2024-03-01", "2024-3-1", "2024-03-01\n", "2024-03-01T09:00", "20240301"]
-_DATES += ["01/03/2024", "2023-02-29", "0000-01-01", "1000-01-01", "1970-01-01", "9999-12-31"]
+_MONEY += ["($0)", "1,5", "1.234,50 €", "$1,234.50", "12,34,567", "Rs. 5", "５", "$5\n", "NaN"]
+_MONEY += ["7--"]
+_DATES = [None, "", "Date", " 2024-03-01", "2024-3-1", "2024-03-01\n", "2024-03-01T09:00"]
+_DATES += ["20240301", "01/03/2024", "2023-02-29"]
+_DATES += ["0000-01-01", "1000-01-01", "1970-01-01", "9999-12-31"]
 
 # Per column, its usual values and its odd ones.
 _VALUES = {
     "store_id": (
         ["AB1", "AB1", "AB1", "CD2", "EF3"],
-        [None, "", "  ", " AB1 ", "ab1", "\tAB1", "AB1 ", "#AB1", "NULL", "﻿AB1", "😀", "￮"],
+        [None, "", "  ", " AB1 ", "ab1", "\tAB1", "AB1 ", "#AB1", "NULL"]
+        + ["﻿AB1", "😀", "￮"],
     ),
     "store_location": (
         ["Port Ash", "Port Ash", "Elm"],
-        [None, "", "#?", " Port   Ash( ", "PORT ASH", "Prt Ash", "Prt As", "A", "B", "A - B", "a\tb"]
+        [None, "", "#?", " Port   Ash( ", "PORT ASH", "Prt Ash", "Prt As"]
+        + ["A", "B", "A - B", "a\tb"]
         + ["İzmir", 'say "hi", twice', '"', "back\\", "two\r\nlines", "n" * 700, "n" * 699 + "m"],
     ),
-    "product_category": (["Toys", "Toys", "Tea"], [None, "", " Toys ", "toys", "Décor", "a,b", '""']),
+    "product_category": (
+        ["Toys", "Toys", "Tea"],
+        [None, "", " Toys ", "toys", "Décor", "a,b", '""'],
+    ),
     "product_id": (
         ["00000042", "00000042", "00000042", "12345678"],
         [None, "", "n/a", "42", "0000042", "00000043", "0000-0042X", "４２", "1\n2", "7", "9" * 32],
@@ -38,38 +45,34 @@ _VALUES = {
 
 _HEADERS = [
     ",".join(SALES_HEADER),
-    "﻿" + ",".join(f'"{name}"' for name in SALES_HEADER),
+    "\ufeff" + ",".join(f'"{name}"' for name in SALES_HEADER),
     ",".join(f" {name.title()} " for name in SALES_HEADER),
     "Date,Product Id,store-id,store_id,till",
     "ſtore_id," + ",".join(SALES_HEADER[1:]),
     ",".join(SALES_HEADER) + ",",
     "no,keys,here",
 ]
-_ODD_LINES = ["", " \t ", ",", ",,,,,,,,", 'AB1,"cut off', 'rest",Toys,7', 'AB1,a"b,Toys,7', "#,x,y,1"]
-_ODD_LINES += ["AB1,a\\,b,7", 'AB1,"",Toys,"7",1,2,3,4,5,6,7', "AB1,two\nlines,Toys,7", _HEADERS[0]]
+_ODD_LINES = ["", " \t ", ",", ",,,,,,,,", 'AB1,"cut off', 'rest",Toys,7', 'AB1,a"b,Toys,7']
+_ODD_LINES += ["#,x,y,1", "AB1,a\\,b,7", 'AB1,"",Toys,"7",1,2,3,4,5,6,7', "AB1,two\nlines,Toys,7"]
+_ODD_LINES += [_HEADERS[0]]
 
-_FEED_FIELDS = [(name, pa.string()) for name in SALES.raw_names]
-_TIME = pa.timestamp("us")
+_ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
+_FEED = dict.fromkeys(SALES.raw_names, _TEXT)
 SCHEMAS = {
-    "raw_transactions": _FEED_FIELDS,
-    "daily_transactions": [("arrival_id", pa.int64()), ("arrived_at", _TIME), *_FEED_FIELDS],
-    "uploads": [
-        ("upload_id", pa.int64()),
-        ("object_key", pa.string()),
-        ("uploaded_at", _TIME),
-        ("sender", pa.string()),
-    ],
-    "upload_lines": [("upload_id", pa.int64()), ("line_no", pa.int64()), ("line_text", pa.string())],
-    "price_updates": [
-        ("update_id", pa.int64()),
-        ("received_at", _TIME),
-        *[(name, pa.string()) for name in ("product_id", "product_category", "mrp", "cp", "valid_from")],
-        ("withdrawn", pa.bool_()),
-    ],
-    "store_directory": [
-        (name, pa.string()) for name in ("store_id", "store_location", "opened_on", "closed_on")
-    ],
-    "reviewed_transactions": [("review_id", pa.int64()), *_FEED_FIELDS, ("is_wrong", pa.int32())],
+    "raw_transactions": _FEED,
+    "daily_transactions": {"arrival_id": _ID, "arrived_at": _TIME, **_FEED},
+    "uploads": {"upload_id": _ID, "object_key": _TEXT, "uploaded_at": _TIME, "sender": _TEXT},
+    "upload_lines": {"upload_id": _ID, "line_no": _ID, "line_text": _TEXT},
+    "price_updates": {
+        "update_id": _ID,
+        "received_at": _TIME,
+        **dict.fromkeys(["product_id", "product_category", "mrp", "cp", "valid_from"], _TEXT),
+        "withdrawn": pa.bool_(),
+    },
+    "store_directory": dict.fromkeys(
+        ["store_id", "store_location", "opened_on", "closed_on"], _TEXT
+    ),
+    "reviewed_transactions": {"review_id": _ID, **_FEED, "is_wrong": pa.int32()},
 }
 
 _STORES = [
@@ -114,29 +117,33 @@ def odd_rows(seed):
     def line():
         if draw.random() < 0.25:
             return draw.choice(_ODD_LINES)
-        fields = [field or "" for field in sale()]
-        return ",".join('"' + f.replace('"', '""') + '"' if set(f) & set('",') else f for f in fields)
+        return ",".join(_csv_field(text or "") for text in sale())
 
     export = [sale() for _ in range(900)] + [(None,) * 9, SALES_HEADER] * 2
-    feed = [(number, moment(300), *draw.choice([sale(), draw.choice(export)])) for number in ids(400)]
+    feed = [(n, moment(300), *draw.choice([sale(), draw.choice(export)])) for n in ids(400)]
     feed += [(5000 + number, datetime(2024, 3, 20), *sale(dirt=0)) for number in range(19)]
     feed += [(6000, datetime(2024, 3, 20, 23, 59, 59, 999999), *[None] * 9)]
 
-    files = [[draw.choice(_HEADERS), *[line() for _ in range(draw.randrange(12))]] for _ in range(14)]
+    def csv_file():
+        return [draw.choice(_HEADERS), *[line() for _ in range(draw.randrange(12))]]
+
+    files = [csv_file() for _ in range(14)]
     files += [["", "\t", *files[0]], files[1][::-1], [], [" "], files[2] * 2, *files[:5], files[0]]
     upload_ids = ids(len(files))
-    uploads = [(number, f"in/[{draw.randrange(5)}] a.csv", moment(3), None) for number in upload_ids]
+    uploads = [(n, f"in/[{draw.randrange(5)}] a.csv", moment(3), None) for n in upload_ids]
     lines = [
         (number, line_no, text)
         for number, file in zip(upload_ids, files)
         for line_no, text in zip(sorted(draw.sample(range(1, 99), len(file))), file)
     ]
 
-    price_columns = ("product_id", "product_category", "mrp", "cp", "sale_date")
-    updates = [
-        (number, moment(6), *[value(name, 0.3) for name in price_columns], draw.choice([None, False, True]))
-        for number in ids(150)
-    ]
+    def update(number):
+        received_at = moment(6)
+        names = ("product_id", "product_category", "mrp", "cp", "sale_date")
+        values = [value(name, dirt=0.3) for name in names]
+        return (number, received_at, *values, draw.choice([None, False, True]))
+
+    updates = [update(number) for number in ids(150)]
     return {
         "raw_transactions": export,
         "daily_transactions": feed,
@@ -146,3 +153,7 @@ def odd_rows(seed):
         "store_directory": _STORES,
         "reviewed_transactions": [(n, *sale(), draw.choice([0, 1, 2, None])) for n in ids(60)],
     }
+
+
+def _csv_field(text):
+    return '"' + text.replace('"', '""') + '"' if set(text) & set('",') else text

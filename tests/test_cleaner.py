@@ -37,7 +37,8 @@ def test_sales_are_repaired_then_filtered_then_deduplicated(spark, n_partitions)
 
 
 def test_audit_counts_raw_clean_and_removed_rows(spark):
-    assert_same_rows(audit_row_counts(spark.createDataFrame(RAW_ROWS, RAW_SCHEMA), SALES), [(8, 3, 5)])
+    raw = spark.createDataFrame(RAW_ROWS, RAW_SCHEMA)
+    assert_same_rows(audit_row_counts(raw, SALES), [(8, 3, 5)])
 
 
 def test_cleaning_clean_rows_changes_nothing(spark, odd_dir):
@@ -78,7 +79,8 @@ def test_a_spec_refuses_repeated_and_unknown_names():
 
 def test_names_are_normalized_unless_mapped_and_must_stay_distinct(spark):
     rows = spark.createDataFrame([(1, 2, 3)])
-    renamed = frames.normalize_names(rows.toDF("STORE_ID", " List Price ($)", "Date"), {"Date": "day"})
+    headed = rows.toDF("STORE_ID", " List Price ($)", "Date")
+    renamed = frames.normalize_names(headed, {"Date": "day"})
     assert renamed.columns == ["store_id", "list_price", "day"]
     with pytest.raises(ValueError, match="distinct"):
         frames.normalize_names(rows.toDF("a b", "A_B", "c"))

@@ -18,7 +18,8 @@ from tidyload.quality.sampling import stratified_sample
 
 @pytest.fixture(scope="module", params=["generated", "odd", "empty"])
 def data_dir(request, data_root, odd_dir, empty_dir):
-    return {"generated": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[request.param]
+    folders = {"generated": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 @pytest.fixture(scope="module")

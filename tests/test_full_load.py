@@ -43,6 +43,7 @@ DATABASE = {
     "POSTGRES_USER": "loader",
     "POSTGRES_PASSWORD": "made-up-secret",
 }
+WITHOUT_WEB_PAGE = {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
 
 
 def csv_file(path, *lines):
@@ -74,7 +75,8 @@ def test_csv_is_bound_by_position_and_forgives_ragged_lines(spark, tmp_path):
 def test_landing_replaces_earlier_files_and_heads_every_file(spark, tmp_path):
     landing = CsvLocation(str(tmp_path / "new" / "landing"))
     landing.land(spark.createDataFrame([("old",) * 9], RAW_SCHEMA), SALES_HEADER)
-    rows = [(None,) * 9, SALES_HEADER, (" a ", "\t", '"', "x,y", "\\", "#", "é😀", "NULL", "\\N")] * 2
+    dirty = (" a ", "\t", '"', "x,y", "\\", "#", "é😀", "NULL", "\\N")
+    rows = [(None,) * 9, SALES_HEADER, dirty] * 2
     landing.land(spark.createDataFrame(rows, RAW_SCHEMA).repartition(3), SALES_HEADER)
     files = list(Path(landing.uri).glob("*.csv"))
     assert len(files) > 1
@@ -163,7 +165,8 @@ def test_settings_resolve_the_object_store_and_the_database():
     settings = Settings(OBJECT_STORE | DATABASE | {"LOCAL_INPUT_PATH": "", "LOCAL_OUTPUT_PATH": ""})
     source, database = settings.source(), settings.target()
     assert source.uri == "s3a://landing/raw/sales.csv"
-    assert {name.removeprefix("fs.s3a.bucket.landing."): v for name, v in source.options.items()} == {
+    prefix = "fs.s3a.bucket.landing."
+    assert {name.removeprefix(prefix): value for name, value in source.options.items()} == {
         "endpoint": "http://objects.example:9000",
         "path.style.access": "true",
         "connection.ssl.enabled": "false",
@@ -231,7 +234,7 @@ def test_a_failed_load_is_retried_then_ends_the_process_with_an_error(tmp_path):
     process = subprocess.run(
         [sys.executable, "-m", "tidyload", "load", "--retries", "1", "--retry-delay", "0"],
         cwd=Path(tidyload.__file__).parents[1],
-        env=os.environ | paths | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        env=os.environ | paths | WITHOUT_WEB_PAGE,
         capture_output=True,
         text=True,
         timeout=300,

@@ -59,7 +59,8 @@ CASES = {
     ),
     "recover_date": (
         dates.recover_date,
-        dict.fromkeys([" 2021-3-4 ", "2021-03-04T10:00", "2021-3-04 x", "04/03/2021", "20210304"], DAY)
+        dict.fromkeys([" 2021-3-4 ", "2021-03-04T10:00", "2021-3-04 x"], DAY)
+        | dict.fromkeys(["04/03/2021", "20210304"], DAY)
         | dict.fromkeys(["4/3/2021", "04/03/2021 10:00", "20210230", "2021-03-04x", "2021-03"]),
     ),
     "split_fields": (
@@ -93,5 +94,6 @@ def test_date_layout_must_name_year_month_and_day_once(spark, layout):
 def test_row_hashes_tell_where_nulls_and_boundaries_are(spark):
     pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc")]
     rows = spark.createDataFrame(pairs, "a string, b string")
-    hashes = rows.select(hashing.row_hash("a", "b"), F.inline(F.array(hashing.fingerprint("a", "b"))))
+    wide = hashing.fingerprint("a", "b")
+    hashes = rows.select(hashing.row_hash("a", "b"), wide["high"], wide["low"])
     assert len({value for row in hashes.collect() for value in row}) == 3 * len(pairs)

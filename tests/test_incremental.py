@@ -88,7 +88,8 @@ def test_an_upsert_cannot_go_back_in_time(spark, tmp_path):
 
 def test_a_reopened_sales_table_resumes_and_ignores_resends(spark, tmp_path):
     def merge(batch, *rows):
-        return SalesTable(spark, str(tmp_path)).merge(batch, spark.createDataFrame(rows, SALES_SCHEMA))
+        sales = spark.createDataFrame(rows, SALES_SCHEMA)
+        return SalesTable(spark, str(tmp_path)).merge(batch, sales)
 
     merge(0, sale("1", MONDAY), sale("1", None))
     second = [sale("1", None), sale("1", FRIDAY), sale("1", MONDAY)]
@@ -104,7 +105,8 @@ def test_a_backfill_touches_only_the_dates_that_gain(spark, tmp_path):
 
     stored = [sale("1", MONDAY), sale("1", TUESDAY), sale("1", None)]
     write_partitioned(spark.createDataFrame(stored, SALES_SCHEMA), str(tmp_path), ["date"])
-    late = spark.createDataFrame([sale("1", MONDAY), sale("2", None), sale("2", FRIDAY)], SALES_SCHEMA)
+    late_rows = [sale("1", MONDAY), sale("2", None), sale("2", FRIDAY)]
+    late = spark.createDataFrame(late_rows, SALES_SCHEMA)
     before = files()
     assert_same_rows(
         backfill_dates(late, str(tmp_path)),
@@ -137,7 +139,8 @@ def test_the_gate_passes_exactly_five_percent_and_keeps_the_rest_raw(spark, tmp_
     failing = [arrival(20 + n, minutes=1440) for n in range(18)] + [arrival(40, 1440, day="soon")]
     published, held_back = str(tmp_path / "published"), str(tmp_path / "held_back")
     for rows in (passing, failing):
-        publish_passing_deliveries(spark.createDataFrame(rows, ARRIVAL_SCHEMA), published, held_back)
+        delivery = spark.createDataFrame(rows, ARRIVAL_SCHEMA)
+        publish_passing_deliveries(delivery, published, held_back)
     assert_same_rows(spark.read.parquet(published).groupBy("arrival_day").count(), [(TUESDAY, 19)])
     assert_same_rows(spark.read.parquet(held_back).drop("arrival_day"), failing)
 
@@ -159,6 +162,21 @@ def test_totals_survive_a_crash_between_storing_sales_and_totals(spark, tmp_path
     assert_same_rows(summary.read(), [("AB1", MONDAY, 2, 10.0)])
 
 
+def test_hourly_counts_survive_a_crash_just_after_they_were_stored(spark, tmp_path, monkeypatch):
+    inbox, hours = Inbox(spark, tmp_path), jobs.hourly_quality_table(spark, str(tmp_path / "hours"))
+    job, upsert = jobs.monitor_quality(inbox.stream, hours), UpsertTable.upsert
+
+    def store_and_crash(*arguments):
+        upsert(*arguments)
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="outage"):
+        outage.setattr(UpsertTable, "upsert", store_and_crash)
+        inbox.deliver(job, arrival(1))
+    inbox.deliver(job, arrival(2, minutes=59, day="soon"))
+    assert_same_rows(hours.read(), [(NOON, 2, 0, 1, 0)])
+
+
 def test_a_row_out_of_order_joins_two_stored_sessions(spark, tmp_path):
     inbox, sessions = Inbox(spark, tmp_path), jobs.session_table(spark, str(tmp_path / "sessions"))
     job = jobs.track_deliveries(inbox.stream, sessions)

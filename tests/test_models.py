@@ -59,15 +59,16 @@ def changed(sale, **values):
 
 def test_categories_beat_the_commonest_one(spark, generated_dir):
     seen = Counter(sale.product_category for sale in clean_export(spark, generated_dir).collect())
-    rows = queries.predict_category(spark, generated_dir).dropna(subset="product_category").collect()
+    predictions = queries.predict_category(spark, generated_dir)
+    rows = predictions.dropna(subset="product_category").collect()
     accuracy = statistics.mean(row.product_category == row.predicted_category for row in rows)
     baseline = statistics.mean(row.product_category == seen.most_common(1)[0][0] for row in rows)
     assert accuracy > max(0.9, baseline + 0.2)
 
 
 def test_costs_beat_one_overall_ratio(spark, generated_dir):
-    ratio = clean_export(spark, generated_dir).where("mrp > 0 AND cp > 0").selectExpr("median(cp / mrp)")
-    baseline = F.col("mrp") * ratio.first()[0]
+    priced = clean_export(spark, generated_dir).where("mrp > 0 AND cp > 0")
+    baseline = F.col("mrp") * priced.selectExpr("median(cp / mrp)").first()[0]
     rows = queries.estimate_missing_cost(spark, generated_dir).where("cp > 0")
     rows = rows.join(repaired_arrivals(spark, generated_dir).drop("cp"), "arrival_id")
     errors = [F.median(F.abs(cost / F.col("cp") - 1)) for cost in (F.col("predicted_cp"), baseline)]
@@ -80,7 +81,8 @@ def test_predictions_cover_odd_rows_and_ignore_a_rows_own_answer(spark, odd_dir)
     categories = CategoryModel(sales)
     predicted = categories.predict(arrivals, "arrival_id").drop("product_category").collect()
     assert len(predicted) == arrivals.count()
-    assert {row[1] for row in predicted} <= {row.product_category for row in sales.collect()} - {None}
+    seen = {sale.product_category for sale in sales.collect()} - {None}
+    assert {row.predicted_category for row in predicted} <= seen
     blind = categories.predict(arrivals.withColumn("product_category", F.lit("?")), "arrival_id")
     assert_same_rows(blind.drop("product_category"), predicted)
 
@@ -104,7 +106,8 @@ def test_untrained_models_answer_null_for_every_row(spark, odd_dir, empty_dir):
 def test_the_volume_forecast_beats_the_four_week_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     recent = F.col("date").between(START - timedelta(28), START - timedelta(1))
-    totals = Counter(dict(clean_export(spark, data_dir).where(recent).groupBy("store_id").count().collect()))
+    recent_sales = clean_export(spark, data_dir).where(recent)
+    totals = Counter(dict(recent_sales.groupBy("store_id").count().collect()))
     rows = queries.forecast_feed_volume(spark, data_dir).collect()
     model_error = sum((row.expected_rows - row.actual_rows) ** 2 for row in rows)
     baseline_error = sum((totals[row.store_id] / 28 - row.actual_rows) ** 2 for row in rows)
@@ -200,7 +203,7 @@ def test_damaged_resends_are_merged_and_true_sales_are_kept(spark):
         lambda sale: changed(sale, sp=None),
     ]
     copies = [draw.choice(damages)(sale) for sale in draw.sample(sales, 300)]
-    refunds = [(*sale[:4], *[0.0 - amount for amount in sale[4:8]], sale[8]) for sale in sales[::200]]
+    refunds = [(*s[:4], *[0.0 - amount for amount in s[4:8]], s[8]) for s in sales[::200]]
     frame = spark.createDataFrame([*sales, *copies, *refunds], SALES_SCHEMA)
     kept = {row[:9] for row in resends.best_versions(resends.link_resends(frame)).collect()}
     assert kept >= {*sales, *refunds}

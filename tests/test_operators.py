@@ -39,7 +39,7 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark):
     limits = {lookup.BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
     def plan_with(text):
-        table = spark.createDataFrame([(1, [(text,)])], "key long, notes array<struct<text: string>>")
+        table = spark.createDataFrame([(1, [(text,)])], "key long, notes array<struct<t: string>>")
         return physical_plan(lookup.lookup_join(rows, table, ["key"]))
 
     with session_settings(spark, limits):
@@ -84,7 +84,8 @@ def test_running_totals_and_predecessors_carry_across_slices(spark):
 
 
 def test_top_rows_of_a_group_are_cut_before_the_shuffle(spark):
-    top = ordering.top_per_group(spark.range(99).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2, "n")
+    rows = spark.range(99).withColumn("key", F.col("id") % 2)
+    top = ordering.top_per_group(rows, ["key"], ["id"], n=2, rank="rank")
     assert_same_rows(top, [(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])
     assert "Partial" in physical_plan(top)
 
@@ -138,7 +139,8 @@ def test_clipping_gives_the_same_inside_a_row_and_across_rows(spark, values_per_
         expected.append((key, len(values), *summary))
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     frame = spark.createDataFrame(rows, "key string, price double")
-    assert_same_rows(sigma_clip(frame, "key", "price", ClipRule(3, 0.005), values_per_row), expected)
+    ranges = sigma_clip(frame, "key", "price", ClipRule(3, 0.005), values_per_row)
+    assert_same_rows(ranges, expected)
 
 
 def test_covered_rows_go_under_every_pattern_of_nulls(spark):
@@ -167,7 +169,8 @@ def test_a_session_ends_only_after_more_than_the_pause(spark):
     pause, noon = timedelta(minutes=30), datetime(2024, 3, 10, 12)
     times = [noon, noon, noon + pause, noon + 2 * pause + timedelta(microseconds=1)]
     rows = spark.createDataFrame([("a", time) for time in times], "key string, at timestamp_ntz")
-    sessions = timelines.merge_spans(timelines.activity_spans(rows, "key", "at", pause), "key", pause)
+    spans = timelines.activity_spans(rows, "key", "at", pause)
+    sessions = timelines.merge_spans(spans, "key", pause)
     assert_same_rows(sessions, [("a", noon, times[2], 3), ("a", times[3], times[3], 1)])
 
 

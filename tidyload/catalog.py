@@ -19,7 +19,18 @@ from tidyload.uploads import queries as uploads
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (plans, steps, uploads, quality, reports, incremental, streaming, estimates, matching, models)
+_MODULES = (
+    plans,
+    steps,
+    uploads,
+    quality,
+    reports,
+    incremental,
+    streaming,
+    estimates,
+    matching,
+    models,
+)
 _COMMON_TABLES = Path(plans.__file__).with_name("sql") / "common_tables.sql"
 
 

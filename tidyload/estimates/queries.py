@@ -17,8 +17,9 @@ def approx_row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a product sketch per store and week, and estimate distinct products at three grains."""
+    sales = repair_keyed(raw_export(spark, data_dir), SALES)
     stored = ParquetTarget(scratch_path(spark, "product-sketches"))
-    stored.replace(sketches.weekly_product_sketches(repair_keyed(raw_export(spark, data_dir), SALES)))
+    stored.replace(sketches.weekly_product_sketches(sales))
     return sketches.estimate_distinct_products(stored.read(spark))
 
 

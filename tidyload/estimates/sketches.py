@@ -12,7 +12,7 @@ from tidyload.operators.frequencies import counts_per_column
 from tidyload.operators.ordering import top_per_group
 from tidyload.scratch import materialize
 
-# A table-wide sketch is first merged in this many shards, so no task takes one from every scan task.
+# A table-wide sketch is merged in this many shards first, so that many tasks share the merging.
 _SHARDS = 64
 
 # Standard error of HyperLogLog: 1.6% per shard and so 0.2% over all, and 0.6% for products.
@@ -33,7 +33,9 @@ def estimate_row_counts(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     Equal rows fall in the same shard, so the shards' estimates add up.
     """
     digest = F.col("digest")
-    rows = repair(raw, spec).select(F.when(has_keys(spec.keys), row_hash(*spec.names)).alias("digest"))
+    rows = repair(raw, spec).select(
+        F.when(has_keys(spec.keys), row_hash(*spec.names)).alias("digest")
+    )
     shards = rows.groupBy(F.pmod(digest, _SHARDS)).agg(
         F.count("*").alias("n_rows"),
         F.count(digest).alias("n_keyed"),
@@ -100,7 +102,8 @@ def estimate_frequent_values(raw: DataFrame, n: int = 10) -> DataFrame:
         counted = counts_per_column(raw, short, "raw_value").dropna()
         found = found.where(~F.col("column_name").isin(short)).unionByName(counted)
     ranked = top_per_group(found, ["column_name"], [F.desc("n_rows"), "raw_value"], n, "value_rank")
-    return ranked.select("column_name", "value_rank", "raw_value", F.col("n_rows").alias("est_rows"))
+    estimate = F.col("n_rows").alias("est_rows")
+    return ranked.select("column_name", "value_rank", "raw_value", estimate)
 
 
 def _sketched_values(raw: DataFrame, n: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The price list and its history, from clean price updates that come late, twice and out of order.
 
-Of two updates of a product, the one with the later ``valid_from`` wins, then the one received later,
-then the one with the higher ``update_id``.
+Of two updates of a product, the one with the later ``valid_from`` wins, then the one received
+later, then the one with the higher ``update_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,7 +61,7 @@ def price_versions(updates: DataFrame) -> DataFrame:
 
 
 def check_list_prices(sales: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add to each sale the ``list_mrp`` in force on its day, and a ``status`` that compares them."""
+    """Add to each sale the ``list_mrp`` in force on its day, and a ``status`` comparing the two."""
     days = _winning_updates(updates, ["product_id", "valid_from"])
     versions = days.select("product_id", "valid_from", "mrp", "withdrawn")
     in_force = F.col("in_force")

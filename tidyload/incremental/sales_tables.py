@@ -1,6 +1,6 @@
 """The sales table and its summaries under batches of new, late and resent rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,21 +31,25 @@ class SalesTable:
         ``loaded_on`` is taken from their ``arrived_on`` if they have it. A finished batch is not
         merged again, and gives the rows that it inserted at the time.
         """
-        if not self._table.is_finished(batch):
-            if self._table.finished_batches():
-                sales, found = _store_with_dates(sales)
-                months = {day and day.replace(day=1) for day in found.dates}
-                near = _is_among("month", months) & _is_among("date", found.dates)
-                sales = unseen_rows(sales, found.n_rows, self._table.read().where(near), SALES.names)
+        finished = self._table.finished_batches()
+        if batch not in finished:
+            new_sales = self._unseen(sales, finished) if finished else sales
             loaded_on = F.col("arrived_on") if "arrived_on" in sales.columns else F.lit(None)
-            stamps = {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
-            self._table.append(batch, sales.withColumns(stamps).sortWithinPartitions("month", "date"))
+            stamped = new_sales.withColumns(
+                {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
+            )
+            self._table.append(batch, stamped.sortWithinPartitions("month", "date"))
         return self._table.read([batch]).select(*SALES.names)
 
     def read(self) -> DataFrame:
         """Return all stored sales."""
         return self._table.read().select(*SALES.names, "loaded_on")
 
+    def _unseen(self, sales: DataFrame, batches: list[int]) -> DataFrame:
+        offered = _StoredSales(sales)
+        near = self._table.read(batches).where(offered.has_month("month") & offered.has_day("date"))
+        return offered.missing_from(near.select(*SALES.names))
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -123,12 +127,11 @@ def backfill_dates(sales: DataFrame, path: str) -> DataFrame:
     stored = sales.sparkSession.read.schema(SALES_SCHEMA).parquet(path)
     before = materialize(stored.groupBy("date").agg(F.count("*").alias("rows_before")))
 
-    sales, offered = _store_with_dates(sales)
-    near = stored.where(_is_among("date", offered.dates))
-    gains, gained = _store_with_dates(unseen_rows(sales, offered.n_rows, near, SALES.names))
-    is_rewritten = _is_among("date", gained.dates)
-    # Spark stages the new partitions apart and swaps them in only after every task has read the old.
-    replacement = stored.where(is_rewritten).unionByName(gains)
+    offered = _StoredSales(sales)
+    gains = _StoredSales(offered.missing_from(stored.where(offered.has_day("date"))))
+    is_rewritten = gains.has_day("date")
+    # Spark stages the new partitions apart, and swaps them in once every task has read the old.
+    replacement = stored.where(is_rewritten).unionByName(gains.rows)
     final = write_partitioned(replacement, path, ["date"], keep_other_partitions=True)
 
     after = final.groupBy("date").agg(F.count("*").alias("rows_after"))
@@ -140,21 +143,32 @@ def backfill_dates(sales: DataFrame, path: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Extent:
-    n_rows: int
-    dates: Sequence
+class _StoredSales:
+    """Sales in scratch, with their distinct dates as filters that a scan can prune by.
 
+    The calendar bounds the dates. They pass through Python as text, which nothing can shift.
+    """
 
-def _store_with_dates(sales: DataFrame) -> tuple[DataFrame, _Extent]:
-    """Store sales and learn their number and distinct dates, which the calendar bounds."""
-    sales, found = materialize_measured(
-        sales, n_rows=F.count("*"), n_dated=F.count("date"), dates=F.collect_set("date")
-    )
-    undated = [None] if found["n_dated"] < found["n_rows"] else []
-    return sales, _Extent(found["n_rows"], [*found["dates"], *undated])
+    def __init__(self, sales: DataFrame) -> None:
+        self.rows, found = materialize_measured(
+            sales,
+            n_rows=F.count("*"),
+            n_undated=F.count_if(F.isnull("date")),
+            days=F.collect_set("date").cast("array<string>"),
+        )
+        self._n_rows, self._days = found["n_rows"], found["days"]
+        self._has_undated = found["n_undated"] > 0
+
+    def has_day(self, column: str) -> Column:
+        return self._is_among(column, self._days)
+
+    def has_month(self, column: str) -> Column:
+        return self._is_among(column, {day[:-2] + "01" for day in self._days})
 
+    def missing_from(self, stored: DataFrame) -> DataFrame:
+        return unseen_rows(self.rows, self._n_rows, stored)
 
-def _is_among(name: str, days) -> Column:
-    listed = F.col(name).isin([day for day in days if day is not None])
-    return listed | F.isnull(name) if None in days else listed
+    def _is_among(self, column: str, days: Collection[str]) -> Column:
+        literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+        is_listed = F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+        return is_listed | (F.isnull(column) & self._has_undated)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyload.matching import resends, spellings
 from tidyload.operators.cleaner import clean
 from tidyload.plans.feeds import SALES, clean_export, daily_feed, raw_export
+from tidyload.plans.queries import clean_store_directory
 
 
 def location_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,14 @@ def product_id_typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.cluster_product_ids(clean_export(spark, data_dir))
 
 
+def unlisted_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace store ids that are not on the store list to the listed store they misspell, if any."""
+    stores = clean_store_directory(spark, data_dir)
+    return spellings.match_store_ids(clean_export(spark, data_dir), stores)
+
+
 def link_damaged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the export and the daily feed to one best row per sale, merging damaged resends."""
-    raw = raw_export(spark, data_dir).unionByName(daily_feed(spark, data_dir).select(SALES.raw_names))
+    feed = daily_feed(spark, data_dir).select(*SALES.raw_names)
+    raw = raw_export(spark, data_dir).unionByName(feed)
     return resends.best_versions(resends.link_resends(clean(raw, SALES)))

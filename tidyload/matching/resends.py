@@ -19,7 +19,7 @@ from tidyload.matching.spellings import cluster_product_ids
 from tidyload.models.anomalies import score_sales
 from tidyload.models.cells import CELL_KEY, band, explode_cells
 from tidyload.operators.components import connected_components
-from tidyload.operators.frames import has_keys
+from tidyload.operators.frames import has_keys, stack
 from tidyload.operators.frequencies import value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.plans.feeds import AMOUNTS, SALES, TEXT_COLUMNS
@@ -55,7 +55,7 @@ def link_resends(sales: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def best_versions(linked: DataFrame) -> DataFrame:
-    """Keep each sale's least damaged row, with ``n_versions`` and its weakest link's probability."""
+    """Keep each sale's least damaged row, with ``n_versions`` and the least link probability."""
     sales = linked.groupBy("sale_id").agg(
         F.min_by(F.struct(*SALES.names), "damage").alias("best"),
         F.count("*").alias("n_versions"),
@@ -98,21 +98,17 @@ def _coincidence_chances(rows: DataFrame, n_rows: int) -> DataFrame:
 def _closest_better_rows(rows: DataFrame) -> DataFrame:
     """Return the ``peer`` that differs least among the best rows of each row's blocks, and how."""
 
-    def block(shared: tuple[str, ...]) -> Column:
-        values = [
-            F.when(F.lit(name in shared), F.col(name)).alias(f"block_{name}")
-            for name in ("date", "discount", "sp")
-        ]
-        return F.when(has_keys(shared), F.struct(*values))
+    def block(shared: tuple[str, ...]) -> dict[str, Column]:
+        names = ("date", "discount", "sp")
+        values = {f"block_{name}": F.when(F.lit(name in shared), F.col(name)) for name in names}
+        return {**values, "is_member": has_keys(shared)}
 
     row, best = F.col("row"), F.col("best")
-    members = rows.select(
-        "store",
-        "product",
-        "is_refund",
-        F.struct("damage", "node", *SALES.names).alias("row"),
-        F.inline(F.array_compact(F.array(*map(block, _BLOCKS)))),
-    )
+    members = stack(
+        rows.withColumn("row", F.struct("damage", "node", *SALES.names)),
+        [block(shared) for shared in _BLOCKS],
+        keep=["store", "product", "is_refund", "row"],
+    ).where("is_member")
     # A block that spans all days serves only rows that have lost their date.
     seeks_peer = F.isnotnull("block_date") | row["date"].isNull()
     blocks = (
@@ -122,7 +118,8 @@ def _closest_better_rows(rows: DataFrame) -> DataFrame:
     )
     members = materialize(lookup_join(members, blocks, _BLOCK_KEY, "left_semi"))
     best_rows = members.groupBy(*_BLOCK_KEY).agg(F.min(row).alias("best"))
-    comparison = F.struct(_kind_of_difference(row, best).alias("kind"), best["damage"], best["node"])
+    kind = _kind_of_difference(row, best).alias("kind")
+    comparison = F.struct(kind, best["damage"], best["node"])
     return (
         lookup_join(members.where(seeks_peer), best_rows, _BLOCK_KEY, "inner")
         .where(row["node"] != best["node"])
@@ -160,7 +157,8 @@ def _learn_probability(cases: DataFrame) -> Column:
     The fit needs only counts per kind and band of chance, a few thousand numbers at any size.
     """
     chance_band = F.greatest(band(F.col("chance"), _CHANCE_BAND_WIDTH), F.lit(-200)).alias("band")
-    counts = sorted(value_counts(cases.fillna({"kind": -1}), "is_undated", "kind", chance_band).collect())
+    kind = F.coalesce("kind", F.lit(-1))
+    counts = sorted(value_counts(cases, "is_undated", kind, chance_band).collect())
 
     def probability(is_undated: bool) -> Column:
         rates = _fit_rates([count[1:] for count in counts if count.is_undated == is_undated])

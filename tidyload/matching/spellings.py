@@ -1,11 +1,12 @@
-"""Clusters of spellings that chains of single typos connect."""
+"""Spellings that stand for the same town, product or store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.functions.text import fold_code
 from tidyload.operators.components import connected_components
 from tidyload.operators.frequencies import commonest, value_counts
-from tidyload.operators.lookup import lookup_join
+from tidyload.operators.lookup import Lookup, lookup_join
 from tidyload.operators.one_edit import one_edit_links
 from tidyload.scratch import materialize
 
@@ -15,11 +16,11 @@ def cluster_locations(sales: DataFrame) -> DataFrame:
 
     Locations are linked if, ignoring case, they are equal or one character apart.
     """
-    spellings = _numbered_spellings(sales, "store_location")
+    spellings = _number(value_counts(sales, "store_location").dropna())
     folded = spellings.select("node", F.lower("store_location").alias("folded"))
-    texts = materialize(folded.groupBy("folded").agg(F.min("node").alias("peer")))
-    same_but_for_case = folded.join(texts, "folded").drop("folded")
-    links = same_but_for_case.unionByName(one_edit_links(texts, "peer", "folded"))
+    texts = Lookup(folded.groupBy("folded").agg(F.min("node").alias("peer")), ["folded"])
+    same_but_for_case = texts.join(folded, "inner").drop("folded")
+    links = same_but_for_case.unionByName(one_edit_links(texts.table, "peer", "folded"))
     return _name_clusters(spellings, links, "store_location", "canonical_location")
 
 
@@ -35,8 +36,18 @@ def cluster_product_ids(sales: DataFrame) -> DataFrame:
     return _name_clusters(ids, links, "product_id", "canonical_id")
 
 
-def _numbered_spellings(sales: DataFrame, name: str) -> DataFrame:
-    return _number(value_counts(sales, name).dropna())
+def match_store_ids(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Give each unlisted store id its ``n_rows`` and the ``listed_store_id`` that it stands for.
+
+    That is the one listed id with the same ASCII letters, in any case, and digits; otherwise null.
+    """
+    code = fold_code(F.col("store_id")).alias("code")
+    least, greatest = F.min("store_id"), F.max("store_id")
+    listed = stores.groupBy(code).agg(F.when(least == greatest, least).alias("listed_store_id"))
+    # Stored, or Spark would move the join below the count and send a busy store to one task.
+    selling = materialize(value_counts(sales, "store_id"))
+    unlisted = selling.join(stores, "store_id", "left_anti").select("*", code)
+    return lookup_join(unlisted, listed.where(F.col("code") != ""), ["code"]).drop("code")
 
 
 def _number(spellings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
 """Models learned from the feed, to fill its gaps and to point at rows that look wrong.
 
-All of them train by aggregation in a fixed number of passes, and predict with joins and expressions.
+All of them train by a fixed number of aggregations, and predict with joins and expressions.
 """

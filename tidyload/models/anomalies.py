@@ -8,10 +8,10 @@ values and small where a context has few sales. A sale's score is the sum over i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.functions.hashing import row_hash
 from tidyload.functions.money import HALF_CENT
 from tidyload.functions.text import fold_code, value_shape
 from tidyload.models.cells import band, cell_of
+from tidyload.operators.frames import stack
 from tidyload.operators.frequencies import value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import running_total
@@ -23,16 +23,14 @@ _ORDINARY_SHARE = 0.25
 
 
 def score_sales(sales: DataFrame) -> DataFrame:
-    """Add a unique ``row_id``, the ``anomaly_score``, and the aspect that is its ``main_reason``."""
+    """Add a unique ``row_id``, the ``anomaly_score`` and its largest aspect, ``main_reason``."""
     sales = materialize(sales.withColumn("row_id", F.monotonically_increasing_id()))
     aspects = _aspects()
     observations = [
-        F.struct(
-            F.lit(index).alias("aspect"), cell_of(context).alias("context"), row_hash(value).alias("value")
-        )
+        {"aspect": F.lit(index), "context": cell_of(context), "value": F.xxhash64(value)}
         for index, (value, context) in enumerate(aspects.values())
     ]
-    observed = sales.select("row_id", F.inline(F.array(*observations))).dropna()
+    observed = stack(sales, observations, keep=["row_id"]).where(F.isnotnull("context"))
     surprises = lookup_join(observed, _surprises(observed), ["aspect", "context", "value"], "inner")
     # Whole thousandths add up alike in any order, which keeps the ranking repeatable.
     scores = surprises.groupBy("row_id").agg(

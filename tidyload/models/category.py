@@ -7,7 +7,7 @@ from tidyload.models.cells import CELL_KEY, BackoffModel, band, explode_cells
 from tidyload.operators.frequencies import commonest, value_counts
 from tidyload.scratch import materialize
 
-# A cell answers only if its commonest category was seen this often, so one mislabel teaches nothing.
+# A cell answers only if its commonest category occurs this often, so one mislabel teaches nothing.
 _MIN_ROWS = 2
 
 

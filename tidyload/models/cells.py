@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.operators.frames import stack
 from tidyload.operators.lookup import Lookup
 
 CELL_KEY = ("view", "cell")
@@ -28,10 +29,10 @@ def cell_of(view: Sequence[Column]) -> Column:
     return F.when(is_complete, F.xxhash64(F.lit(len(view)), *view))
 
 
-def explode_cells(rows: DataFrame, views: Sequence[Sequence[Column]], *keep: Column | str) -> DataFrame:
+def explode_cells(rows: DataFrame, views: Sequence[Sequence[Column]], *keep: str) -> DataFrame:
     """Return ``keep``, ``view`` and ``cell`` for every row and each view that can describe it."""
-    cells = F.posexplode(F.array(*map(cell_of, views))).alias(*CELL_KEY)
-    return rows.select(*keep, cells).where(F.col("cell").isNotNull())
+    cells = [{"view": F.lit(index), "cell": cell_of(view)} for index, view in enumerate(views)]
+    return stack(rows, cells, keep).where(F.col("cell").isNotNull())
 
 
 class BackoffModel:

@@ -22,13 +22,13 @@ class CostModel:
         product, category = F.col("product_id"), F.lower("product_category")
         views = [[product, F.col("mrp")], [product], [category], []]
         priced = sales.where(F.col("mrp").between(sys.float_info.min, sys.float_info.max))
-        ratio = F.try_divide("cp", "mrp").alias("ratio")
-        cells = explode_cells(priced.where(F.col("cp") > 0), views, ratio).groupBy(*CELL_KEY)
+        ratios = priced.where(F.col("cp") > 0).withColumn("ratio", F.try_divide("cp", "mrp"))
+        cells = explode_cells(ratios, views, "ratio").groupBy(*CELL_KEY)
         is_overall = F.col("view") == len(views) - 1
-        answers = materialize(
-            cells.agg(F.percentile_approx("ratio", 0.5).alias("answer"), F.count("*").alias("n_rows"))
-            .where((F.col("n_rows") >= _MIN_ROWS) | is_overall)
+        medians = cells.agg(
+            F.percentile_approx("ratio", 0.5).alias("answer"), F.count("*").alias("n_rows")
         )
+        answers = materialize(medians.where((F.col("n_rows") >= _MIN_ROWS) | is_overall))
         overall = answers.where(is_overall).first()
         self.overall_ratio = overall.answer if overall else None
         self._model = BackoffModel(views, answers)

@@ -46,7 +46,7 @@ def forecast_feed_volume(
 
 
 def score_wrong_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each audited row's chance of a wrong amount, by a model that did not see its verdict."""
+    """Score each audited row's chance of a wrong amount, by a model that never saw its verdict."""
     audited = read_table(spark, data_dir, "reviewed_transactions")
     scored = wrong_amounts.score_rows(audited, row_id="review_id", label="is_wrong")
     _report("Area under the ROC curve", {"model": wrong_amounts.area_under_roc(scored, "is_wrong")})
@@ -63,5 +63,5 @@ def _repaired_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(title: str, scores: Mapping[str, float | None]) -> None:
-    shown = [f"{name} {'n/a' if score is None else f'{score:.6g}'}" for name, score in scores.items()]
-    print(f"{title}: {', '.join(shown)}")
+    known = [f"{name} {score:.6g}" for name, score in scores.items() if score is not None]
+    print(f"{title}: {', '.join(known) or 'nothing to measure'}")

@@ -1,6 +1,7 @@
 """Forecasting how many sales each store will deliver per day."""
 
-from datetime import date, timedelta
+from datetime import date
+from itertools import accumulate
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,7 @@ class VolumeModel:
         self._usual_by_weekday = _weekday_medians(chain)
 
         # Entry i holds the chain's sales on the last i days.
-        totals = [sum(n for a, n in chain.items() if a <= days) for days in range(_HISTORY_DAYS + 1)]
+        totals = list(accumulate(float(chain.get(days, 0)) for days in range(_HISTORY_DAYS + 1)))
 
         def chain_sales(days: Column) -> Column:
             return F.get(F.lit(totals), days)
@@ -80,7 +81,7 @@ def squared_errors(compared: DataFrame) -> dict[str, float | None]:
 
 
 def _weekday_medians(sales_by_age: dict[int, int]) -> list[float]:
-    """Entry i is the median of the chain's sales on the weekday that comes i days after the start."""
+    """Entry i is the median of the chain's sales on the weekday i days after the start."""
     ages = range(min(sales_by_age, default=1), max(sales_by_age, default=1) + 1)
     by_weekday = [[age for age in ages if (age + ahead) % 7 == 0] or ages for ahead in range(7)]
     return [float(median(sales_by_age.get(age, 0) for age in same)) for same in by_weekday]

@@ -88,11 +88,14 @@ def _with_usual_prices(rows: DataFrame) -> DataFrame:
     def usual(value: Column) -> Column:
         return F.when(F.count(value) >= _MIN_PEERS, F.percentile_approx(F.abs(value), 0.5))
 
-    products = rows.dropna(subset="product_id").groupBy("product_id")
-    products = products.agg(usual(F.col("mrp")).alias("usual_mrp"), usual(F.col("cp")).alias("usual_cp"))
-    categories = rows.dropna(subset="product_category").groupBy("product_category")
-    categories = categories.agg(usual(F.try_divide("cp", "mrp")).alias("usual_ratio"))
-    return lookup_join(lookup_join(rows, products, ["product_id"]), categories, ["product_category"])
+    def per(key: str, **values: Column) -> DataFrame:
+        medians = [usual(value).alias(name) for name, value in values.items()]
+        return rows.dropna(subset=key).groupBy(key).agg(*medians)
+
+    products = per("product_id", usual_mrp=F.col("mrp"), usual_cp=F.col("cp"))
+    categories = per("product_category", usual_ratio=F.try_divide("cp", "mrp"))
+    with_products = lookup_join(rows, products, ["product_id"])
+    return lookup_join(with_products, categories, ["product_category"])
 
 
 def _symptoms() -> list[Column]:

@@ -36,7 +36,8 @@ def probe_bloom_filter(
     if any_block is None:
         return rows.withColumn(name, F.lit(False))
     probes = _with_block(rows, columns, any_block.n_blocks)
-    all_set = reduce(and_, [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()])
+    words_match = [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()]
+    all_set = reduce(and_, words_match)
     probed = lookup_join(probes, bloom_filter.drop("n_blocks"), ["block"])
     return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
 

@@ -12,7 +12,7 @@ Rule = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A clean column: its name, its rules in order, and its raw column if that is named otherwise."""
+    """A clean column: its name, its rules in order, and its raw column's name if that differs."""
 
     name: str
     rules: Sequence[Rule] = ()
@@ -84,4 +84,5 @@ def clean(raw: DataFrame, spec: CleaningSpec, within: Sequence[Column | str] = (
     Duplicates are removed after repair, so rows that differ only in dirt merge. With ``within``
     they are removed per file, delivery or other group, and those columns are returned too.
     """
-    return dedupe_rows(repair_keyed(raw, spec, within))
+    repaired = compute_once(repair(raw, spec, within), spec.names)
+    return dedupe_rows(require_keys(repaired, spec.keys))

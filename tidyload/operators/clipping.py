@@ -6,7 +6,7 @@ aggregation per pass.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,7 @@ class ClipRule:
 
 
 def sigma_clip(
-    rows: DataFrame, key: str, value: str, rule: ClipRule, values_per_row: int = 1000
+    rows: DataFrame, key: str, value: str, rule: ClipRule, values_per_row: int = 20_000
 ) -> DataFrame:
     """Return per ``key``: ``n_values``, ``n_kept``, ``low``, ``high``, ``mean`` and ``n_passes``.
 
@@ -56,13 +56,14 @@ def _clip_in_rows(counts: DataFrame, key: str, rule: ClipRule) -> DataFrame:
         return total(values, term) / total(values, lambda _: 1)
 
     def survivors(values: Column) -> Column:
-        def within(mean: Column) -> Column:
-            return _bind(
-                mean_of(values, lambda value: (value - mean) * (value - mean)),
-                lambda variance: F.filter(values, lambda v: ~rule.is_extreme(v.value, mean, variance)),
-            )
+        def within(mean: Column, variance: Column) -> Column:
+            return F.filter(values, lambda v: ~rule.is_extreme(v.value, mean, variance))
 
-        return _bind(mean_of(values), within)
+        def around(mean: Column) -> Column:
+            variance = mean_of(values, lambda value: (value - mean) * (value - mean))
+            return _bind(variance, partial(within, mean))
+
+        return _bind(mean_of(values), around)
 
     def state(kept: Column, n_passes: Column) -> Column:
         return F.struct(kept.alias("kept"), n_passes.alias("n_passes"))

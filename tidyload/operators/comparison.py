@@ -1,7 +1,5 @@
 """Comparing two sets of rows in all their columns, null equal to null."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +27,19 @@ def presence_by_side(rows: DataFrame) -> DataFrame:
     return groups.agg(F.bool_or(is_left).alias("in_left"), F.bool_or(~is_left).alias("in_right"))
 
 
-def unseen_rows(
-    batch: DataFrame, n_batch_rows: int, stored: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """Return the rows of a stored, distinct ``batch`` that the far larger ``stored`` lacks.
+def sieve(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """Drop most ``rows`` that are not among the stored ``wanted`` ones, before any shuffle.
 
-    If the batch's hashes fit a broadcast, they sieve ``stored`` where it is scanned, so that only
-    likely matches are shuffled for the exact comparison.
+    This only saves work for an exact comparison that follows. It keeps every wanted row, and does
+    nothing if the hashes of ``n_wanted`` rows are too large to broadcast.
     """
-    stored = stored.select(*columns)
-    if fits_broadcast(batch.sparkSession, n_batch_rows * _BYTES_PER_HASH):
-        hashes = F.broadcast(batch.select(row_hash(*columns).alias("_hash")))
-        stored = stored.join(hashes, row_hash(*columns) == F.col("_hash"), "left_semi")
-    return join_null_safe(batch, stored, columns, "left_anti")
+    if not fits_broadcast(rows.sparkSession, n_wanted * _BYTES_PER_HASH):
+        return rows
+    digest = row_hash(*rows.columns)
+    hashes = F.broadcast(wanted.select(digest.alias("_hash")))
+    return rows.join(hashes, digest == F.col("_hash"), "left_semi")
+
+
+def unseen_rows(batch: DataFrame, n_batch_rows: int, stored: DataFrame) -> DataFrame:
+    """Return the rows of a stored ``batch`` that a far larger table of distinct rows lacks."""
+    return join_null_safe(batch, sieve(stored, batch, n_batch_rows), stored.columns, "left_anti")

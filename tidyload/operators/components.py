@@ -4,9 +4,10 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 grows, and a chain of n nodes takes about log n passes, where passing labels along would take n.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.operators.frames import stack
 from tidyload.operators.lookup import Lookup, lookup_join
 from tidyload.scratch import materialize
 
@@ -35,11 +36,12 @@ def _neighbourhoods(edges: DataFrame) -> Lookup:
 
     The graph has become stars when each node is either that least one or has a single neighbour.
     """
-    both_ways = edges.select(F.inline(F.array(_edge("node", "peer"), _edge("peer", "node"))))
+    node, peer = F.col("node"), F.col("peer")
+    both_ways = stack(edges, [{"node": node, "peer": peer}, {"node": peer, "peer": node}])
     summary = both_ways.groupBy("peer").agg(
-        F.least(F.min("node"), F.col("peer")).alias("least"), F.count("*").alias("degree")
+        F.least(F.min(node), peer).alias("least"), F.count("*").alias("degree")
     )
-    unsettled = (F.col("least") != F.col("peer")) & (F.col("degree") > 1)
+    unsettled = (F.col("least") != peer) & (F.col("degree") > 1)
     return Lookup(summary, ["peer"], unsettled=F.count_if(unsettled))
 
 
@@ -54,7 +56,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
     joined = lookup_join(edges, least, ["node"], "inner")
     return joined.select(moved.alias("node"), F.col("least").alias("peer"))
-
-
-def _edge(node: str, peer: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(peer).alias("peer"))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.operators.comparison import sieve
 from tidyload.operators.lookup import join_null_safe, lookup_join
-from tidyload.scratch import materialize
+from tidyload.scratch import materialize_measured
 
 _MAX_OPTIONAL_COLUMNS = 16
 
@@ -23,8 +24,10 @@ def drop_covered_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         raise ValueError(f"at most {_MAX_OPTIONAL_COLUMNS} columns may stand beside the keys")
     bits = {name: 1 << index for index, name in enumerate(optional)}
     null_pattern = sum((F.isnull(name).cast("int") * bit for name, bit in bits.items()), F.lit(0))
-    marked = materialize(rows.withColumn("_nulls", null_pattern))
     own, other = F.col("_nulls"), F.col("_pattern")
+    marked, found = materialize_measured(
+        rows.withColumn("_nulls", null_pattern), n_incomplete=F.count_if(own != 0)
+    )
     incomplete = marked.where(own != 0)
 
     def blanked(name: str) -> Column:
@@ -35,6 +38,7 @@ def drop_covered_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         lookup_join(marked, patterns, keys, "inner")
         .where((other != own) & (other.bitwiseAND(own) == own))
         .select(*keys, *map(blanked, optional))
+        .transform(sieve, incomplete, found["n_incomplete"])
         .distinct()
     )
     uncovered = join_null_safe(incomplete, shadows, rows.columns, "left_anti")

@@ -50,6 +50,20 @@ def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return project(generated, rows.columns)
 
 
+def stack(
+    rows: DataFrame, variants: Sequence[Mapping[str, Column]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn each row into one row per variant, which all name the same columns, after ``keep``.
+
+    The values are computed ahead of the generator, where Spark shares common subexpressions.
+    """
+    values, structs = {}, []
+    for index, variant in enumerate(variants):
+        values |= {f"_{name}_{index}": value for name, value in variant.items()}
+        structs.append(F.struct(*[F.col(f"_{name}_{index}").alias(name) for name in variant]))
+    return rows.withColumns(values).select(*keep, F.inline(F.array(*structs)))
+
+
 def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return exactly ``columns``, in that order."""
     return rows.select(*map(named, columns))

@@ -1,7 +1,7 @@
 """Joining many rows to a per-key table when one key may hold a large share of the rows.
 
-The table is written once and measured. If it is small it is broadcast, and the rows are not shuffled
-at all. If not, both sides are shuffled and each hot key is salted over as many tasks as it needs.
+The table is written once and measured. If it is small it is broadcast, and the rows stay where they
+are. If not, both sides are shuffled and each hot key is salted over as many tasks as it needs.
 """
 
 from collections.abc import Sequence
@@ -80,12 +80,13 @@ def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFra
             for side in (rows, table)
         ]
     # The salt comes from the row's content, so a task that runs again sends it to the same place.
-    salts = [
-        F.pmod(F.xxhash64(*rows.columns), F.col("_salts")),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1)),
-    ]
-    rows, table = [side.withColumn("_salt", salt).drop("_salts") for side, salt in zip(sides, salts)]
-    return rows, table
+    own_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
+    rows, table = sides
+    return (
+        rows.withColumn("_salt", own_salt).drop("_salts"),
+        table.withColumn("_salt", every_salt).drop("_salts"),
+    )
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

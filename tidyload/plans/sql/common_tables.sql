@@ -136,7 +136,7 @@ updates AS (
             nullif(trim(product_category, ' '), '') AS product_category,
             try_cast(regexp_replace(mrp, '[^0-9.-]', '', 'g') AS DOUBLE) + 0 AS mrp,
             try_cast(regexp_replace(cp, '[^0-9.-]', '', 'g') AS DOUBLE) + 0 AS cp,
-            CASE WHEN regexp_full_match(valid_from, '\d{4}-\d\d-\d\d') AND valid_from NOT LIKE '0000%'
+            CASE WHEN regexp_full_match(valid_from, '\d{4}-\d\d-\d\d') AND valid_from >= '0001'
                 THEN try_cast(valid_from AS DATE) END AS valid_from,
             coalesce(withdrawn, false) AS withdrawn
         FROM price_updates

@@ -17,7 +17,6 @@ from tidyload.plans.feeds import (
     daily_feed,
     raw_export,
 )
-from tidyload.plans.full_load import land_export
 from tidyload.scratch import scratch_path
 from tidyload.settings import Settings
 from tidyload.sources import filesystem
@@ -63,8 +62,8 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the headings that the export has in files into lower snake case names."""
-    return frames.normalize_names(raw_export(spark, data_dir).toDF(*SALES_HEADER))
+    """Give the export's columns their clean names in lower snake case, leaving the values alone."""
+    return frames.normalize_names(raw_export(spark, data_dir), {"sale_date": "date"})
 
 
 def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +82,18 @@ def ordered_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy a CSV export into the landing area, as the command line does, and read it back."""
+    """Land the nine feed columns of the daily feed as headed CSV files, and read them back."""
     landing = CsvLocation(scratch_path(spark, "landing"))
-    land_export(spark, _export_as_csv(spark, data_dir), landing, SALES_HEADER)
+    landing.land(ordered_projection(spark, data_dir), SALES_HEADER)
     return landing.read(spark, SALES.raw_names)
 
 
 def source_uri_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the export's CSV files at the URI that the settings resolve to."""
-    uri = filesystem.qualify(spark, _export_as_csv(spark, data_dir).uri)
-    return Settings({"LOCAL_INPUT_PATH": f"{uri}/*.csv"}).source().read(spark, SALES.raw_names)
+    """Land the export where the settings say, and scan the URI that they resolve to."""
+    uri = filesystem.qualify(spark, scratch_path(spark, "landing"))
+    settings = Settings({"LOCAL_INPUT_PATH": uri})
+    settings.landing().land(raw_export(spark, data_dir), SALES_HEADER)
+    return settings.source().read(spark, SALES.raw_names)
 
 
 def parquet_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +118,12 @@ def target_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_table(clean_export(spark, data_dir)).row_count(spark)
 
 
-def _apply_rule(spark: SparkSession, data_dir: str, rule: Rule, columns: Sequence[str]) -> DataFrame:
+def _apply_rule(
+    spark: SparkSession, data_dir: str, rule: Rule, columns: Sequence[str]
+) -> DataFrame:
     return raw_export(spark, data_dir).withColumns({name: rule(F.col(name)) for name in columns})
 
 
-def _export_as_csv(spark: SparkSession, data_dir: str) -> CsvLocation:
-    export = CsvLocation(scratch_path(spark, "export"))
-    export.land(raw_export(spark, data_dir), SALES_HEADER)
-    return export
-
-
 def _load_table(sales: DataFrame) -> DatabaseTarget:
     target = Settings(embedded_database_settings(sales.sparkSession)).database()
     target.replace(sales)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.functions.money import HALF_CENT
+from tidyload.operators.frames import stack
 from tidyload.operators.frequencies import commonest, exact_percentile, rows_where, value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import running_total
@@ -30,12 +31,10 @@ def broken_amount_rules(sales: DataFrame) -> DataFrame:
 def conflicting_values(rows: DataFrame, value_of_key: Mapping[str, str]) -> DataFrame:
     """Find keys that have several values where they should determine one, in a single pass."""
     pairs = [
-        F.struct(
-            F.lit(key).alias("key_column"), F.col(key).alias("key_value"), F.col(value).alias("value")
-        )
+        {"key_column": F.lit(key), "key_value": F.col(key), "value": F.col(value)}
         for key, value in value_of_key.items()
     ]
-    cells = rows.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+    cells = stack(rows, pairs).where(F.col("value").isNotNull())
     keys = value_counts(cells, *cells.columns).groupBy("key_column", "key_value")
     return keys.agg(
         F.count("*").alias("n_values"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tidyload.functions.text import value_shape
-from tidyload.operators.frames import named
+from tidyload.operators.frames import named, stack
 from tidyload.operators.frequencies import (
     counts_per_column,
     rows_where,
@@ -19,7 +19,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Numbers fill ``min_value``, ``max_value`` and ``mean_value``; other types are compared as text.
     """
-    cells = rows.select(F.inline(F.array(*map(_cell, rows.schema))))
+    cells = stack(rows, [_cell(field) for field in rows.schema])
     text, number, n_rows = F.col("text"), F.col("number"), F.col("n_rows")
     is_null = text.isNull() & number.isNull()
     columns = value_counts(cells, "column_name", text, number).groupBy("column_name")
@@ -43,11 +43,11 @@ def profile_shapes(raw: DataFrame) -> DataFrame:
     return shapes.agg(F.sum("n_rows").alias("n_rows"), F.min("value").alias("example"))
 
 
-def _cell(field: StructField) -> Column:
+def _cell(field: StructField) -> dict[str, Column]:
     value, nothing = named(field.name), F.lit(None)
     text, number = (nothing, value) if isinstance(field.dataType, NumericType) else (value, nothing)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        text.cast("string").alias("text"),
-        number.cast("double").alias("number"),
-    )
+    return {
+        "column_name": F.lit(field.name),
+        "text": text.cast("string"),
+        "number": number.cast("double"),
+    }

@@ -32,6 +32,11 @@ def money_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_audits.unusual_amounts(raw_export(spark, data_dir))
 
 
+def date_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the date texts that cleaning turns into null, and which the wider rules would save."""
+    return repair_audits.lost_dates(raw_export(spark, data_dir))
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales that came more than once, and in how many different spellings."""
     return repair_audits.merged_rows(raw_export(spark, data_dir), SALES)
@@ -94,7 +99,7 @@ def reconcile_export_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how the feed's stores, locations, categories and products differ from the export's."""
+    """Measure how far the feed's mix of each text column has moved from the export's."""
     return deliveries.measure_drift(*_export_and_feed(spark, data_dir), TEXT_COLUMNS)
 
 

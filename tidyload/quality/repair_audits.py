@@ -3,11 +3,12 @@
 Each audit first counts the distinct raw values or rows, so a rule runs once per distinct input.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.functions.dates import recover_date
 from tidyload.functions.money import MONEY_JUNK, is_plain_money, parse_money
-from tidyload.operators.cleaner import CleaningSpec, ColumnSpec, repair
+from tidyload.operators.cleaner import CleaningSpec, repair
 from tidyload.operators.frames import has_keys, require_keys
 from tidyload.operators.frequencies import (
     counts_per_column,
@@ -22,14 +23,11 @@ PRODUCT_ID_DIGITS = 8
 
 def effects_per_column(raw: DataFrame) -> DataFrame:
     """Count each column's null, lost, altered and intact values, and its distinct ones."""
-    text, repaired, altered = F.col("raw"), F.col("repaired"), F.col("altered")
-    outcomes = [
-        F.when(F.col("column_name") == column.raw_name, _outcome(column, text))
-        for column in SALES.columns
-    ]
-    values = counts_per_column(raw, SALES.raw_names, "raw").select(
-        "raw", "n_rows", F.inline(F.array(F.coalesce(*outcomes)))
-    )
+    name, text, repaired = F.col("column_name"), F.col("raw"), F.col("repaired")
+    repairs = [F.when(name == rule.name, rule.apply(text).cast("string")) for rule in SALES.columns]
+    values = counts_per_column(raw.select(*SALES.raw_names).toDF(*SALES.names), SALES.names, "raw")
+    values = values.withColumn("repaired", F.coalesce(*repairs))
+    altered = F.when(name.isin(*AMOUNTS), text.rlike(MONEY_JUNK)).otherwise(repaired != text)
     counts = {
         "n_null": rows_where(text.isNull()),
         "n_lost": rows_where(text.isNotNull() & repaired.isNull()),
@@ -39,10 +37,10 @@ def effects_per_column(raw: DataFrame) -> DataFrame:
     }
     effects = (
         values.groupBy("column_name", "repaired")
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(*[count.alias(label) for label, count in counts.items()])
         .groupBy("column_name")
         .agg(
-            *[F.sum(name).alias(name) for name in counts],
+            *[F.sum(label).alias(label) for label in counts],
             F.count(repaired).alias("distinct_repaired"),
         )
     )
@@ -86,8 +84,17 @@ def unusual_amounts(raw: DataFrame) -> DataFrame:
     )
 
 
+def lost_dates(raw: DataFrame) -> DataFrame:
+    """List each date text that the standard rule cannot read, with the day that recovery finds."""
+    text = F.col("raw_text")
+    texts = raw.select(F.col("sale_date").alias("raw_text"))
+    lost = texts.where(text.isNotNull() & SALES["date"].apply(text).isNull())
+    recovered = recover_date(text).alias("recovered_date")
+    return value_counts(lost, text).select(text, recovered, "n_rows")
+
+
 def merged_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """List the clean rows that stand for several raw rows, with ``n_copies`` and ``n_spellings``."""
+    """List clean rows that stand for several raw rows, with ``n_copies`` and ``n_spellings``."""
     return require_keys(_copies(raw, spec), spec.keys).where(F.col("n_copies") > 1)
 
 
@@ -104,14 +111,6 @@ def removal_reasons(raw: DataFrame, spec: CleaningSpec, by: str) -> DataFrame:
     )
 
 
-def _outcome(column: ColumnSpec, text: Column) -> Column:
-    repaired = column.apply(text).cast("string")
-    altered = text.rlike(MONEY_JUNK) if column.name in AMOUNTS else repaired != text
-    return F.struct(
-        F.lit(column.name).alias("column_name"), repaired.alias("repaired"), altered.alias("altered")
-    )
-
-
 def _copies(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     spellings = repair(value_counts(raw, *spec.raw_names), spec, keep=["n_rows"])
     return spellings.groupBy(*spec.names).agg(

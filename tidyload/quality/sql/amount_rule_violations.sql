@@ -2,7 +2,8 @@ SELECT *, 'sp_mismatch' AS rule_name FROM sales WHERE abs(mrp - discount - sp) >
 UNION ALL
 SELECT *, 'mixed_signs'
 FROM sales
-WHERE (mrp > 0 OR cp > 0 OR discount > 0 OR sp > 0) AND (mrp < 0 OR cp < 0 OR discount < 0 OR sp < 0)
+WHERE (mrp > 0 OR cp > 0 OR discount > 0 OR sp > 0)
+    AND (mrp < 0 OR cp < 0 OR discount < 0 OR sp < 0)
 UNION ALL
 SELECT *, 'discount_above_mrp' FROM sales WHERE mrp > 0 AND discount > mrp
 UNION ALL

@@ -18,6 +18,8 @@ SELECT
         n_base / (SELECT nullif(count(*), 0) FROM sales)
         - n_feed / (SELECT nullif(count(*), 0) FROM feed_sales)
     )) / 2 AS distance
-FROM (SELECT unnest(['store_id', 'store_location', 'product_category', 'product_id']) AS column_name)
+FROM (
+    SELECT unnest(['store_id', 'store_location', 'product_category', 'product_id']) AS column_name
+)
 LEFT JOIN counts USING (column_name)
 GROUP BY column_name

@@ -18,7 +18,11 @@ cells (column_name, before, after, kept) AS (
     SELECT 'cp', raw.cp, cp::VARCHAR, regexp_replace(raw.cp, '[^0-9.-]', '', 'g')
     FROM export
     UNION ALL
-    SELECT 'discount', raw.discount, discount::VARCHAR, regexp_replace(raw.discount, '[^0-9.-]', '', 'g')
+    SELECT
+        'discount',
+        raw.discount,
+        discount::VARCHAR,
+        regexp_replace(raw.discount, '[^0-9.-]', '', 'g')
     FROM export
     UNION ALL
     SELECT 'sp', raw.sp, sp::VARCHAR, regexp_replace(raw.sp, '[^0-9.-]', '', 'g')

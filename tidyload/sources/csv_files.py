@@ -15,6 +15,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset this is NUL, which then vanishes from quoted values. No record holds a line feed.
+    "charToEscapeQuoteEscaping": "\n",
     "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,7 +34,8 @@ class CsvLocation:
         """Read the files as text ``columns``, bound by position whatever each header says.
 
         Short lines are padded with nulls, extra fields and blank lines are dropped, and empty
-        fields are null. A missing location raises at once, before any job runs.
+        fields are null. Spark's reader also takes a line of control characters for blank, and
+        keeps an opening quote that ends its line. A missing location raises at once.
         """
         return spark.read.schema(_text_schema(columns)).options(**self._options).csv(self.uri)
 

@@ -90,7 +90,15 @@ def monitor_quality(arrivals: DataFrame, table: UpsertTable) -> DataStreamWriter
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return _for_each_batch(hours, lambda rows, batch: table.upsert(batch, rows)).outputMode("update")
+
+    def store_hours(rows: DataFrame, batch: int) -> None:
+        if table.is_finished(batch):
+            # Spark saves a batch's state only if the batch is computed, even when it runs again.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, rows)
+
+    return _for_each_batch(hours, store_hours).outputMode("update")
 
 
 def session_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -57,7 +57,7 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each uploaded CSV file once as it appears in a folder, and return every file's counts."""
+    """Load each uploaded CSV file once as it appears in a folder, and return each file's counts."""
     replay = Replay(spark)
     landing = replay.stage_uploads(read_table(spark, data_dir, "upload_lines"))
     sales, audit = jobs.upload_tables(spark, scratch_path(spark, "ingested"))

@@ -1,4 +1,4 @@
-"""Playing a logged feed back through a streaming job, to rebuild or to check what the job stores."""
+"""Playing a logged feed back through a streaming job, to rebuild or check what the job stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ class Replay:
         return CsvLocation(self._watched, {"recursiveFileLookup": "true"})
 
     def run(self, job: DataStreamWriter) -> None:
-        """Run ``job`` on each delivery in turn. It stops after each and resumes from its checkpoint."""
+        """Run ``job`` on each delivery in turn; it stops after each and resumes with the next."""
         job = job.option("checkpointLocation", self._progress).trigger(availableNow=True)
         # By default Spark lists the watched folder with one task for every subfolder.
         with session_settings(self._spark, {_LISTING_TASKS: str(shuffle_partitions(self._spark))}):

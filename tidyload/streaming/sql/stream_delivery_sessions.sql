@@ -9,8 +9,8 @@ WITH paused AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY store_id ORDER BY arrived_at)
-            AS session_no
+        count(*) FILTER (pause > INTERVAL 30 MINUTE)
+            OVER (PARTITION BY store_id ORDER BY arrived_at) AS session_no
     FROM paused
 )
 SELECT store_id, min(arrived_at) AS first_at, max(arrived_at) AS last_at, count(*) AS n_rows

@@ -10,6 +10,7 @@ from tidyload.functions.hashing import fingerprint
 from tidyload.functions.text import ascii_upper
 from tidyload.operators.cleaner import CleaningSpec, repair_keyed
 from tidyload.operators.comparison import presence_by_side
+from tidyload.operators.frames import stack
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import running_total, with_previous
 from tidyload.scratch import materialize
@@ -44,7 +45,7 @@ def audit_structure(uploads: DataFrame, lines: DataFrame, header: Sequence[str])
 
 
 def find_repeats(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return each upload whose lines, in order, equal those of an earlier one, with that original."""
+    """Return each upload whose lines, in order, equal an earlier one's, beside that original."""
     files = materialize(uploads.join(_content_fingerprints(lines), "upload_id"))
     content = ["n_lines", "high", "low"]
     earliest = F.min(F.struct("uploaded_at", "upload_id", "object_key"))
@@ -66,15 +67,20 @@ def find_repeats(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def diff_versions(uploads: DataFrame, lines: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """Count the clean rows that each upload adds to, removes from and keeps of the one it replaces."""
+    """Count the clean rows that each upload adds to, drops from and keeps of its predecessor."""
     order = ["uploaded_at", "upload_id"]
     versions = uploads.select("object_key", *order)
     versions = with_previous(versions, ["object_key"], order, "upload_id", "previous_upload_id")
     steps = materialize(versions.select("upload_id", "previous_upload_id").dropna())
 
     # An upload is the right side of its own step and the left side of the next one.
-    sides = steps.unpivot([F.col("upload_id").alias("step")], steps.columns, "side", "member").select(
-        F.col("member").alias("upload_id"), "step", (F.col("side") != "upload_id").alias("is_left")
+    new, previous = F.col("upload_id"), F.col("previous_upload_id")
+    sides = stack(
+        steps,
+        [
+            {"upload_id": previous, "step": new, "is_left": F.lit(True)},
+            {"upload_id": new, "step": new, "is_left": F.lit(False)},
+        ],
     )
     compared_lines = lookup_join(lines, sides, ["upload_id"], "inner")
     raw = read_by_position(compared_lines, spec.raw_names, keep=["step", "is_left"])

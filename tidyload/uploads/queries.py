@@ -26,7 +26,7 @@ def scan_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a Parquet folder with the clean rows of each key's latest upload, and read it back."""
+    """Replace a Parquet folder with the clean rows of each key's latest upload, and read it."""
     uploads, lines = _uploads_and_lines(spark, data_dir)
     current = lookup_join(lines, reading.current_uploads(uploads), ["upload_id"], "left_semi")
     target = ParquetTarget(scratch_path(spark, "sales"))
@@ -45,7 +45,7 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean rows that each re-upload adds and removes, to spot fixes and cut-off files."""
+    """Count the clean rows that each re-upload adds and removes, to spot fixes and cut files."""
     return audits.diff_versions(*_uploads_and_lines(spark, data_dir), SALES)
 
 
