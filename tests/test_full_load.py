@@ -156,6 +156,16 @@ def test_a_second_failure_reaches_the_caller():
         full_load.with_retries(attempt, delay_seconds=0)
 
 
+def test_wrong_arguments_are_not_retried():
+    failures = [OSError("second"), ValueError("first")]
+
+    def attempt():
+        raise failures.pop()
+
+    with pytest.raises(ValueError, match="first"):
+        full_load.with_retries(attempt, delay_seconds=0)
+
+
 def test_a_table_name_cannot_carry_sql():
     with pytest.raises(ValueError, match="schema.table"):
         DatabaseTarget("jdbc:any", "sales; DROP TABLE stores")

@@ -21,7 +21,8 @@ def main(argv: Sequence[str] | None = None, environ: Mapping[str, str] = os.envi
         arguments.handler(arguments, Settings(environ))
     except Exception as error:
         traceback.print_exc()
-        print(f"tidyload {arguments.command} failed: {error}", file=sys.stderr)
+        reason = full_load.failure_reason(error)
+        print(f"tidyload {arguments.command} failed: {reason}", file=sys.stderr)
         return 1
     return 0
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import row_hash
 from tidyload.operators.cleaner import CleaningSpec, repair
-from tidyload.operators.frames import has_keys
+from tidyload.operators.frames import all_present
 from tidyload.operators.frequencies import counts_per_column
 from tidyload.operators.ordering import top_per_group
 from tidyload.scratch import materialize
@@ -34,7 +34,7 @@ def estimate_row_counts(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """
     digest = F.col("digest")
     rows = repair(raw, spec).select(
-        F.when(has_keys(spec.keys), row_hash(*spec.names)).alias("digest")
+        F.when(all_present(spec.keys), row_hash(*spec.names)).alias("digest")
     )
     shards = rows.groupBy(F.pmod(digest, _SHARDS)).agg(
         F.count("*").alias("n_rows"),

@@ -19,7 +19,7 @@ from tidyload.matching.spellings import cluster_product_ids
 from tidyload.models.anomalies import score_sales
 from tidyload.models.cells import CELL_KEY, band, explode_cells
 from tidyload.operators.components import connected_components
-from tidyload.operators.frames import has_keys, stack
+from tidyload.operators.frames import all_present, stack
 from tidyload.operators.frequencies import value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.plans.feeds import AMOUNTS, SALES, TEXT_COLUMNS
@@ -101,7 +101,7 @@ def _closest_better_rows(rows: DataFrame) -> DataFrame:
     def block(shared: tuple[str, ...]) -> dict[str, Column]:
         names = ("date", "discount", "sp")
         values = {f"block_{name}": F.when(F.lit(name in shared), F.col(name)) for name in names}
-        return {**values, "is_member": has_keys(shared)}
+        return {**values, "is_member": all_present(shared)}
 
     row, best = F.col("row"), F.col("best")
     members = stack(

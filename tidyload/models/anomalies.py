@@ -8,39 +8,45 @@ values and small where a context has few sales. A sale's score is the sum over i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.functions.money import HALF_CENT
 from tidyload.functions.text import fold_code, value_shape
 from tidyload.models.cells import band, cell_of
-from tidyload.operators.frames import stack
+from tidyload.operators.frames import null_pattern, stack
 from tidyload.operators.frequencies import value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import running_total
-from tidyload.plans.feeds import AMOUNTS, SALES
+from tidyload.plans.feeds import SALES, has_mixed_signs, is_unbalanced
 from tidyload.scratch import materialize
 
 # A value must be rarer than this share of its context's usual value to surprise at all.
 _ORDINARY_SHARE = 0.25
 
+# Surprises are whole thousandths, which add up alike in any order and keep the ranking repeatable.
+_UNITS = 1000
+
 
 def score_sales(sales: DataFrame) -> DataFrame:
     """Add a unique ``row_id``, the ``anomaly_score`` and its largest aspect, ``main_reason``."""
     sales = materialize(sales.withColumn("row_id", F.monotonically_increasing_id()))
     aspects = _aspects()
     observations = [
-        {"aspect": F.lit(index), "context": cell_of(context), "value": F.xxhash64(value)}
+        {
+            "aspect": F.lit(index),
+            "context": cell_of([F.lit(index), *context]),
+            "cell": cell_of([F.lit(index), *context, value]),
+        }
         for index, (value, context) in enumerate(aspects.values())
     ]
-    observed = stack(sales, observations, keep=["row_id"]).where(F.isnotnull("context"))
-    surprises = lookup_join(observed, _surprises(observed), ["aspect", "context", "value"], "inner")
-    # Whole thousandths add up alike in any order, which keeps the ranking repeatable.
+    observed = stack(sales, observations, keep=["row_id"]).where(F.isnotnull("cell"))
+    surprises = lookup_join(observed, _surprising_cells(observed), ["cell"], "inner")
+    surprise_then_aspect = F.col("surprise") * len(aspects) + F.col("aspect")
     scores = surprises.groupBy("row_id").agg(
-        (F.sum("surprise") / 1000).alias("anomaly_score"),
-        (F.max(F.col("surprise") * len(aspects) + F.col("aspect")) % len(aspects)).alias("aspect"),
+        (F.sum("surprise") / _UNITS).alias("anomaly_score"),
+        F.max_by("aspect", surprise_then_aspect).alias("aspect"),
     )
     return sales.join(scores, "row_id", "left").select(
         *sales.columns,
         F.coalesce("anomaly_score", F.lit(0.0)).alias("anomaly_score"),
-        F.get(F.lit(list(aspects)), F.col("aspect").cast("int")).alias("main_reason"),
+        F.get(F.lit(list(aspects)), "aspect").alias("main_reason"),
     )
 
 
@@ -52,24 +58,22 @@ def rank_sales(scored: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("running", "anomaly_rank").drop("everything", "total")
 
 
-def _surprises(observed: DataFrame) -> DataFrame:
-    counts = materialize(value_counts(observed, "aspect", "context", "value"))
-    contexts = counts.groupBy("aspect", "context").agg(F.max("n_rows").alias("usual_rows"))
-    rarity = F.col("usual_rows") * _ORDINARY_SHARE / F.col("n_rows")
-    informative = contexts.where(F.col("usual_rows") * _ORDINARY_SHARE > 1)
+def _surprising_cells(observed: DataFrame) -> DataFrame:
+    counts = materialize(value_counts(observed, "context", "cell"))
+    contexts = counts.groupBy("context").agg((F.max("n_rows") * _ORDINARY_SHARE).alias("ordinary"))
+    rarity = F.col("ordinary") / F.col("n_rows")
     return (
-        lookup_join(counts, informative, ["aspect", "context"], "inner")
+        lookup_join(counts, contexts.where(F.col("ordinary") > 1), ["context"], "inner")
         .where(rarity > 1)
-        .select("aspect", "context", "value", F.ceil(F.log(rarity) * 1000).alias("surprise"))
+        .select("cell", F.ceil(F.log(rarity) * _UNITS).alias("surprise"))
     )
 
 
 def _aspects() -> dict[str, tuple[Column, list[Column]]]:
-    """Each aspect's value, in which null counts like any other, and its context."""
-    store, product = F.col("store_id"), F.col("product_id")
-    mrp, cp, discount, sp = map(F.col, AMOUNTS)
-    has_mixed_signs = (F.greatest(*AMOUNTS) > 0) & (F.least(*AMOUNTS) < 0)
+    """Each aspect's value and context. One with a null is skipped, so a gap counts only once."""
+    store, product, mrp, cp = map(F.col, ["store_id", "product_id", "mrp", "cp"])
     return {
+        "missing_values": (null_pattern(SALES.names), []),
         "store_id_shape": (value_shape(store), []),
         "store_id_spelling": (store, [fold_code(store)]),
         "location_for_store": (F.col("store_location"), [store]),
@@ -78,8 +82,8 @@ def _aspects() -> dict[str, tuple[Column, list[Column]]]:
         "category_for_product": (F.col("product_category"), [product]),
         "price_for_product": (band(F.abs(mrp), 0.5), [product]),
         "cost_ratio_for_product": (band(F.abs(F.try_divide(cp, mrp)), 0.25), [product]),
-        "discount_rate": (F.floor(F.try_divide(discount, mrp) * 4), []),
-        "amount_balance": (F.abs(mrp - discount - sp) > HALF_CENT, []),
-        "amount_signs": (has_mixed_signs, []),
+        "discount_rate": (F.floor(F.try_divide("discount", mrp) * 3), []),
+        "amount_balance": (is_unbalanced(), []),
+        "amount_signs": (has_mixed_signs(), []),
         "date": (F.col("date"), []),
     }

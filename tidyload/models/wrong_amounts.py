@@ -1,7 +1,7 @@
 """Learning from auditors' verdicts which amounts are wrong although they pass cleaning.
 
 Each row is reduced to a few yes-or-no symptoms. Spark counts the verdicts per combination of
-symptoms, and those counts are all that a logistic regression needs. There are at most 2^13
+symptoms, and those counts are all that a logistic regression needs. There are at most 2^12
 combinations per fold, however many rows were audited.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import row_hash
-from tidyload.functions.money import HALF_CENT, recover_money
+from tidyload.functions.money import recover_money
 from tidyload.operators.cleaner import repair
-from tidyload.operators.frames import has_keys
+from tidyload.operators.frames import all_present
 from tidyload.operators.lookup import lookup_join
-from tidyload.plans.feeds import AMOUNTS, SALES
+from tidyload.plans.feeds import AMOUNTS, SALES, has_mixed_signs, is_unbalanced
 from tidyload.scratch import materialize
 
 _FOLDS = 5
@@ -41,7 +41,7 @@ def score_rows(audited: DataFrame, row_id: str, label: str) -> DataFrame:
     fold = F.pmod(row_hash(*SALES.names), _FOLDS).cast("int")
     rows = repair(audited, SALES, keep=[row_id, label, _is_misread().alias("is_misread")])
     rows = _with_usual_prices(materialize(rows))
-    symptoms = [F.coalesce(symptom.cast("double"), F.lit(0.0)) for symptom in _symptoms()]
+    symptoms = [F.when(is_present, 1.0).otherwise(0.0) for is_present in _symptoms().values()]
     features = F.array(F.lit(1.0), *symptoms).alias("features")
     cases = materialize(rows.select(row_id, label, fold.alias("fold"), features))
 
@@ -98,30 +98,29 @@ def _with_usual_prices(rows: DataFrame) -> DataFrame:
     return lookup_join(with_products, categories, ["product_category"])
 
 
-def _symptoms() -> list[Column]:
+def _symptoms() -> dict[str, Column]:
     mrp, cp, discount, sp = map(F.col, AMOUNTS)
     price = F.abs(F.coalesce(mrp, sp + discount, sp))
     ratio = F.try_divide(F.abs(cp), price)
     percent_off = F.try_divide(F.abs(F.coalesce(discount, mrp - sp)), price) * 100
-    is_unbalanced = F.abs(mrp - discount - sp) > HALF_CENT
 
     def is_off(value: Column, usual: str, tolerance: float) -> Column:
         return F.abs(F.try_divide(F.abs(value), usual) - 1) > tolerance
 
-    return [
-        F.col("is_misread"),
-        is_unbalanced,
-        ~has_keys(AMOUNTS),
-        (F.greatest(*AMOUNTS) > 0) & (F.least(*AMOUNTS) < 0),
-        ~ratio.between(0.2, 1.0),
-        percent_off > 50,
-        F.abs(percent_off - F.rint(percent_off)) / 100 * price > 2 * HALF_CENT,
-        is_off(ratio, "usual_ratio", 0.15),
-        is_off(cp, "usual_cp", 0.001),
-        is_off(cp, "usual_cp", 0.15),
-        is_off(price, "usual_mrp", 0.001),
-        is_off(price, "usual_mrp", 0.25),
-    ]
+    return {
+        "misread notation": F.col("is_misread"),
+        "unbalanced": is_unbalanced(),
+        "amount missing": ~all_present(AMOUNTS),
+        "mixed signs": has_mixed_signs(),
+        "implausible margin": ~ratio.between(0.2, 1.0),
+        "over half off": percent_off > 50,
+        "no whole percent off": F.abs(percent_off - F.rint(percent_off)) / 100 * price > 0.01,
+        "margin unlike its category": is_off(ratio, "usual_ratio", 0.15),
+        "cost not the usual": is_off(cp, "usual_cp", 0.001),
+        "cost far from the usual": is_off(cp, "usual_cp", 0.15),
+        "price not the usual": is_off(price, "usual_mrp", 0.001),
+        "price far from the usual": is_off(price, "usual_mrp", 0.25),
+    }
 
 
 def _fit_logistic(counts: list, n_features: int) -> list[float]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.operators.comparison import sieve
+from tidyload.operators.frames import null_pattern
 from tidyload.operators.lookup import join_null_safe, lookup_join
 from tidyload.scratch import materialize_measured
 
@@ -22,16 +23,14 @@ def drop_covered_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     optional = [name for name in rows.columns if name not in keys]
     if len(optional) > _MAX_OPTIONAL_COLUMNS:
         raise ValueError(f"at most {_MAX_OPTIONAL_COLUMNS} columns may stand beside the keys")
-    bits = {name: 1 << index for index, name in enumerate(optional)}
-    null_pattern = sum((F.isnull(name).cast("int") * bit for name, bit in bits.items()), F.lit(0))
     own, other = F.col("_nulls"), F.col("_pattern")
     marked, found = materialize_measured(
-        rows.withColumn("_nulls", null_pattern), n_incomplete=F.count_if(own != 0)
+        rows.withColumn("_nulls", null_pattern(optional)), n_incomplete=F.count_if(own != 0)
     )
     incomplete = marked.where(own != 0)
 
     def blanked(name: str) -> Column:
-        return F.when(other.bitwiseAND(bits[name]) == 0, F.col(name)).alias(name)
+        return F.when(other.bitwiseAND(2 ** optional.index(name)) == 0, F.col(name)).alias(name)
 
     patterns = incomplete.select(*keys, own.alias("_pattern")).distinct()
     shadows = (

@@ -24,17 +24,23 @@ def normalize_names(rows: DataFrame, mapping: Mapping[str, str] | None = None) -
     return rows.toDF(*names)
 
 
-def has_keys(keys: Sequence[str]) -> Column:
-    """Whether none of the ``keys`` columns is null."""
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the ``columns`` is null."""
     present = F.lit(True)
-    for key in keys:
-        present &= named(key).isNotNull()
+    for name in columns:
+        present &= named(name).isNotNull()
     return present
 
 
+def null_pattern(columns: Sequence[str]) -> Column:
+    """A number whose bit i is set if the i-th of up to 63 ``columns`` is null."""
+    bits = [named(name).isNull().cast("bigint") * 2**index for index, name in enumerate(columns)]
+    return sum(bits, F.lit(0))
+
+
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of the ``keys`` columns is null."""
-    return rows.where(has_keys(keys))
+    return rows.where(all_present(keys))
 
 
 def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

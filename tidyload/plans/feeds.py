@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.functions.dates import parse_date, recover_date
-from tidyload.functions.money import parse_money, recover_money
+from tidyload.functions.money import HALF_CENT, parse_money, recover_money
 from tidyload.functions.text import UNICODE_WORDS, digits_only, empty_to_null, tidy_words, trim_text
 from tidyload.operators.cleaner import CleaningSpec, ColumnSpec, clean, repair_keyed
 from tidyload.sources.parquet import read_table
@@ -87,6 +87,16 @@ PRICE_UPDATES = CleaningSpec(
 )
 
 
+def is_unbalanced() -> Column:
+    """Whether a clean sale's selling price is not its list price less its discount."""
+    return F.abs(F.col("mrp") - F.col("discount") - F.col("sp")) > HALF_CENT
+
+
+def has_mixed_signs() -> Column:
+    """Whether a clean sale has amounts on both sides of zero, unlike any sale or refund."""
+    return (F.greatest(*AMOUNTS) > 0) & (F.least(*AMOUNTS) < 0)
+
+
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """The clean rows of the daily feed, each with the day on which it first ``arrived_on``."""
     sales = repair_keyed(arrivals, SALES, keep=["arrived_at"]).groupBy(*SALES.names)

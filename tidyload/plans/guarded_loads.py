@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.operators.cleaner import clean, repair, repair_keyed
-from tidyload.operators.frames import has_keys
+from tidyload.operators.frames import all_present
 from tidyload.operators.lookup import Lookup, lookup_join
 from tidyload.plans.feeds import SALES
 from tidyload.plans.full_load import LoadMismatch, Target, count_rows
@@ -78,7 +78,7 @@ def _judge_deliveries(arrivals: DataFrame, limit_percent: int) -> DataFrame:
     deliveries = repair(arrivals, SALES, keep=["arrival_day"]).groupBy("arrival_day")
     counts = deliveries.agg(
         F.count("*").alias("raw_rows"),
-        F.count_if(~has_keys(SALES.keys)).alias("keyless_rows"),
+        F.count_if(~all_present(SALES.keys)).alias("keyless_rows"),
         F.count_if(F.isnull("date")).alias("undated_rows"),
     )
     worst = F.greatest("keyless_rows", "undated_rows")

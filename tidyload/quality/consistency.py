@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.functions.money import HALF_CENT
 from tidyload.operators.frames import stack
 from tidyload.operators.frequencies import commonest, exact_percentile, rows_where, value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import running_total
 from tidyload.operators.timelines import mark_days_in_periods
-from tidyload.plans.feeds import AMOUNTS
+from tidyload.plans.feeds import AMOUNTS, has_mixed_signs, is_unbalanced
 from tidyload.scratch import materialize
 
 
@@ -19,8 +18,8 @@ def broken_amount_rules(sales: DataFrame) -> DataFrame:
     """Return each sale once per ``rule_name`` that its amounts break. Nulls break no rule."""
     mrp, cp, discount, sp = map(F.col, AMOUNTS)
     rules = {
-        "sp_mismatch": F.abs(mrp - discount - sp) > HALF_CENT,
-        "mixed_signs": (F.greatest(*AMOUNTS) > 0) & (F.least(*AMOUNTS) < 0),
+        "sp_mismatch": is_unbalanced(),
+        "mixed_signs": has_mixed_signs(),
         "discount_above_mrp": (mrp > 0) & (discount > mrp),
         "below_cost": (sp > 0) & (cp > sp),
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidyload.functions.dates import recover_date
 from tidyload.functions.money import MONEY_JUNK, is_plain_money, parse_money
 from tidyload.operators.cleaner import CleaningSpec, repair
-from tidyload.operators.frames import has_keys, require_keys
+from tidyload.operators.frames import all_present, require_keys
 from tidyload.operators.frequencies import (
     counts_per_column,
     rows_where,
@@ -100,7 +100,7 @@ def merged_rows(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 def removal_reasons(raw: DataFrame, spec: CleaningSpec, by: str) -> DataFrame:
     """Split the raw rows of each value of ``by`` into keyless, duplicate and clean ones."""
-    keyed, copies, spellings = has_keys(spec.keys), F.col("n_copies"), F.col("n_spellings")
+    keyed, copies, spellings = all_present(spec.keys), F.col("n_copies"), F.col("n_spellings")
     groups = _copies(raw, spec).groupBy(by)
     return groups.agg(
         F.sum(copies).alias("raw_rows"),

@@ -2,11 +2,11 @@ WITH counts AS (
     SELECT
         store_id,
         count(*) AS raw_rows,
-        count(*) FILTER (has_keys) AS keyed_rows,
-        count(DISTINCT raw) FILTER (has_keys) AS spellings,
+        count(*) FILTER (all_present) AS keyed_rows,
+        count(DISTINCT raw) FILTER (all_present) AS spellings,
         count(DISTINCT (store_location, product_category, product_id, mrp, cp, discount, sp, date))
-            FILTER (has_keys) AS clean_rows
-    FROM (SELECT *, store_id IS NOT NULL AND product_id IS NOT NULL AS has_keys FROM repaired)
+            FILTER (all_present) AS clean_rows
+    FROM (SELECT *, store_id IS NOT NULL AND product_id IS NOT NULL AS all_present FROM repaired)
     WHERE origin = 'export'
     GROUP BY ALL
 )

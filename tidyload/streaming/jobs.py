@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidyload.incremental.sales_tables import SalesSummary, SalesTable
 from tidyload.operators.audit import clean_rows_of, row_counts_of, tally_rows
 from tidyload.operators.cleaner import clean, repair
-from tidyload.operators.frames import has_keys
+from tidyload.operators.frames import all_present
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.timelines import activity_spans, merge_spans
 from tidyload.plans.feeds import AMOUNTS, LATE_AFTER_DAYS, SALES, SALES_SCHEMA, first_arrivals
@@ -48,7 +48,7 @@ def route_arrivals(arrivals: DataFrame, stores: DataFrame, path: str) -> DataStr
     rows = repair(arrivals, SALES, keep=["arrival_id", "arrived_at", raw])
     delay = F.datediff(F.col("arrived_at").cast("date"), "date")
     route = (
-        F.when(~has_keys(SALES.keys), "keyless")
+        F.when(~all_present(SALES.keys), "keyless")
         .when(F.isnull("is_known"), "unknown_store")
         .when(delay.isNull() | (delay < 0), "bad_date")
         .when(delay > LATE_AFTER_DAYS, "late")
@@ -83,9 +83,9 @@ def monitor_quality(arrivals: DataFrame, table: UpsertTable) -> DataStreamWriter
         .groupBy(F.window("arrived_at", "1 hour"))
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count_if(~has_keys(SALES.keys)).alias("keyless_rows"),
+            F.count_if(~all_present(SALES.keys)).alias("keyless_rows"),
             F.count_if(F.isnull("date")).alias("undated_rows"),
-            F.count_if(~has_keys(AMOUNTS)).alias("unpriced_rows"),
+            F.count_if(~all_present(AMOUNTS)).alias("unpriced_rows"),
         )
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
