@@ -36,7 +36,7 @@ class Inbox:
 
     def __init__(self, spark, folder):
         self._spark, self._folder = spark, folder
-        (folder / "inbox").mkdir()
+        (folder / "inbox").mkdir(parents=True)
         self.stream = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(str(folder / "inbox"))
 
     def deliver(self, job, *rows):
@@ -49,14 +49,15 @@ class Inbox:
 
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    table.append(0, spark.range(2))
+    table.append("monday", spark.range(2))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(90, 99).write.options(**unmarked).parquet(str(tmp_path / "batch=1"))
-    assert table.finished_batches() == [0]
+    for name in ("tuesday", "abandoned"):
+        spark.range(90, 99).write.options(**unmarked).parquet(f"{tmp_path}/batch_no=1/batch={name}")
+    assert list(table.batches()) == ["monday"]
     assert table.read().count() == 2
 
-    table.append(0, spark.range(50))
-    table.append(1, spark.range(5, 6))
+    table.append("monday", spark.range(50))
+    table.append("tuesday", spark.range(5, 6))
     assert_same_rows(table.read(), [(0, 0), (1, 0), (5, 1)])
 
 
@@ -73,32 +74,42 @@ def test_upserts_and_deletes_hold_across_snapshots(spark, tmp_path):
     expected = {}
     for batch, (rows, deleted) in enumerate(steps):
         deletions = spark.createDataFrame([(key,) for key in deleted], "key string")
-        table.upsert(batch, spark.createDataFrame(list(rows.items()), schema), deletions)
+        table.upsert(f"step{batch}", spark.createDataFrame(list(rows.items()), schema), deletions)
         expected = {key: value for key, value in expected.items() if key not in deleted} | rows
         assert_same_rows(table.read(), expected.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"batch=step3", "batch=step4"}
 
 
-def test_an_upsert_cannot_go_back_in_time(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
-    table.upsert(2, spark.range(1))
-    with pytest.raises(ValueError, match="after batch 2"):
-        table.upsert(1, spark.range(1))
+def test_a_batch_name_cannot_leave_its_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="batch name"):
+        AppendTable(spark, str(tmp_path), "id bigint").append("x/../../..", spark.range(1))
 
 
 def test_a_reopened_sales_table_resumes_and_ignores_resends(spark, tmp_path):
-    def merge(batch, *rows):
-        sales = spark.createDataFrame(rows, SALES_SCHEMA)
-        return SalesTable(spark, str(tmp_path)).merge(batch, sales)
+    def inserted_by(batch, *rows):
+        table = SalesTable(spark, str(tmp_path))
+        table.merge(batch, spark.createDataFrame(rows, SALES_SCHEMA))
+        return table.read([batch]).drop("loaded_on")
 
-    merge(0, sale("1", MONDAY), sale("1", None))
+    inserted_by("first", sale("1", MONDAY), sale("1", None))
     second = [sale("1", None), sale("1", FRIDAY), sale("1", MONDAY)]
-    assert_same_rows(merge(1, *second), [sale("1", FRIDAY)])
-    assert_same_rows(merge(1, *second), [sale("1", FRIDAY)])
-    assert merge(2, *second).isEmpty()
+    assert_same_rows(inserted_by("second", *second), [sale("1", FRIDAY)])
+    assert_same_rows(inserted_by("second", *second), [sale("1", FRIDAY)])
+    assert inserted_by("second-again", *second).isEmpty()
     assert SalesTable(spark, str(tmp_path)).read().count() == 3
 
 
+def test_streams_can_take_over_a_table_from_a_batch_load_and_from_each_other(spark, tmp_path):
+    table = SalesTable(spark, str(tmp_path / "sales"))
+    table.merge("0", spark.createDataFrame([sale("1", MONDAY)], SALES_SCHEMA))
+    for checkpoint, products in {"old": "23", "new": "34"}.items():
+        inbox = Inbox(spark, tmp_path / checkpoint)
+        rows = [arrival(int(product), product=product) for product in products]
+        inbox.deliver(jobs.load_new_sales(inbox.stream, table), *rows)
+    assert sorted(row.product_id for row in table.read().collect()) == list("1234")
+
+
 def test_a_backfill_touches_only_the_dates_that_gain(spark, tmp_path):
     def files():
         return {file.parent.name: file.name for file in tmp_path.glob("*/*.parquet")}
@@ -125,7 +136,7 @@ def test_a_late_older_update_does_not_revive_a_withdrawn_product(spark, tmp_path
 
     def apply(number, valid_from, mrp, withdrawn=False):
         update = (number, NOON, "7", "Toys", mrp, 3.0, valid_from, withdrawn)
-        prices.apply(number, spark.createDataFrame([update], UPDATE_SCHEMA))
+        prices.apply(f"update{number}", spark.createDataFrame([update], UPDATE_SCHEMA))
         return [row.mrp for row in prices.read().collect()]
 
     assert apply(1, MONDAY, 5.0) == [5.0]

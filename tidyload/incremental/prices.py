@@ -30,7 +30,7 @@ class PriceList:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._winners = UpsertTable(spark, path, UPDATE_SCHEMA, keys=["product_id"])
 
-    def apply(self, batch: int, updates: DataFrame) -> None:
+    def apply(self, batch: str, updates: DataFrame) -> None:
         """Insert, update and delete the products for which ``updates`` hold a new winner."""
         stored = self._winners.read_keys_of(updates).withColumn("is_stored", F.lit(True))
         contenders = stored.unionByName(updates.withColumn("is_stored", F.lit(False)))

@@ -1,7 +1,7 @@
 """The incremental jobs over a folder of tables.
 
 The logged feeds are applied in three batches to tables in scratch. The last batch is then delivered
-again under a new number, which changes nothing.
+again under a new name, which changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tidyload.sources.parquet import ParquetTarget, read_table, write_partitione
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean export, merge the daily feed's unseen sales into it, and read it back."""
     table = sales_tables.SalesTable(spark, scratch_path(spark, "sales"))
-    table.merge(0, clean_export(spark, data_dir))
+    table.merge("export", clean_export(spark, data_dir))
     for batch, arrivals in _deliveries(daily_feed(spark, data_dir), "arrived_at"):
         table.merge(batch, first_arrivals(arrivals))
     return table.read()
@@ -26,7 +26,7 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the export per product, and keep that current as the daily feed comes in."""
     summary = sales_tables.product_summary(spark, scratch_path(spark, "product-totals"))
-    summary.add(0, clean_export(spark, data_dir))
+    summary.add("export", clean_export(spark, data_dir))
     for batch, arrivals in _deliveries(daily_feed(spark, data_dir), "arrived_at"):
         summary.add(batch, clean(arrivals, SALES))
     return summary.read()
@@ -64,6 +64,6 @@ def _price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_keyed(read_table(spark, data_dir, "price_updates"), PRICE_UPDATES)
 
 
-def _deliveries(feed: DataFrame, time: str) -> list[tuple[int, DataFrame]]:
-    batches = split_into_batches(feed, time)
-    return list(enumerate([*batches, batches[-1]], start=1))
+def _deliveries(feed: DataFrame, time: str) -> list[tuple[str, DataFrame]]:
+    first, second, third = split_into_batches(feed, time, n_batches=3)
+    return [("first", first), ("second", second), ("third", third), ("third-again", third)]

@@ -1,6 +1,6 @@
 """The sales table and its summaries under batches of new, late and resent rows."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,29 +25,31 @@ class SalesTable:
         schema = f"{SALES_SCHEMA}, loaded_on date, month date"
         self._table = AppendTable(spark, path, schema, partition_by=["month"])
 
-    def merge(self, batch: int, sales: DataFrame) -> DataFrame:
-        """Insert the distinct clean ``sales`` that the table lacks, and return those.
+    def batches(self) -> list[str]:
+        """Return the names of the batches that have been merged, oldest first."""
+        return list(self._table.batches())
 
-        ``loaded_on`` is taken from their ``arrived_on`` if they have it. A finished batch is not
-        merged again, and gives the rows that it inserted at the time.
+    def merge(self, batch: str, sales: DataFrame) -> None:
+        """Insert the distinct clean ``sales`` that the table lacks, unless that batch is merged.
+
+        ``loaded_on`` is taken from their ``arrived_on`` if they have it.
         """
-        finished = self._table.finished_batches()
-        if batch not in finished:
-            new_sales = self._unseen(sales, finished) if finished else sales
-            loaded_on = F.col("arrived_on") if "arrived_on" in sales.columns else F.lit(None)
-            stamped = new_sales.withColumns(
-                {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
-            )
-            self._table.append(batch, stamped.sortWithinPartitions("month", "date"))
-        return self._table.read([batch]).select(*SALES.names)
+        merged = self.batches()
+        if batch in merged:
+            return
+        loaded_on = F.col("arrived_on") if "arrived_on" in sales.columns else F.lit(None)
+        new_sales = (self._unseen(sales) if merged else sales).withColumns(
+            {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
+        )
+        self._table.append(batch, new_sales.sortWithinPartitions("month", "date"))
 
-    def read(self) -> DataFrame:
-        """Return all stored sales."""
-        return self._table.read().select(*SALES.names, "loaded_on")
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """Return all stored sales, or those that the named batches inserted."""
+        return self._table.read(batches).select(*SALES.names, "loaded_on")
 
-    def _unseen(self, sales: DataFrame, batches: list[int]) -> DataFrame:
+    def _unseen(self, sales: DataFrame) -> DataFrame:
         offered = _StoredSales(sales)
-        near = self._table.read(batches).where(offered.has_month("month") & offered.has_day("date"))
+        near = self._table.read().where(offered.has_month("month") & offered.has_day("date"))
         return offered.missing_from(near.select(*SALES.names))
 
 
@@ -80,24 +82,30 @@ class SalesSummary:
         self._counted = SalesTable(spark, f"{path}/counted")
         self._totals = UpsertTable(spark, f"{path}/totals", schema, self._keys)
 
-    def add(self, batch: int, sales: DataFrame) -> None:
+    def add(self, batch: str, sales: DataFrame) -> None:
         """Add those of the distinct clean ``sales`` that were not counted before.
 
-        If a run dies between the two tables, the next finds the same new sales in the first.
+        Sales are stored first and totalled second, so the totals can always catch up on a batch
+        that a failed run left half done.
         """
-        new_sales = self._counted.merge(batch, sales)
+        self._counted.merge(batch, sales)
+        totalled = self._totals.batches()
+        for name in self._counted.batches():
+            if name not in totalled:
+                self._totals.upsert(name, self._totals_with(self._counted.read([name])))
+
+    def read(self) -> DataFrame:
+        """Return the current totals."""
+        return self._totals.read()
+
+    def _totals_with(self, new_sales: DataFrame) -> DataFrame:
         gains = new_sales.groupBy(*self._keys).agg(
             *[measure.of_sales().alias(name) for name, measure in self._measures.items()]
         )
         parts = self._totals.read_keys_of(new_sales).unionByName(gains)
-        totals = parts.groupBy(*self._keys).agg(
+        return parts.groupBy(*self._keys).agg(
             *[measure.combine(name).alias(name) for name, measure in self._measures.items()]
         )
-        self._totals.upsert(batch, totals)
-
-    def read(self) -> DataFrame:
-        """Return the current totals."""
-        return self._totals.read()
 
 
 def product_summary(spark: SparkSession, path: str) -> SalesSummary:

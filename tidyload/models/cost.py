@@ -11,6 +11,8 @@ from tidyload.scratch import materialize
 # A cell answers only with this many sales, enough for its median to outvote one miskeyed cost.
 _MIN_ROWS = 3
 
+_POSITIVE_AND_FINITE = (sys.float_info.min, sys.float_info.max)
+
 
 class CostModel:
     """The median ratio of cost to list price, from the most specific group with enough sales.
@@ -21,8 +23,8 @@ class CostModel:
     def __init__(self, sales: DataFrame) -> None:
         product, category = F.col("product_id"), F.lower("product_category")
         views = [[product, F.col("mrp")], [product], [category], []]
-        priced = sales.where(F.col("mrp").between(sys.float_info.min, sys.float_info.max))
-        ratios = priced.where(F.col("cp") > 0).withColumn("ratio", F.try_divide("cp", "mrp"))
+        ratio = F.try_divide("cp", F.coalesce("mrp", F.col("sp") + F.col("discount")))
+        ratios = sales.withColumn("ratio", ratio).where(ratio.between(*_POSITIVE_AND_FINITE))
         cells = explode_cells(ratios, views, "ratio").groupBy(*CELL_KEY)
         is_overall = F.col("view") == len(views) - 1
         medians = cells.agg(

@@ -48,7 +48,7 @@ def forecast_feed_volume(
 def score_wrong_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each audited row's chance of a wrong amount, by a model that never saw its verdict."""
     audited = read_table(spark, data_dir, "reviewed_transactions")
-    scored = wrong_amounts.score_rows(audited, row_id="review_id", label="is_wrong")
+    scored = materialize(wrong_amounts.score_rows(audited, row_id="review_id", label="is_wrong"))
     _report("Area under the ROC curve", {"model": wrong_amounts.area_under_roc(scored, "is_wrong")})
     return scored
 

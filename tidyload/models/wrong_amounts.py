@@ -34,26 +34,32 @@ _MISLEADING_NOTATION = r"\d[eE][+-]?\d|\p{Alpha}\."
 def score_rows(audited: DataFrame, row_id: str, label: str) -> DataFrame:
     """Return each raw row's ``row_id``, ``label`` and ``score``, the chance that it is wrong.
 
-    Rows labelled 0 or 1 teach the model. Every row is scored by a model fitted to the verdicts of
-    the other folds, and equal rows share a fold. The usual prices that some symptoms compare with
-    are medians over all rows, in which verdicts play no part.
+    Rows labelled 0 or 1 teach the model. There is one model per fold, which scores that fold and
+    learns both its weights and its usual prices from the others. Equal rows share a fold.
     """
-    fold = F.pmod(row_hash(*SALES.names), _FOLDS).cast("int")
     rows = repair(audited, SALES, keep=[row_id, label, _is_misread().alias("is_misread")])
-    rows = _with_usual_prices(materialize(rows))
+    per_model = (
+        materialize(rows)
+        .withColumn("model", F.explode(F.lit(list(range(_FOLDS)))))
+        .withColumn("is_training", F.pmod(row_hash(*SALES.names), _FOLDS) != F.col("model"))
+    )
     symptoms = [F.when(is_present, 1.0).otherwise(0.0) for is_present in _symptoms().values()]
-    features = F.array(F.lit(1.0), *symptoms).alias("features")
-    cases = materialize(rows.select(row_id, label, fold.alias("fold"), features))
+    cases = _with_usual_prices(per_model).withColumn("features", F.array(F.lit(1.0), *symptoms))
 
-    verdicts = cases.where(F.col(label).isin(0, 1)).groupBy("fold", "features")
-    counts = verdicts.agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_wrong")).collect()
+    verdicts = cases.where(F.col("is_training") & F.col(label).isin(0, 1))
+    counts = (
+        verdicts.groupBy("model", "features")
+        .agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_wrong"))
+        .collect()
+    )
     weights = [
-        _fit_logistic(sorted(row for row in counts if row.fold != held_out), 1 + len(symptoms))
-        for held_out in range(_FOLDS)
+        _fit_logistic(sorted(row for row in counts if row.model == model), 1 + len(symptoms))
+        for model in range(_FOLDS)
     ]
-    terms = F.zip_with("features", F.get(F.lit(weights), "fold"), lambda x, weight: x * weight)
+    terms = F.zip_with("features", F.get(F.lit(weights), "model"), lambda x, weight: x * weight)
     log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return cases.select(row_id, label, (1 / (1 + F.exp(-log_odds))).alias("score"))
+    score = (1 / (1 + F.exp(-log_odds))).alias("score")
+    return cases.where(~F.col("is_training")).select(row_id, label, score)
 
 
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
@@ -90,12 +96,12 @@ def _with_usual_prices(rows: DataFrame) -> DataFrame:
 
     def per(key: str, **values: Column) -> DataFrame:
         medians = [usual(value).alias(name) for name, value in values.items()]
-        return rows.dropna(subset=key).groupBy(key).agg(*medians)
+        return rows.where("is_training").dropna(subset=key).groupBy("model", key).agg(*medians)
 
     products = per("product_id", usual_mrp=F.col("mrp"), usual_cp=F.col("cp"))
     categories = per("product_category", usual_ratio=F.try_divide("cp", "mrp"))
-    with_products = lookup_join(rows, products, ["product_id"])
-    return lookup_join(with_products, categories, ["product_category"])
+    with_products = lookup_join(rows, products, ["model", "product_id"])
+    return lookup_join(with_products, categories, ["model", "product_category"])
 
 
 def _symptoms() -> dict[str, Column]:

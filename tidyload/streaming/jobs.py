@@ -1,11 +1,11 @@
 """The streaming jobs. Each returns a writer that still needs a checkpoint location and a trigger.
 
 None sets a watermark, because sales arrive weeks late and must still count. What has to be
-remembered for good is kept in the stored tables instead of in operator state, and those apply a
-batch number only once, so a batch that Spark runs again after a failure does no harm. A table
-therefore belongs to one checkpoint: a new checkpoint numbers its batches from 0 again.
+remembered for good is kept in the stored tables instead of in operator state. Those take each batch
+only once, so a batch that Spark runs again after a failure does no harm.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +91,8 @@ def monitor_quality(arrivals: DataFrame, table: UpsertTable) -> DataStreamWriter
         .drop("window")
     )
 
-    def store_hours(rows: DataFrame, batch: int) -> None:
-        if table.is_finished(batch):
+    def store_hours(rows: DataFrame, batch: str) -> None:
+        if batch in table.batches():
             # Spark saves a batch's state only if the batch is computed, even when it runs again.
             rows.write.format("noop").mode("append").save()
         else:
@@ -115,7 +115,7 @@ def track_deliveries(
     A row that comes out of order may extend a stored session or join two of them.
     """
 
-    def update_sessions(rows: DataFrame, batch: int) -> None:
+    def update_sessions(rows: DataFrame, batch: str) -> None:
         spans = materialize(activity_spans(rows, "store_id", "arrived_at", pause))
         reach = spans.groupBy("store_id").agg((F.min("first_at") - F.lit(pause)).alias("reach"))
         within_reach = F.col("last_at") >= F.col("reach")
@@ -144,7 +144,7 @@ def ingest_uploads(
     A file's path names its upload as ``upload_id=<number>``.
     """
 
-    def store_files(rows: DataFrame, batch: int) -> None:
+    def store_files(rows: DataFrame, batch: str) -> None:
         tally = materialize(tally_rows(rows, SALES, within=["upload_id"]))
         sales.append(batch, clean_rows_of(tally, SALES))
         audit.append(batch, row_counts_of(tally, SALES, within=["upload_id"]))
@@ -154,11 +154,18 @@ def ingest_uploads(
     return _for_each_batch(records, store_files)
 
 
-def _for_each_batch(stream: DataFrame, handle) -> DataStreamWriter:
-    """Like ``foreachBatch``, without piling up each batch's intermediate tables."""
+def _for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """Like ``foreachBatch``, with a name for each batch and no intermediate tables left behind.
+
+    The name holds the id of the stream's checkpoint, so it repeats only if that very batch does.
+    """
 
-    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
-        with transient_tables(rows.sparkSession):
-            handle(rows, batch)
+    def handle_and_tidy(rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with transient_tables(spark):
+            handle(rows, f"stream-{stream_id}-{number}")
 
     return stream.writeStream.foreachBatch(handle_and_tidy)

@@ -62,7 +62,7 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = replay.stage_uploads(read_table(spark, data_dir, "upload_lines"))
     sales, audit = jobs.upload_tables(spark, scratch_path(spark, "ingested"))
     replay.run(jobs.ingest_uploads(spark, landing, sales, audit))
-    return audit.read().drop("batch")
+    return audit.read().drop("batch_no")
 
 
 def _replay_daily_feed(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:
