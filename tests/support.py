@@ -7,10 +7,6 @@ from pathlib import Path
 
 import duckdb
 
-from tidyload.plans.feeds import SALES
-
-RAW_SCHEMA = ", ".join(f"{name} string" for name in SALES.raw_names)
-
 TABLES = (
     "raw_transactions",
     "daily_transactions",

@@ -5,12 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RAW_SCHEMA, assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan
 from tidyload import CleaningSpec, ColumnSpec, clean
 from tidyload.functions.text import digits_only, empty_to_null
 from tidyload.operators import frames
 from tidyload.operators.audit import audit_row_counts
-from tidyload.plans.feeds import SALES, SALES_SCHEMA, clean_export
+from tidyload.plans.feeds import RAW_SCHEMA, SALES, SALES_SCHEMA, clean_export
 
 RAW_ROWS = [
     ("AB1", "Port Ash", "Toys", "0042", "$5", "$3", "$0", "$5", "2024-03-01"),

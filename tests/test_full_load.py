@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import tidyload
-from tests.support import RAW_SCHEMA, assert_same_rows
+from tests.support import assert_same_rows
 from tidyload import cli
 from tidyload.operators.audit import RowCounts
 from tidyload.plans import full_load
-from tidyload.plans.feeds import SALES, SALES_HEADER
+from tidyload.plans.feeds import RAW_SCHEMA, SALES, SALES_HEADER
 from tidyload.settings import MissingSetting, Settings
 from tidyload.sources.csv_files import CsvLocation
 from tidyload.sources.database import DatabaseTarget

@@ -7,11 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import RAW_SCHEMA, assert_same_rows
+from tests.support import assert_same_rows
 from tidyload import scratch
 from tidyload.incremental.prices import UPDATE_SCHEMA, PriceList
 from tidyload.incremental.sales_tables import SalesTable, backfill_dates, store_day_summary
-from tidyload.plans.feeds import SALES_SCHEMA
+from tidyload.plans.feeds import ARRIVAL_SCHEMA, SALES_SCHEMA
 from tidyload.plans.guarded_loads import publish_passing_deliveries
 from tidyload.sources.batch_tables import AppendTable, UpsertTable
 from tidyload.sources.parquet import write_partitioned
@@ -19,7 +19,6 @@ from tidyload.streaming import jobs
 
 MONDAY, TUESDAY, FRIDAY = date(2024, 2, 26), date(2024, 2, 27), date(2024, 3, 1)
 NOON = datetime(2024, 2, 27, 12)
-ARRIVAL_SCHEMA = f"arrival_id bigint, arrived_at timestamp_ntz, {RAW_SCHEMA}"
 
 
 def sale(product, day):

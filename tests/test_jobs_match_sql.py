@@ -1,5 +1,7 @@
 """Every job with a fixed result against the plain DuckDB statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import odd_rows, write_tables
@@ -28,25 +30,25 @@ SIZE_DEPENDENT = [
 
 
 def check(spark, name, data_dir):
-    result = JOBS[name](spark, str(data_dir))
+    result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, equivalent_sql(JOBS[name]), data_dir)
     return result
 
 
-@pytest.mark.parametrize("name", FIXED)
-def test_on_generated_tables(spark, data_root, name):
-    plan = physical_plan(check(spark, name, data_root / "sf0.001"))
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in plan]
+@pytest.fixture(scope="module", params=["generated", "odd", "empty"])
+def outcomes(request, spark, data_root, odd_dir, empty_dir):
+    """The finished checks of the selected jobs. They run side by side, as each uses few cores."""
+    folders = {"generated": str(data_root / "sf0.001"), "odd": odd_dir, "empty": empty_dir}
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, spark, name, folders[request.param]) for name in names}
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", FIXED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_result_is_right_without_cross_joins_or_python_workers(outcomes, name):
+    plan = physical_plan(outcomes[name].result())
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in plan]
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -47,6 +47,14 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark):
         assert "SortMergeJoin" in plan_with("long" * 300)
 
 
+def test_a_lookup_refuses_joins_that_salting_would_get_wrong(spark):
+    table = lookup.Lookup(spark.range(3), ["id"])
+    with pytest.raises(ValueError, match="'full'"):
+        table.join(spark.range(3), "full")
+    with pytest.raises(TypeError, match="same types"):
+        table.join(spark.range(3).select(F.col("id").cast("int")))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_lookup_spreads_hot_keys_and_keeps_every_row(spark):
     keys = ["hot"] * 600 + [None] * 200 + [f"cold{n}" for n in range(100)]

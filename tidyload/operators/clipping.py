@@ -1,10 +1,11 @@
 """Sigma clipping: discard each group's extreme values, pass after pass, until none is left.
 
 Both ways of doing it work on counts of distinct values. A group with few distinct values, as nearly
-all are, runs every pass inside one row. A larger group stays spread over the cluster and takes one
-aggregation per pass.
+all are, runs every pass inside one row. A larger group stays spread over the cluster and takes two
+aggregations per pass.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.operators.frequencies import value_counts
-from tidyload.operators.lookup import Lookup
+from tidyload.operators.lookup import Lookup, lookup_join
 from tidyload.scratch import materialize
 
 
@@ -24,6 +25,10 @@ class ClipRule:
     sigmas: float = 3.0
     slack: float = 0.0
 
+    def __post_init__(self) -> None:
+        if self.sigmas <= 1 or self.slack < 0:
+            raise ValueError("clipping at one deviation or less could discard every value")
+
     def is_extreme(self, value: Column, mean: Column, variance: Column) -> Column:
         """Apply the rule, given a group's mean and population variance."""
         return F.abs(value - mean) > self.sigmas * F.sqrt(variance) + self.slack
@@ -49,22 +54,6 @@ def sigma_clip(
 
 
 def _clip_in_rows(counts: DataFrame, key: str, rule: ClipRule) -> DataFrame:
-    def total(values: Column, term) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda sum_, v: sum_ + v.n_rows * term(v.value))
-
-    def mean_of(values: Column, term=lambda value: value) -> Column:
-        return total(values, term) / total(values, lambda _: 1)
-
-    def survivors(values: Column) -> Column:
-        def within(mean: Column, variance: Column) -> Column:
-            return F.filter(values, lambda v: ~rule.is_extreme(v.value, mean, variance))
-
-        def around(mean: Column) -> Column:
-            variance = mean_of(values, lambda value: (value - mean) * (value - mean))
-            return _bind(variance, partial(within, mean))
-
-        return _bind(mean_of(values), around)
-
     def state(kept: Column, n_passes: Column) -> Column:
         return F.struct(kept.alias("kept"), n_passes.alias("n_passes"))
 
@@ -72,24 +61,24 @@ def _clip_in_rows(counts: DataFrame, key: str, rule: ClipRule) -> DataFrame:
         def advance(kept: Column) -> Column:
             return state(kept, last.n_passes + (F.size(kept) < F.size(last.kept)).cast("int"))
 
-        settled = last.n_passes < passes_so_far
-        return F.when(settled, last).otherwise(_bind(survivors(last.kept), advance))
+        is_settled = last.n_passes < passes_so_far
+        return F.when(is_settled, last).otherwise(_bind(_survivors(last.kept, rule), advance))
 
     groups = counts.groupBy(key).agg(
         F.sum("n_rows").alias("n_values"),
-        F.sort_array(F.collect_list(F.struct("value", "n_rows"))).alias("values"),
+        F.sort_array(F.collect_list(F.struct("value", "n_rows"))).alias("counts"),
     )
     # A pass that changes anything discards a distinct value, so their number bounds the passes.
-    passes = F.sequence(F.lit(0), F.size("values") - 1)
-    end = F.aggregate(passes, state(F.col("values"), F.lit(0)), one_pass)
+    passes = F.sequence(F.lit(0), F.size("counts") - 1)
+    end = F.aggregate(passes, state(F.col("counts"), F.lit(0)), one_pass)
     kept = F.col("kept")
     return groups.select(key, "n_values", F.inline(F.array(end))).select(
         key,
         "n_values",
-        total(kept, lambda _: 1).cast("bigint").alias("n_kept"),
+        _n_rows(kept).alias("n_kept"),
         F.array_min(kept["value"]).alias("low"),
         F.array_max(kept["value"]).alias("high"),
-        mean_of(kept).alias("mean"),
+        _mean(kept).alias("mean"),
         "n_passes",
     )
 
@@ -104,7 +93,8 @@ def _clip_across_rows(counts: DataFrame, key: str, rule: ClipRule) -> DataFrame:
     for n_passes in count():
         counts = materialize(counts)
         means = counts.groupBy(key).agg((F.sum(value * n_rows) / F.sum(n_rows)).alias("mean"))
-        summary = Lookup(means, [key]).join(counts).groupBy(key, "mean").agg(
+        centred = lookup_join(counts, means, [key])
+        summary = centred.groupBy(key, "mean").agg(
             (F.sum((value - mean) * (value - mean) * n_rows) / F.sum(n_rows)).alias("variance"),
             F.sum(n_rows).alias("n_kept"),
             F.min(value).alias("low"),
@@ -123,6 +113,30 @@ def _clip_across_rows(counts: DataFrame, key: str, rule: ClipRule) -> DataFrame:
     return ends.select(key, "n_values", "last.*")
 
 
-def _bind(value: Column, use) -> Column:
+def _survivors(counts: Column, rule: ClipRule) -> Column:
+    """Filter an array of counted values by one pass of the rule."""
+
+    def within(mean: Column, variance: Column) -> Column:
+        return F.filter(counts, lambda item: ~rule.is_extreme(item.value, mean, variance))
+
+    def around(mean: Column) -> Column:
+        variance = _mean(counts, lambda value: (value - mean) * (value - mean))
+        return _bind(variance, partial(within, mean))
+
+    return _bind(_mean(counts), around)
+
+
+def _mean(counts: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    def add(total: Column, item: Column) -> Column:
+        return total + item.n_rows * term(item.value)
+
+    return F.aggregate(counts, F.lit(0.0), add) / _n_rows(counts)
+
+
+def _n_rows(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, item: total + item.n_rows)
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``use``; inlined, it would run per array element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -16,6 +16,8 @@ from tidyload.scratch import materialize, materialize_measured
 BROADCAST_BYTES_SETTING = "spark.tidyload.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.tidyload.hotKeyRowsPerTask"
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -39,7 +41,14 @@ class Lookup:
         )
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add the table's other columns to ``rows``. A null key matches a null key."""
+        """Add the table's other columns to ``rows``. A null key matches a null key.
+
+        Salting tells rows apart by their content, so exact copies should carry an id.
+        """
+        if how not in _JOIN_TYPES:
+            raise ValueError(f"a lookup joins by one of {_JOIN_TYPES}, not {how!r}")
+        if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
+            raise TypeError(f"the keys {self.keys} must have the same types on both sides")
         if fits_broadcast(rows.sparkSession, self.measures["n_bytes"]):
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         rows, table = _salted(rows, self.table, self.keys)

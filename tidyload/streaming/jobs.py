@@ -18,8 +18,15 @@ from tidyload.operators.cleaner import clean, repair
 from tidyload.operators.frames import all_present
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.timelines import activity_spans, merge_spans
-from tidyload.plans.feeds import AMOUNTS, LATE_AFTER_DAYS, SALES, SALES_SCHEMA, first_arrivals
-from tidyload.scratch import materialize, transient_tables
+from tidyload.plans.feeds import (
+    AMOUNTS,
+    LATE_AFTER_DAYS,
+    RAW_SCHEMA,
+    SALES,
+    SALES_SCHEMA,
+    first_arrivals,
+)
+from tidyload.scratch import materialize, materialize_measured, transient_tables
 from tidyload.sources.batch_tables import AppendTable, UpsertTable
 from tidyload.sources.csv_files import CsvLocation
 
@@ -65,9 +72,11 @@ def route_arrivals(arrivals: DataFrame, stores: DataFrame, path: str) -> DataStr
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """Return what ``route_arrivals`` has committed, all routes together."""
-    raw = ", ".join(f"{name}: string" for name in SALES.raw_names)
-    schema = f"arrival_id bigint, arrived_at timestamp_ntz, {SALES_SCHEMA}, raw struct<{raw}>"
-    return spark.read.schema(f"{schema}, route string").parquet(path)
+    schema = (
+        f"arrival_id bigint, arrived_at timestamp_ntz, {SALES_SCHEMA}, "
+        f"raw struct<{RAW_SCHEMA}>, route string"
+    )
+    return spark.read.schema(schema).parquet(path)
 
 
 def hourly_quality_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -116,10 +125,16 @@ def track_deliveries(
     """
 
     def update_sessions(rows: DataFrame, batch: str) -> None:
-        spans = materialize(activity_spans(rows, "store_id", "arrived_at", pause))
-        reach = spans.groupBy("store_id").agg((F.min("first_at") - F.lit(pause)).alias("reach"))
-        within_reach = F.col("last_at") >= F.col("reach")
-        touched = table.read().join(reach, "store_id").where(within_reach).drop("reach")
+        reach = F.min("first_at") - F.lit(pause)
+        spans, found = materialize_measured(
+            activity_spans(rows, "store_id", "arrived_at", pause), reach=reach.cast("string")
+        )
+        touched = (
+            table.read_from("last_at", F.lit(found["reach"]).cast("timestamp_ntz"))
+            .join(spans.groupBy("store_id").agg(reach.alias("reach")), "store_id")
+            .where(F.col("last_at") >= F.col("reach"))
+            .drop("reach")
+        )
         sessions = merge_spans(touched.unionByName(spans), "store_id", pause)
         table.upsert(batch, sessions, delete=touched)
 
