@@ -91,12 +91,13 @@ def test_a_reopened_sales_table_resumes_and_ignores_resends(spark, tmp_path):
         table.merge(batch, spark.createDataFrame(rows, SALES_SCHEMA))
         return table.read([batch]).drop("loaded_on")
 
-    inserted_by("first", sale("1", MONDAY), sale("1", None))
-    second = [sale("1", None), sale("1", FRIDAY), sale("1", MONDAY)]
+    first = [sale("1", MONDAY), sale("1", None), sale("1", date(1582, 10, 10))]
+    inserted_by("first", *first)
+    second = [*first, sale("1", FRIDAY)]
     assert_same_rows(inserted_by("second", *second), [sale("1", FRIDAY)])
     assert_same_rows(inserted_by("second", *second), [sale("1", FRIDAY)])
     assert inserted_by("second-again", *second).isEmpty()
-    assert SalesTable(spark, str(tmp_path)).read().count() == 3
+    assert SalesTable(spark, str(tmp_path)).read().count() == 4
 
 
 def test_streams_can_take_over_a_table_from_a_batch_load_and_from_each_other(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,9 @@ class SalesTable:
 
     def _unseen(self, sales: DataFrame) -> DataFrame:
         offered = _StoredSales(sales)
-        near = self._table.read().where(offered.has_month("month") & offered.has_day("date"))
+        # Filters pushed into Parquet shift the ten days that the calendar reform of 1582 skipped.
+        may_match = offered.has_day("date") | (F.col("date") < date(1583, 1, 1))
+        near = self._table.read().where(offered.has_month("month") & may_match)
         return offered.missing_from(near.select(*SALES.names))
 
 
@@ -154,7 +157,7 @@ def backfill_dates(sales: DataFrame, path: str) -> DataFrame:
 class _StoredSales:
     """Sales in scratch, with their distinct dates as filters that a scan can prune by.
 
-    The calendar bounds the dates. They pass through Python as text, which nothing can shift.
+    The calendar bounds the number of dates.
     """
 
     def __init__(self, sales: DataFrame) -> None:

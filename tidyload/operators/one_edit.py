@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import fingerprint
-from tidyload.session import shuffle_partitions
 
 
 def one_edit_links(
@@ -23,8 +22,9 @@ def one_edit_links(
     Only texts that agree in the ``within`` columns are linked, and they must be distinct there.
     """
     length = F.length(text)
-    # One row turns into many here, so even a few texts are spread over all tasks first.
-    gaps = texts.repartition(shuffle_partitions(texts.sparkSession), text, *within).select(
+    # One row turns into many here, so even a few texts are spread over all cores first.
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    gaps = texts.repartition(n_cores, text, *within).select(
         F.col(node).alias("node"),
         fingerprint(*within).alias("surroundings"),
         F.col(text).alias("filling"),

@@ -35,7 +35,8 @@ class CsvLocation:
 
         Short lines are padded with nulls, extra fields and blank lines are dropped, and empty
         fields are null. Spark's reader also takes a line of control characters for blank, and
-        keeps an opening quote that ends its line. A missing location raises at once.
+        keeps an opening quote that ends its line. A missing location raises at once, and a line
+        of more fields than the ``maxColumns`` option (20,480) fails the job.
         """
         return spark.read.schema(_text_schema(columns)).options(**self._options).csv(self.uri)
 

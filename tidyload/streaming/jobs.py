@@ -33,6 +33,9 @@ from tidyload.sources.csv_files import CsvLocation
 DELIVERY_PAUSE = timedelta(minutes=30)
 QUARANTINE_ROUTES = ("keyless", "unknown_store", "bad_date")
 
+# Spark keeps one state store per shuffle partition, however little state there is.
+SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def load_new_sales(arrivals: DataFrame, table: SalesTable) -> DataStreamWriter:
     """Append each distinct clean sale to ``table`` exactly once."""
@@ -86,7 +89,10 @@ def hourly_quality_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def monitor_quality(arrivals: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Count rows and defects per clock hour of arrival. The state is one row per hour."""
+    """Count rows and defects per clock hour of arrival.
+
+    The state is one row per hour, so the stream is best started under ``SMALL_STATE_SETTINGS``.
+    """
     hours = (
         repair(arrivals, SALES, keep=["arrived_at"])
         .groupBy(F.window("arrived_at", "1 hour"))

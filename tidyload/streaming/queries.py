@@ -44,7 +44,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the arriving rows, and those without keys, date or amounts, per hour."""
     replay, arrivals = _replay_daily_feed(spark, data_dir)
     table = jobs.hourly_quality_table(spark, scratch_path(spark, "hourly-quality"))
-    replay.run(jobs.monitor_quality(arrivals, table))
+    replay.run(jobs.monitor_quality(arrivals, table), jobs.SMALL_STATE_SETTINGS)
     return table.read()
 
 

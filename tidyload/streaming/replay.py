@@ -1,5 +1,7 @@
 """Playing a logged feed back through a streaming job, to rebuild or check what the job stores."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidyload.functions.text import single_line
 from tidyload.operators.batching import batch_number
 from tidyload.scratch import scratch_path
-from tidyload.session import session_settings, shuffle_partitions
+from tidyload.session import session_settings
 from tidyload.sources import filesystem
 from tidyload.sources.csv_files import CsvLocation
 
@@ -20,6 +22,7 @@ class Replay:
     def __init__(self, spark: SparkSession, n_deliveries: int = 3) -> None:
         folder = scratch_path(spark, "replay")
         self._spark = spark
+        self._n_cores = spark.sparkContext.defaultParallelism
         self._n_deliveries = n_deliveries
         self._waiting = f"{folder}/waiting"
         self._watched = f"{folder}/watched"
@@ -40,7 +43,7 @@ class Replay:
         """
         files = lines.withColumn("delivery", batch_number(lines, "upload_id", self._n_deliveries))
         (
-            files.repartition(shuffle_partitions(self._spark), "upload_id")
+            files.repartition(self._n_cores, "upload_id")
             .sortWithinPartitions("delivery", "upload_id", "line_no")
             .select("delivery", "upload_id", single_line(F.col("line_text")))
             .write.partitionBy("delivery", "upload_id")
@@ -48,14 +51,19 @@ class Replay:
         )
         return CsvLocation(self._watched, {"recursiveFileLookup": "true"})
 
-    def run(self, job: DataStreamWriter) -> None:
-        """Run ``job`` on each delivery in turn; it stops after each and resumes with the next."""
+    def run(self, job: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+        """Run ``job`` on each delivery in turn; it stops after each and resumes with the next.
+
+        ``settings`` are Spark settings for this stream alone, which copies them when it starts.
+        """
         job = job.option("checkpointLocation", self._progress).trigger(availableNow=True)
         # By default Spark lists the watched folder with one task for every subfolder.
-        with session_settings(self._spark, {_LISTING_TASKS: str(shuffle_partitions(self._spark))}):
+        with session_settings(self._spark, {_LISTING_TASKS: str(self._n_cores)}):
             for delivery in range(self._n_deliveries):
                 self._deliver(delivery)
-                job.start().awaitTermination()
+                with session_settings(self._spark, settings or {}):
+                    query = job.start()
+                query.awaitTermination()
 
     def _deliver(self, delivery: int) -> None:
         waiting = f"{self._waiting}/delivery={delivery}"
