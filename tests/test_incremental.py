@@ -11,8 +11,10 @@ from tests.support import assert_same_rows
 from tidyload import scratch
 from tidyload.incremental.prices import UPDATE_SCHEMA, PriceList
 from tidyload.incremental.sales_tables import SalesTable, backfill_dates, store_day_summary
+from tidyload.operators.lookup import BROADCAST_BYTES_SETTING
 from tidyload.plans.feeds import ARRIVAL_SCHEMA, SALES_SCHEMA
 from tidyload.plans.guarded_loads import publish_passing_deliveries
+from tidyload.session import session_settings
 from tidyload.sources.batch_tables import AppendTable, UpsertTable
 from tidyload.sources.parquet import write_partitioned
 from tidyload.streaming import jobs
@@ -100,6 +102,19 @@ def test_a_reopened_sales_table_resumes_and_ignores_resends(spark, tmp_path):
     assert SalesTable(spark, str(tmp_path)).read().count() == 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100"])
+def test_a_batch_too_large_to_broadcast_is_merged_exactly(spark, tmp_path, broadcast_bytes):
+    days = [None, date(1582, 10, 10), MONDAY, FRIDAY]
+    stored = {sale(str(product), day) for product in range(10) for day in days}
+    busy_day = {sale(str(product), FRIDAY) for product in range(5, 40)}
+    stragglers = {sale(product, day) for product in ("1", "new") for day in days[:3]}
+    table = SalesTable(spark, str(tmp_path))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        for batch, rows in {"first": stored, "second": busy_day | stragglers}.items():
+            table.merge(batch, spark.createDataFrame(list(rows), SALES_SCHEMA))
+    assert_same_rows(table.read().drop("loaded_on"), stored | busy_day | stragglers)
+
+
 def test_streams_can_take_over_a_table_from_a_batch_load_and_from_each_other(spark, tmp_path):
     table = SalesTable(spark, str(tmp_path / "sales"))
     table.merge("0", spark.createDataFrame([sale("1", MONDAY)], SALES_SCHEMA))

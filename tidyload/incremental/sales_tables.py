@@ -1,16 +1,15 @@
 """The sales table and its summaries under batches of new, late and resent rows."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.operators.comparison import unseen_rows
+from tidyload.incremental.dated_batch import DatedBatch, Days, is_on, may_be_on, months_of
 from tidyload.operators.lookup import join_null_safe
 from tidyload.plans.feeds import SALES, SALES_SCHEMA
-from tidyload.scratch import materialize, materialize_measured
+from tidyload.scratch import materialize
 from tidyload.sources.batch_tables import AppendTable, UpsertTable
 from tidyload.sources.parquet import write_partitioned
 
@@ -39,7 +38,8 @@ class SalesTable:
         if batch in merged:
             return
         loaded_on = F.col("arrived_on") if "arrived_on" in sales.columns else F.lit(None)
-        new_sales = (self._unseen(sales) if merged else sales).withColumns(
+        unseen = DatedBatch(sales).missing_from(self._history_of) if merged else sales
+        new_sales = unseen.withColumns(
             {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
         )
         self._table.append(batch, new_sales.sortWithinPartitions("month", "date"))
@@ -48,12 +48,9 @@ class SalesTable:
         """Return all stored sales, or those that the named batches inserted."""
         return self._table.read(batches).select(*SALES.names, "loaded_on")
 
-    def _unseen(self, sales: DataFrame) -> DataFrame:
-        offered = _StoredSales(sales)
-        # Filters pushed into Parquet shift the ten days that the calendar reform of 1582 skipped.
-        may_match = offered.has_day("date") | (F.col("date") < date(1583, 1, 1))
-        near = self._table.read().where(offered.has_month("month") & may_match)
-        return offered.missing_from(near.select(*SALES.names))
+    def _history_of(self, days: Days) -> DataFrame:
+        near = self._table.read().where(is_on(months_of(days), "month") & may_be_on(days))
+        return near.select(*SALES.names)
 
 
 @dataclass(frozen=True)
@@ -138,9 +135,8 @@ def backfill_dates(sales: DataFrame, path: str) -> DataFrame:
     stored = sales.sparkSession.read.schema(SALES_SCHEMA).parquet(path)
     before = materialize(stored.groupBy("date").agg(F.count("*").alias("rows_before")))
 
-    offered = _StoredSales(sales)
-    gains = _StoredSales(offered.missing_from(stored.where(offered.has_day("date"))))
-    is_rewritten = gains.has_day("date")
+    gains = DatedBatch(DatedBatch(sales).missing_from(lambda days: stored.where(is_on(days))))
+    is_rewritten = is_on(gains.days)
     # Spark stages the new partitions apart, and swaps them in once every task has read the old.
     replacement = stored.where(is_rewritten).unionByName(gains.rows)
     final = write_partitioned(replacement, path, ["date"], keep_other_partitions=True)
@@ -150,36 +146,5 @@ def backfill_dates(sales: DataFrame, path: str) -> DataFrame:
         "date",
         F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
         "rows_after",
-        F.coalesce(is_rewritten, F.lit(False)).alias("rewritten"),
+        is_rewritten.alias("rewritten"),
     )
-
-
-class _StoredSales:
-    """Sales in scratch, with their distinct dates as filters that a scan can prune by.
-
-    The calendar bounds the number of dates.
-    """
-
-    def __init__(self, sales: DataFrame) -> None:
-        self.rows, found = materialize_measured(
-            sales,
-            n_rows=F.count("*"),
-            n_undated=F.count_if(F.isnull("date")),
-            days=F.collect_set("date").cast("array<string>"),
-        )
-        self._n_rows, self._days = found["n_rows"], found["days"]
-        self._has_undated = found["n_undated"] > 0
-
-    def has_day(self, column: str) -> Column:
-        return self._is_among(column, self._days)
-
-    def has_month(self, column: str) -> Column:
-        return self._is_among(column, {day[:-2] + "01" for day in self._days})
-
-    def missing_from(self, stored: DataFrame) -> DataFrame:
-        return unseen_rows(self.rows, self._n_rows, stored)
-
-    def _is_among(self, column: str, days: Collection[str]) -> Column:
-        literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        is_listed = F.expr(f"{column} IN ({literals})") if days else F.lit(False)
-        return is_listed | (F.isnull(column) & self._has_undated)

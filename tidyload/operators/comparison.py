@@ -1,10 +1,10 @@
 """Comparing two sets of rows in all their columns, null equal to null."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import row_hash
-from tidyload.operators.lookup import fits_broadcast, join_null_safe
+from tidyload.operators.lookup import broadcast_limit, join_null_safe
 
 _BYTES_PER_HASH = 16
 
@@ -27,13 +27,18 @@ def presence_by_side(rows: DataFrame) -> DataFrame:
     return groups.agg(F.bool_or(is_left).alias("in_left"), F.bool_or(~is_left).alias("in_right"))
 
 
+def sieve_capacity(spark: SparkSession) -> int:
+    """Return the most rows whose hashes may be broadcast."""
+    return broadcast_limit(spark) // _BYTES_PER_HASH
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
     """Drop most ``rows`` that are not among the stored ``wanted`` ones, before any shuffle.
 
     This only saves work for an exact comparison that follows. It keeps every wanted row, and does
     nothing if the hashes of ``n_wanted`` rows are too large to broadcast.
     """
-    if not fits_broadcast(rows.sparkSession, n_wanted * _BYTES_PER_HASH):
+    if n_wanted > sieve_capacity(rows.sparkSession):
         return rows
     digest = row_hash(*rows.columns)
     hashes = F.broadcast(wanted.select(digest.alias("_hash")))

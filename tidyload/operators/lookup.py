@@ -49,7 +49,7 @@ class Lookup:
             raise ValueError(f"a lookup joins by one of {_JOIN_TYPES}, not {how!r}")
         if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
             raise TypeError(f"the keys {self.keys} must have the same types on both sides")
-        if fits_broadcast(rows.sparkSession, self.measures["n_bytes"]):
+        if self.measures["n_bytes"] <= broadcast_limit(rows.sparkSession):
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         rows, table = _salted(rows, self.table, self.keys)
         return join_null_safe(rows, table, [*self.keys, "_salt"], how).drop("_salt")
@@ -71,9 +71,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether data of a measured size may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
