@@ -5,6 +5,8 @@ import random
 import statistics
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tidyload.operators.clipping import ClipRule, sigma_clip
 from tidyload.operators.components import connected_components
 from tidyload.operators.covering import drop_covered_rows
 from tidyload.operators.one_edit import one_edit_links
+from tidyload.scratch import scratch_path
 from tidyload.session import session_settings
 
 
@@ -47,6 +50,34 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark):
         assert "SortMergeJoin" in plan_with("long" * 300)
 
 
+def broadcast_bytes(frame):
+    """Run a join, and return the size that Spark reports for the hash table it broadcast."""
+    frame.collect()
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while (node := pending.pop()).nodeName() != "BroadcastExchange":
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return node.metrics().apply("dataSize").value()
+
+
+@pytest.mark.parametrize("key_type", ["long", "string"])
+def test_a_broadcast_of_narrow_rows_stays_within_twice_the_limit(spark, key_type):
+    def keys(n):
+        return spark.range(n).select(F.xxhash64("id").cast(key_type).alias("key"))
+
+    limit = lookup.broadcast_limit(spark)
+    bytes_per_row = lookup.Lookup(keys(1000), ["key"]).measures["n_bytes"] / 1000
+    nearly_too_large = lookup.Lookup(keys(int(0.99 * limit / bytes_per_row)), ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert broadcast_bytes(nearly_too_large.join(keys(3), "left_semi")) < 2 * limit
+
+
+@pytest.mark.parametrize("table_keys", [[1], [1, None]])
+def test_a_null_number_matches_only_a_null_in_the_lookup(spark, table_keys):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "key long")
+    table = spark.createDataFrame([(key,) for key in table_keys], "key long")
+    assert_same_rows(lookup.lookup_join(rows, table, ["key"], "inner"), list(zip(table_keys)))
+
+
 def test_a_lookup_refuses_joins_that_salting_would_get_wrong(spark):
     table = lookup.Lookup(spark.range(3), ["id"])
     with pytest.raises(ValueError, match="'full'"):
@@ -110,6 +141,14 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert_same_rows(connected_components(frame), least_reachable(links).items())
 
 
+def test_components_leave_only_their_last_pass_in_scratch(spark):
+    folder = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    before = set(folder.iterdir())
+    chain = spark.range(20).select(F.col("id").alias("node"), (F.col("id") + 1).alias("peer"))
+    assert_same_rows(connected_components(chain), [(node, 0) for node in range(21)])
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_one_edit_links_are_true_and_connect_what_all_pairs_would(spark):
     draw = random.Random(0)
     texts = {"".join(draw.choices("ab😀", k=draw.randrange(12))) for _ in range(250)}

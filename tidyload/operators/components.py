@@ -8,27 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.operators.frames import stack
-from tidyload.operators.lookup import Lookup, lookup_join
-from tidyload.scratch import materialize
+from tidyload.operators.lookup import Lookup
+from tidyload.scratch import materialize, materialize_result, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return each ``node`` of the links (``node``, ``peer``) with its ``component``'s least node.
 
-    Links have no direction, and those from a node to itself are ignored.
+    Links have no direction, and those from a node to itself are ignored. The tables of a pass are
+    removed as soon as the next pass is stored.
     """
     node, peer = F.col("node"), F.col("peer")
     edges = links.where(node != peer).select(
         F.greatest(node, peer).alias("node"), F.least(node, peer).alias("peer")
     )
-    while True:
-        edges = materialize(edges.distinct())
-        neighbourhoods = _neighbourhoods(edges)
-        if not neighbourhoods.measures["unsettled"]:
-            return neighbourhoods.table.select(
-                F.col("peer").alias("node"), F.col("least").alias("component")
-            )
-        edges = _small_star(_large_star(edges, neighbourhoods))
+    edges = materialize(edges.distinct())
+    while (neighbourhoods := _neighbourhoods(edges)).measures["unsettled"]:
+        edges = _next_pass(edges, neighbourhoods)
+    release(edges)
+    return neighbourhoods.table.select(peer.alias("node"), F.col("least").alias("component"))
+
+
+def _next_pass(edges: DataFrame, neighbourhoods: Lookup) -> DataFrame:
+    flattened = materialize_result(
+        edges.sparkSession, lambda: _small_star(_large_star(edges, neighbourhoods)).distinct()
+    )
+    release(edges, neighbourhoods.table)
+    return flattened
 
 
 def _neighbourhoods(edges: DataFrame) -> Lookup:
@@ -54,5 +60,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all its lesser neighbours at the least of them."""
     least = edges.groupBy("node").agg(F.min("peer").alias("least"))
     moved = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
-    joined = lookup_join(edges, least, ["node"], "inner")
+    joined = Lookup(least, ["node"]).join(edges, "inner")
     return joined.select(moved.alias("node"), F.col("least").alias("peer"))

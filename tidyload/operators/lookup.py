@@ -8,9 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from tidyload.functions.hashing import row_hash
+from tidyload.operators.frames import all_present, named
 from tidyload.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.tidyload.broadcastBytes"
@@ -21,6 +30,10 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_ROWS_PER_TASK = 200_000
 
+# What a broadcast hash table spends on a row besides its key and values: up to four slots of 16
+# bytes, two null masks, the lengths and a pointer.
+HASH_TABLE_BYTES_PER_ROW = 96
+
 # Bounds the broadcast list of hot keys to 1.6 MB. Any key beyond them has under 0.001% of the rows.
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 100
@@ -34,10 +47,14 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column) -> None:
         """``measures`` are further aggregates to evaluate over the table while it is stored."""
-        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
         self.keys = list(keys)
+        fields = [*table.select(*keys).schema, *table.schema]
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in fields)
         self.table, self.measures = materialize_measured(
-            table, n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **measures
+            table,
+            n_bytes=F.coalesce(F.sum(row_bytes + HASH_TABLE_BYTES_PER_ROW), F.lit(0)),
+            n_null_keys=F.count_if(~all_present(keys)),
+            **measures,
         )
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -45,14 +62,14 @@ class Lookup:
 
         Salting tells rows apart by their content, so exact copies should carry an id.
         """
-        if how not in _JOIN_TYPES:
-            raise ValueError(f"a lookup joins by one of {_JOIN_TYPES}, not {how!r}")
-        if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
-            raise TypeError(f"the keys {self.keys} must have the same types on both sides")
-        if self.measures["n_bytes"] <= broadcast_limit(rows.sparkSession):
-            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        rows, table = _salted(rows, self.table, self.keys)
-        return join_null_safe(rows, table, [*self.keys, "_salt"], how).drop("_salt")
+        if self.measures["n_bytes"] > broadcast_limit(rows.sparkSession):
+            return salted_join(rows, self.table, self.keys, how)
+        _check_join(rows, self.table, self.keys, how)
+        # Spark has a compact hash table for one whole-number key, which a null-safe join rules out.
+        key_types = [field.dataType for field in self.table.select(*self.keys).schema]
+        is_one_number = len(key_types) == 1 and isinstance(key_types[0], IntegralType)
+        nulls_match = not is_one_number or bool(self.measures["n_null_keys"])
+        return _join_on(rows, F.broadcast(self.table), self.keys, how, nulls_match)
 
 
 def lookup_join(
@@ -62,13 +79,18 @@ def lookup_join(
     return Lookup(table, keys).join(rows, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` to a per-key table that is too large to broadcast, spreading the hot keys."""
+    _check_join(rows, table, keys, how)
+    rows, table = _salted(rows, table, list(keys))
+    return join_null_safe(rows, table, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on equally named ``keys``, null matching null, and keep the left side's key columns."""
-    right_keys = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in right_keys.items()]
-    return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
+    return _join_on(left, right, keys, how, nulls_match=True)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -76,6 +98,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def _check_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> None:
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"a lookup joins by one of {_JOIN_TYPES}, not {how!r}")
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+
+
+def _join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    right_keys = {key: f"_right_{key}" for key in keys}
+    sides = [(F.col(key), F.col(right_key)) for key, right_key in right_keys.items()]
+    matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]
+    return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
+
+
 def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Give each row one ``_salt`` of its key, and repeat each table row for all of them."""
     if rows.isStreaming:
@@ -89,7 +127,8 @@ def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFra
             for side in (rows, table)
         ]
     # The salt comes from the row's content, so a task that runs again sends it to the same place.
-    own_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
+    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
+    own_salt = F.pmod(F.xxhash64(*hashable), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
     rows, table = sides
     return (

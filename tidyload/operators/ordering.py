@@ -15,11 +15,16 @@ from tidyload.scratch import materialize
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    weight: Column,
+    tie_breaks: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add ``running``, a group's whole-number ``weight`` up to and with a row, and its ``total``.
 
-    ``order`` must not tie within a group. With a weight of 1, ``running`` is the row's position.
+    With a weight of 1, ``running`` is the row's position. Rows that tie in ``order`` share a slice
+    and follow ``tie_breaks``, which may be wide because they are not sampled to find the cuts.
     """
     sliced = _ordered_slices(rows.withColumn("_weight", weight), keys, order)
     group = Window.partitionBy(*keys)
@@ -30,7 +35,7 @@ def running_total(
         _total=F.sum("_weight").over(group),
     )
     in_slice = Window.partitionBy(*keys, "_slice")
-    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_slice.orderBy(*order, *tie_breaks).rowsBetween(Window.unboundedPreceding, 0)
     return join_null_safe(sliced, carried, [*keys, "_slice"], "left").select(
         *rows.columns,
         (F.coalesce("_before", F.lit(0)) + F.sum("_weight").over(so_far)).alias("running"),

@@ -6,16 +6,18 @@ need. Each application makes one folder of its own there, which is removed when
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tidyload.sources.filesystem import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _transient_folder: ContextVar[str | None] = ContextVar("transient_folder", default=None)
 
 
@@ -26,10 +28,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them read back from a scratch table."""
-    spark = rows.sparkSession
-    path = f"{_transient_folder.get() or _application_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _current_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -39,6 +38,19 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it stored on the way."""
+    lasting_folder = _current_folder(spark)
+    with transient_tables(spark):
+        return _store(compute(), lasting_folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
 @contextmanager
 def transient_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, as a long-lived job must."""
@@ -57,6 +69,19 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def _store(rows: DataFrame, parent: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, parent, "table")
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _transient_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared_folder = _shared_folder(spark)
     owner = (shared_folder, spark.sparkContext.applicationId)
