@@ -46,9 +46,18 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Turn adaptive execution off, so that a test can inspect the plan that runs."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

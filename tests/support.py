@@ -53,6 +53,15 @@ def physical_plan(frame):
     return text.getvalue()
 
 
+def plan_nodes(frame, name):
+    """Run a DataFrame that was planned without adaptation, and return its operators of a name."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return [node for node in nodes if node.nodeName() == name]
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [(index, value) for index, value in enumerate(row) if isinstance(value, float)]

@@ -15,7 +15,7 @@ import tidyload
 from tests.support import assert_same_rows
 from tidyload import cli
 from tidyload.operators.audit import RowCounts
-from tidyload.plans import full_load
+from tidyload.plans import full_load, step_queries
 from tidyload.plans.feeds import RAW_SCHEMA, SALES, SALES_HEADER
 from tidyload.settings import MissingSetting, Settings
 from tidyload.sources.csv_files import CsvLocation
@@ -146,6 +146,36 @@ def test_rows_inserted_twice_fail_the_load_and_a_retry_mends_it(spark, tmp_path,
     assert_same_rows(database.read(spark), [SALE])
 
 
+def test_a_table_without_a_date_reads_back(spark, database):
+    database.replace(spark.range(3))
+    assert_same_rows(database.read(spark), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("name", ["jdbc_full_load", "jdbc_read_back", "target_row_count"])
+def test_the_database_steps_load_the_table_that_their_settings_name(spark, odd_dir, capsys, name):
+    settings = embedded_database_settings(spark) | {"TARGET_TABLE": "named"}
+    getattr(step_queries, name)(spark, odd_dir, settings)
+    n_rows = full_load.count_rows(spark, Settings(settings).database())
+    assert n_rows and f" {n_rows} clean" in capsys.readouterr().out
+
+
+def test_the_last_good_load_survives_failed_writes(spark, tmp_path):
+    target = ParquetTarget(str(tmp_path / "target"))
+    target.replace(spark.range(3))
+    new = spark.range(10, 14, numPartitions=2)
+    failing = new.where(F.assert_true(F.col("id") < 13, "made-up outage").isNull())
+
+    def load(*attempts):
+        remaining = iter(attempts)
+        full_load.with_retries(lambda: target.replace(next(remaining)), delay_seconds=0)
+
+    with pytest.raises(Exception, match="outage"):
+        load(failing, failing)
+    assert_same_rows(target.read(spark), zip(range(3)))
+    load(failing, new)
+    assert_same_rows(target.read(spark), zip(range(10, 14)))
+
+
 def test_a_second_failure_reaches_the_caller():
     failures = [OSError("third"), OSError("second"), OSError("first")]
 
@@ -206,6 +236,11 @@ def test_tls_follows_the_endpoint_and_landing_may_use_its_own_keys():
     assert settings.source().options["fs.s3a.bucket.landing.access.key"] == "reader"
 
 
+def test_a_region_is_passed_on_for_the_bucket():
+    source = Settings(OBJECT_STORE | {"AWS_REGION": "eu-west-3"}).source()
+    assert source.options["fs.s3a.bucket.landing.endpoint.region"] == "eu-west-3"
+
+
 def test_addresses_and_credentials_have_no_defaults():
     with pytest.raises(MissingSetting, match="BRONZE_BUCKET"):
         Settings({}).source()

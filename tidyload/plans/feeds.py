@@ -116,6 +116,12 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(raw_export(spark, data_dir), SALES)
 
 
+def clean_export_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of the full export and the daily feed together."""
+    feed = daily_feed(spark, data_dir).select(*SALES.raw_names)
+    return clean(raw_export(spark, data_dir).unionByName(feed), SALES)
+
+
 def daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake's log of the daily feed: ``arrival_id``, ``arrived_at`` and the nine columns."""
     return read_table(spark, data_dir, "daily_transactions")

@@ -9,7 +9,7 @@ from tidyload.operators.lookup import Lookup, lookup_join
 from tidyload.plans.feeds import SALES
 from tidyload.plans.full_load import LoadMismatch, Target, count_rows
 from tidyload.scratch import materialize
-from tidyload.sources.parquet import write_partitioned
+from tidyload.sources.parquet import empty_partitions, write_partitioned
 
 
 def load_and_quarantine(arrivals: DataFrame, target: Target, quarantine: Target) -> None:
@@ -44,17 +44,23 @@ def publish_passing_deliveries(
     """Publish the clean rows of each day's delivery that passes, and hold back the others raw.
 
     A delivery passes if its keyless rows and its undated rows each make up at most
-    ``limit_percent``. Both folders are partitioned by ``arrival_day``, and days that are not
-    written stay as they are. Returns each delivery's verdict and its ``published_rows``.
+    ``limit_percent``. Both folders are partitioned by ``arrival_day``. A day that is judged again
+    ends up in only one of them, and other days stay as they are. Returns each delivery's verdict
+    and its ``published_rows``.
     """
     arrivals = arrivals.withColumn("arrival_day", F.col("arrived_at").cast("date"))
     verdicts = Lookup(_judge_deliveries(arrivals, limit_percent), ["arrival_day"])
     judged = verdicts.join(arrivals, "inner")
 
     passing = clean(judged.where("passed"), SALES, within=["arrival_day"])
-    published = write_partitioned(passing, target, ["arrival_day"], keep_other_partitions=True)
     failing = judged.where(~F.col("passed")).select(*arrivals.columns)
+    # One row per calendar day.
+    days = verdicts.table.select(F.col("arrival_day").cast("string"), "passed").collect()
+
     write_partitioned(failing, held_back, ["arrival_day"], keep_other_partitions=True)
+    empty_partitions(passing, target, "arrival_day", [day for day, passed in days if not passed])
+    published = write_partitioned(passing, target, ["arrival_day"], keep_other_partitions=True)
+    empty_partitions(failing, held_back, "arrival_day", [day for day, passed in days if passed])
 
     found = published.groupBy("arrival_day").agg(F.count("*").alias("published_rows"))
     return verdicts.table.join(found, "arrival_day", "left").fillna({"published_rows": 0})

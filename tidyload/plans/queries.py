@@ -23,8 +23,7 @@ from tidyload.plans.feeds import (
 from tidyload.scratch import scratch_path
 from tidyload.settings import Settings
 from tidyload.sources.csv_files import CsvLocation
-from tidyload.sources.database import DatabaseTarget
-from tidyload.sources.embedded_database import embedded_database_settings
+from tidyload.sources.embedded_database import database_or_stand_in
 from tidyload.sources.parquet import ParquetTarget, read_table
 
 
@@ -92,7 +91,7 @@ def full_load_database(
 
     ``settings`` name the database and the table; without them an embedded database stands in.
     """
-    target = _database(spark, settings)
+    target = database_or_stand_in(spark, settings)
     full_load.run_load(spark, _land(spark, data_dir), SALES, target)
     return target.read(spark)
 
@@ -113,7 +112,7 @@ def land_load_verify(
 
     ``settings`` name the database and the table; without them an embedded database stands in.
     """
-    target = _database(spark, settings)
+    target = database_or_stand_in(spark, settings)
     counts = full_load.run_load(spark, _land(spark, data_dir), SALES, target)
     return target.row_count(spark).select(
         F.lit(counts.raw_rows).cast("bigint").alias("landed_rows"),
@@ -144,7 +143,3 @@ def _land(spark: SparkSession, data_dir: str) -> CsvLocation:
     landing = CsvLocation(scratch_path(spark, "landing"))
     landing.land(raw_export(spark, data_dir), SALES_HEADER)
     return landing
-
-
-def _database(spark: SparkSession, settings: Mapping[str, str] | None) -> DatabaseTarget:
-    return Settings(embedded_database_settings(spark) if settings is None else settings).database()

@@ -1,13 +1,13 @@
 """Each step of the full load on its own over the whole export, to see what that step does."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.functions import dates, money, text
 from tidyload.operators import frames
-from tidyload.operators.cleaner import Rule, clean, repair, repair_keyed
+from tidyload.operators.cleaner import Rule, repair, repair_keyed
 from tidyload.plans.feeds import (
     AMOUNTS,
     SALES,
@@ -17,12 +17,13 @@ from tidyload.plans.feeds import (
     daily_feed,
     raw_export,
 )
+from tidyload.plans.full_load import load_rows
 from tidyload.scratch import scratch_path
 from tidyload.settings import Settings
 from tidyload.sources import filesystem
 from tidyload.sources.csv_files import CsvLocation
 from tidyload.sources.database import DatabaseTarget
-from tidyload.sources.embedded_database import embedded_database_settings
+from tidyload.sources.embedded_database import database_or_stand_in
 from tidyload.sources.parquet import ParquetTarget
 
 
@@ -103,19 +104,25 @@ def parquet_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
-def jdbc_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a table of the embedded database with the daily feed's clean rows, and read it."""
-    return _load_table(clean(daily_feed(spark, data_dir), SALES)).read(spark)
+def jdbc_full_load(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace a database table with the daily feed's clean rows, and read it."""
+    return _load_table(daily_feed(spark, data_dir), settings).read(spark)
 
 
-def jdbc_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the loaded export from the embedded database, over several connections at once."""
-    return _load_table(clean_export(spark, data_dir)).read(spark)
+def jdbc_read_back(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the loaded export from the database, over several connections at once."""
+    return _load_table(raw_export(spark, data_dir), settings).read(spark)
 
 
-def target_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a table of the embedded database, and have the database count its rows."""
-    return _load_table(clean_export(spark, data_dir)).row_count(spark)
+def target_row_count(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load a database table, and have the database count its rows."""
+    return _load_table(raw_export(spark, data_dir), settings).row_count(spark)
 
 
 def _apply_rule(
@@ -124,7 +131,7 @@ def _apply_rule(
     return raw_export(spark, data_dir).withColumns({name: rule(F.col(name)) for name in columns})
 
 
-def _load_table(sales: DataFrame) -> DatabaseTarget:
-    target = Settings(embedded_database_settings(sales.sparkSession)).database()
-    target.replace(sales)
+def _load_table(raw: DataFrame, settings: Mapping[str, str] | None) -> DatabaseTarget:
+    target = database_or_stand_in(raw.sparkSession, settings)
+    load_rows(raw, SALES, target)
     return target

@@ -52,12 +52,12 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def transient_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends, as a long-lived job must."""
+def transient_tables(spark: SparkSession) -> Iterator[str]:
+    """Yield a new folder that takes the tables materialized in the block, and then remove it."""
     folder = TemporaryFolder(spark, _application_folder(spark), "transient")
     token = _transient_folder.set(folder.path)
     try:
-        yield
+        yield folder.path
     finally:
         _transient_folder.reset(token)
         folder.remove()

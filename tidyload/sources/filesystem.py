@@ -34,6 +34,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of what a folder holds; none if it is missing."""
+    system, location = _resolve(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else ()
+    return [status.getPath().getName() for status in statuses]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     system, location = _resolve(spark, path)

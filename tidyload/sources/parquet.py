@@ -6,6 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyload.sources import filesystem
+
+_NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -19,8 +23,22 @@ class ParquetTarget:
     path: str
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the folder's whole content."""
-        rows.write.mode("overwrite").parquet(self.path)
+        """Make ``rows`` the folder's whole content. If writing them fails, the old content stays.
+
+        They are written beside the folder, which changes only when their files are moved in.
+        """
+        spark = rows.sparkSession
+        parent = filesystem.qualify(spark, self.path).rpartition("/")[0]
+        staging = filesystem.TemporaryFolder(spark, parent, "_staged")
+        try:
+            rows.write.mode("append").parquet(staging.path)
+            no_rows = spark.read.schema(rows.schema).parquet()
+            no_rows.write.mode("overwrite").options(**_NO_SUCCESS_MARK).parquet(self.path)
+            # In this order the data files come before the mark of success.
+            for name in sorted(filesystem.list_names(spark, staging.path), reverse=True):
+                filesystem.move(spark, f"{staging.path}/{name}", f"{self.path}/{name}")
+        finally:
+            staging.remove()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the loaded rows."""
@@ -49,3 +67,12 @@ def write_partitioned(
     scope = "dynamic" if keep_other_partitions else "static"
     writer.option("partitionOverwriteMode", scope).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def empty_partitions(table: DataFrame, path: str, by: str, values: Sequence[str]) -> None:
+    """Replace with no rows those partitions of the ``table`` at ``path`` that have these values."""
+    spark = table.sparkSession
+    no_rows = spark.read.schema(table.drop(by).schema).parquet()
+    for partition in (f"{path}/{by}={value}" for value in values):
+        if filesystem.exists(spark, partition):
+            no_rows.write.mode("overwrite").parquet(partition)
