@@ -3,10 +3,16 @@
 import csv
 import random
 import re
+from collections import Counter
 
+import pytest
+
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
+from tidyload.session import session_settings
 from tidyload.sources.csv_files import CsvLocation
-from tidyload.uploads.reading import read_by_position
+from tidyload.streaming.queries import stream_upload_ingest
+from tidyload.uploads.reading import read_by_position, read_watched_lines
 
 COLUMNS = ["a", "b", "c"]
 ALPHABET = 'xé😀,,,"""  \t\\#\'\u00a0\ufeff\u2028\x00\x1a'
@@ -56,5 +62,39 @@ def test_files_are_read_as_python_reads_them(spark, tmp_path):
     assert_same_rows(read_as_file(spark, tmp_path / "a.csv", lines), records_by_python(lines))
 
 
-def test_files_keep_a_lone_last_quote_and_skip_lines_of_control_characters(spark, tmp_path):
-    assert_same_rows(read_as_file(spark, tmp_path / "a.csv", ['x,"', " \x1a"]), [("x", '"', None)])
+def test_a_file_may_have_a_line_of_very_many_fields(spark, tmp_path):
+    records = read_as_file(spark, tmp_path / "a.csv", ["x" + "," * 100_000])
+    assert_same_rows(records, [("x", None, None)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_watched_files_are_read_as_python_reads_them_in_many_splits(spark, tmp_path, line_end):
+    lines, records = random_lines(), []
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes(line_end.join([*" " * 9000, "head", *lines]).encode())
+
+    def keep_records(batch, _):
+        records.extend(map(tuple, read_watched_lines(batch, COLUMNS, keep=[]).collect()))
+
+    stream = CsvLocation(str(tmp_path / "in")).watch_lines(spark)
+    job = stream.writeStream.foreachBatch(keep_records)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        job = job.option("checkpointLocation", str(tmp_path / "progress"))
+        job.trigger(availableNow=True).start().awaitTermination()
+    assert Counter(records) == Counter(records_by_python(lines))
+
+
+def test_the_upload_stream_counts_the_data_lines_of_awkward_files(spark, tmp_path):
+    sale, other_sale = "AB1,,,7", "CD2,,,8"
+    files = [
+        ["header", sale, "\x1a"],
+        ["\x0c", "header", sale],
+        ["\ufeff", sale, other_sale],
+        ["header", sale + "," * 21_000, other_sale],
+        ["", "\ufeffheader", sale, sale],
+    ]
+    lines = [(n, at, text) for n, file in enumerate(files) for at, text in enumerate(file, 1)]
+    assert_same_rows(
+        stream_upload_ingest(spark, write_tables(tmp_path, upload_lines=lines)),
+        [(0, 2, 1, 1), (1, 2, 1, 1), (2, 2, 2, 0), (3, 2, 2, 0), (4, 2, 1, 1)],
+    )

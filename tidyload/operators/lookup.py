@@ -57,12 +57,17 @@ class Lookup:
             **measures,
         )
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough for joins to leave their rows where they are."""
+        return self.measures["n_bytes"] <= broadcast_limit(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``. A null key matches a null key.
 
         Salting tells rows apart by their content, so exact copies should carry an id.
         """
-        if self.measures["n_bytes"] > broadcast_limit(rows.sparkSession):
+        if not self.is_broadcast:
             return salted_join(rows, self.table, self.keys, how)
         _check_join(rows, self.table, self.keys, how)
         # Spark has a compact hash table for one whole-number key, which a null-safe join rules out.

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidyload.functions.text import single_line
@@ -20,6 +21,7 @@ _DIALECT = {
     "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxColumns": str(2**20),
 }
 
 
@@ -36,13 +38,22 @@ class CsvLocation:
         Short lines are padded with nulls, extra fields and blank lines are dropped, and empty
         fields are null. Spark's reader also takes a line of control characters for blank, and
         keeps an opening quote that ends its line. A missing location raises at once, and a line
-        of more fields than the ``maxColumns`` option (20,480) fails the job.
+        of more fields than the ``maxColumns`` option (over a million) fails the job.
         """
         return spark.read.schema(_text_schema(columns)).options(**self._options).csv(self.uri)
 
-    def watch(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """Like ``read``, as a stream that takes each file once when it appears."""
-        return spark.readStream.schema(_text_schema(columns)).options(**self._options).csv(self.uri)
+    def watch_lines(self, spark: SparkSession) -> DataFrame:
+        """Stream each file once when it appears, cut at line feeds into rows of ``line_text``.
+
+        A row also has its ``file``, the ``file_bytes``, and the ``block_start`` of its file's
+        split.
+        """
+        return spark.readStream.options(**self.options, lineSep="\n").text(self.uri).select(
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+        )
 
     def land(self, raw: DataFrame, header: Sequence[str] | None = None) -> None:
         """Replace the folder with ``raw``, written in parallel with a header in every file.

@@ -29,6 +29,7 @@ from tidyload.plans.feeds import (
 from tidyload.scratch import materialize, materialize_measured, transient_tables
 from tidyload.sources.batch_tables import AppendTable, UpsertTable
 from tidyload.sources.csv_files import CsvLocation
+from tidyload.uploads.reading import read_watched_lines
 
 DELIVERY_PAUSE = timedelta(minutes=30)
 QUARANTINE_ROUTES = ("keyless", "unknown_store", "bad_date")
@@ -165,14 +166,15 @@ def ingest_uploads(
     A file's path names its upload as ``upload_id=<number>``.
     """
 
-    def store_files(rows: DataFrame, batch: str) -> None:
+    def store_files(lines: DataFrame, batch: str) -> None:
+        rows = read_watched_lines(lines, SALES.raw_names, keep=["upload_id"])
         tally = materialize(tally_rows(rows, SALES, within=["upload_id"]))
         sales.append(batch, clean_rows_of(tally, SALES))
         audit.append(batch, row_counts_of(tally, SALES, within=["upload_id"]))
 
-    upload_id = F.regexp_extract("_metadata.file_path", r"upload_id=(-?\d+)", 1).cast("bigint")
-    records = landing.watch(spark, SALES.raw_names).withColumn("upload_id", upload_id)
-    return _for_each_batch(records, store_files)
+    upload_id = F.regexp_extract("file", r"upload_id=(-?\d+)", 1).cast("bigint")
+    watched = landing.watch_lines(spark).withColumn("upload_id", upload_id)
+    return _for_each_batch(watched, store_files)
 
 
 def _for_each_batch(
