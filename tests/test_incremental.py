@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_nodes
 from tidyload import scratch
 from tidyload.incremental.prices import UPDATE_SCHEMA, PriceList
 from tidyload.incremental.sales_tables import SalesTable, backfill_dates, store_day_summary
+from tidyload.operators.comparison import unseen_rows
 from tidyload.operators.lookup import BROADCAST_BYTES_SETTING
 from tidyload.plans.feeds import ARRIVAL_SCHEMA, SALES_SCHEMA
 from tidyload.plans.guarded_loads import publish_passing_deliveries
@@ -102,7 +103,7 @@ def test_a_reopened_sales_table_resumes_and_ignores_resends(spark, tmp_path):
     assert SalesTable(spark, str(tmp_path)).read().count() == 4
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["0", "100"])
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100", "600"])
 def test_a_batch_too_large_to_broadcast_is_merged_exactly(spark, tmp_path, broadcast_bytes):
     days = [None, date(1582, 10, 10), MONDAY, FRIDAY]
     stored = {sale(str(product), day) for product in range(10) for day in days}
@@ -115,6 +116,43 @@ def test_a_batch_too_large_to_broadcast_is_merged_exactly(spark, tmp_path, broad
     assert_same_rows(table.read().drop("loaded_on"), stored | busy_day | stragglers)
 
 
+@pytest.mark.usefixtures("as_if_large", "fixed_plans")
+def test_a_large_batch_shuffles_only_fingerprints_of_the_stored_rows(spark):
+    stored, batch = [
+        spark.createDataFrame([sale(product, MONDAY) for product in products], SALES_SCHEMA)
+        for products in ("123", "34")
+    ]
+    unseen = unseen_rows(batch, 2, stored)
+    widths = {
+        node.metrics().apply("shuffleRecordsWritten").value(): node.output().size()
+        for node in plan_nodes(unseen, "Exchange")
+    }
+    assert widths == {3: 1, 2: len(batch.columns)}
+    assert_same_rows(unseen, [sale("4", MONDAY)])
+
+
+def test_many_batches_are_read_from_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint, odd bigint", partition_by=["odd"])
+    for n in range(74):
+        table.append(f"day{n}", spark.range(n, n + 1, 1, 1).selectExpr("id", "id % 2 AS odd"))
+        # As after failed runs, most batches are not followed by a compaction.
+        if n in (9, 66, 73):
+            table.compact(lambda rows: rows.coalesce(1))
+    rows = AppendTable(spark, str(tmp_path), "id bigint, odd bigint").read()
+    assert_same_rows(rows, [(n, n % 2, n) for n in range(74)])
+    folders = {Path(file).parents[1].name for file in rows.inputFiles()}
+    assert folders == {"batch=0-to-63", "batch=64-to-71", "batch=day72", "batch=day73"}
+
+
+def test_a_sales_table_compacts_itself_and_still_recognizes_resends(spark, tmp_path):
+    table, sales = SalesTable(spark, str(tmp_path)), [sale("0", None)]
+    for n in range(9):
+        sales.append(sale(str(n), [MONDAY, FRIDAY][n % 2]))
+        table.merge(f"day{n}", spark.createDataFrame(sales, SALES_SCHEMA).coalesce(1))
+    assert_same_rows(table.read().drop("loaded_on"), sales)
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_streams_can_take_over_a_table_from_a_batch_load_and_from_each_other(spark, tmp_path):
     table = SalesTable(spark, str(tmp_path / "sales"))
     table.merge("0", spark.createDataFrame([sale("1", MONDAY)], SALES_SCHEMA))
@@ -171,6 +209,15 @@ def test_the_gate_passes_exactly_five_percent_and_keeps_the_rest_raw(spark, tmp_
     assert_same_rows(spark.read.parquet(held_back).drop("arrival_day"), failing)
 
 
+def test_a_day_that_is_judged_again_ends_up_in_one_output_only(spark, tmp_path):
+    good, bad, other_day = arrival(1), arrival(2, store=" "), arrival(3, minutes=1440)
+    folders = str(tmp_path / "published"), str(tmp_path / "held_back")
+    for rows, stored in [([good, other_day], [2, 0]), ([good, bad], [1, 2]), ([good], [2, 0])]:
+        verdicts = publish_passing_deliveries(spark.createDataFrame(rows, ARRIVAL_SCHEMA), *folders)
+        assert all(day.published_rows == day.passed for day in verdicts.collect())
+        assert [spark.read.schema("x int").parquet(path).count() for path in folders] == stored
+
+
 def test_totals_survive_a_crash_between_storing_sales_and_totals(spark, tmp_path, monkeypatch):
     inbox, summary = Inbox(spark, tmp_path), store_day_summary(spark, str(tmp_path / "totals"))
     job = jobs.summarize_sales(inbox.stream, summary)

@@ -11,13 +11,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, plan_nodes
 from tidyload.operators import bloom, lookup, ordering, timelines
 from tidyload.operators.batching import split_into_batches
 from tidyload.operators.clipping import ClipRule, sigma_clip
 from tidyload.operators.components import connected_components
 from tidyload.operators.covering import drop_covered_rows
 from tidyload.operators.one_edit import one_edit_links
+from tidyload.plans.feeds import daily_feed
 from tidyload.scratch import scratch_path
 from tidyload.session import session_settings
 
@@ -50,15 +51,7 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark):
         assert "SortMergeJoin" in plan_with("long" * 300)
 
 
-def broadcast_bytes(frame):
-    """Run a join, and return the size that Spark reports for the hash table it broadcast."""
-    frame.collect()
-    pending = [frame._jdf.queryExecution().executedPlan()]
-    while (node := pending.pop()).nodeName() != "BroadcastExchange":
-        pending += [node.children().apply(index) for index in range(node.children().size())]
-    return node.metrics().apply("dataSize").value()
-
-
+@pytest.mark.usefixtures("fixed_plans")
 @pytest.mark.parametrize("key_type", ["long", "string"])
 def test_a_broadcast_of_narrow_rows_stays_within_twice_the_limit(spark, key_type):
     def keys(n):
@@ -67,8 +60,8 @@ def test_a_broadcast_of_narrow_rows_stays_within_twice_the_limit(spark, key_type
     limit = lookup.broadcast_limit(spark)
     bytes_per_row = lookup.Lookup(keys(1000), ["key"]).measures["n_bytes"] / 1000
     nearly_too_large = lookup.Lookup(keys(int(0.99 * limit / bytes_per_row)), ["key"])
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert broadcast_bytes(nearly_too_large.join(keys(3), "left_semi")) < 2 * limit
+    [broadcast] = plan_nodes(nearly_too_large.join(keys(3), "left_semi"), "BroadcastExchange")
+    assert broadcast.metrics().apply("dataSize").value() < 2 * limit
 
 
 @pytest.mark.parametrize("table_keys", [[1], [1, None]])
@@ -226,3 +219,10 @@ def test_batches_are_consecutive_and_none_is_empty_despite_a_hot_value(spark):
     batches = split_into_batches(spark.createDataFrame([(n,) for n in values], "n int"), "n")
     found = [sorted(row.n for row in batch.collect()) for batch in batches]
     assert len(found) == 3 and all(found) and sum(found, []) == values
+
+
+def test_the_time_range_of_a_batch_reaches_the_scan(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(split_into_batches(daily_feed(spark, odd_dir), "arrived_at")[1])
+    pushed = plan.partition("PushedFilters")[2]
+    assert "GreaterThan(arrived_at" in pushed and "LessThanOrEqual(arrived_at" in pushed

@@ -40,7 +40,7 @@ class DatedBatch:
     def _parts(self) -> list[tuple[Days, int]]:
         """Split a batch that is too large to sieve the history into its thin and its busy days.
 
-        A few late rows then do not cause the shuffle of all sales of each old day they fall on.
+        A few late rows then do not cause a shuffle for every sale of each old day they fall on.
         """
         capacity = sieve_capacity(self.rows.sparkSession)
         if self._n_rows <= max(capacity, 0):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.money import HALF_CENT
 from tidyload.operators.timelines import join_as_of
-from tidyload.scratch import materialize
+from tidyload.scratch import materialize, release
 from tidyload.sources.batch_tables import UpsertTable
 
 _PRECEDENCE = ("valid_from", "received_at", "update_id")
@@ -32,10 +32,12 @@ class PriceList:
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Insert, update and delete the products for which ``updates`` hold a new winner."""
+        updates = materialize(_winning_updates(updates, ["product_id"]))
         stored = self._winners.read_keys_of(updates).withColumn("is_stored", F.lit(True))
         contenders = stored.unionByName(updates.withColumn("is_stored", F.lit(False)))
         winners = _winning_updates(contenders, ["product_id"], (*_PRECEDENCE, "is_stored"))
         self._winners.upsert(batch, winners.where(~F.col("is_stored")).drop("is_stored"))
+        release(updates)
 
     def read(self) -> DataFrame:
         """Return the current list."""

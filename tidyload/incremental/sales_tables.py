@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidyload.incremental.dated_batch import DatedBatch, Days, is_on, may_be_on, months_of
 from tidyload.operators.lookup import join_null_safe
 from tidyload.plans.feeds import SALES, SALES_SCHEMA
-from tidyload.scratch import materialize
+from tidyload.scratch import materialize, transient_tables
 from tidyload.sources.batch_tables import AppendTable, UpsertTable
 from tidyload.sources.parquet import write_partitioned
 
@@ -38,11 +38,11 @@ class SalesTable:
         if batch in merged:
             return
         loaded_on = F.col("arrived_on") if "arrived_on" in sales.columns else F.lit(None)
-        unseen = DatedBatch(sales).missing_from(self._history_of) if merged else sales
-        new_sales = unseen.withColumns(
-            {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
-        )
-        self._table.append(batch, new_sales.sortWithinPartitions("month", "date"))
+        added = {"loaded_on": loaded_on.cast("date"), "month": F.trunc("date", "month")}
+        with transient_tables(sales.sparkSession):
+            unseen = DatedBatch(sales).missing_from(self._history_of) if merged else sales
+            self._table.append(batch, _clustered_by_day(unseen.withColumns(added)))
+        self._table.compact(_clustered_by_day)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """Return all stored sales, or those that the named batches inserted."""
@@ -53,6 +53,11 @@ class SalesTable:
         return near.select(*SALES.names)
 
 
+def _clustered_by_day(sales: DataFrame) -> DataFrame:
+    """Keep each day in few files, and yet spread a busy one over many tasks."""
+    return sales.hint("rebalance", "date").sortWithinPartitions("month", "date")
+
+
 @dataclass(frozen=True)
 class Measure:
     """A stored total: its SQL type, how sales give it, and how partial totals combine."""

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.hashing import row_hash
-from tidyload.operators.lookup import broadcast_limit, join_null_safe
-
-_BYTES_PER_HASH = 16
+from tidyload.functions.hashing import fingerprint, row_hash
+from tidyload.operators.lookup import HASH_TABLE_BYTES_PER_ROW, broadcast_limit
 
 
 def presence(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def presence_by_side(rows: DataFrame) -> DataFrame:
 
 def sieve_capacity(spark: SparkSession) -> int:
     """Return the most rows whose hashes may be broadcast."""
-    return broadcast_limit(spark) // _BYTES_PER_HASH
+    return broadcast_limit(spark) // HASH_TABLE_BYTES_PER_ROW
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
@@ -46,5 +44,10 @@ def sieve(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
 
 
 def unseen_rows(batch: DataFrame, n_batch_rows: int, stored: DataFrame) -> DataFrame:
-    """Return the rows of a stored ``batch`` that a far larger table of distinct rows lacks."""
-    return join_null_safe(batch, sieve(stored, batch, n_batch_rows), stored.columns, "left_anti")
+    """Return the rows of a stored ``batch`` that a far larger table of distinct rows lacks.
+
+    The table's rows never move: those that pass the sieve are shuffled as 128-bit fingerprints.
+    """
+    identity = fingerprint(*stored.columns)
+    seen = sieve(stored, batch, n_batch_rows).select(identity.alias("_seen"))
+    return batch.join(seen, identity == F.col("_seen"), "left_anti")
