@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_nodes
 from tidyload.estimates import queries, sketches
 from tidyload.operators.cleaner import repair_keyed
 from tidyload.plans.feeds import AMOUNTS, SALES, clean_export, daily_feed, raw_export
@@ -96,6 +96,14 @@ def test_frequent_values_of_columns_where_few_or_none_stand_out(spark):
     assert_frequent_values(raw, sketches.estimate_frequent_values(raw).collect())
 
 
+@pytest.mark.usefixtures("fixed_plans")
+def test_a_column_of_unique_values_is_not_shuffled_to_rank_them(spark):
+    frequent = sketches.estimate_frequent_values(spark.range(40_000).selectExpr("string(id)"))
+    shuffles = [node.metrics() for node in plan_nodes(frequent, "Exchange")]
+    assert sum(shuffle.apply("shuffleRecordsWritten").value() for shuffle in shuffles) < 200
+    assert frequent.count() == 10
+
+
 def test_screen_of_loaded_rows(spark, data_dir, sales):
     arrivals = repair_keyed(daily_feed(spark, data_dir), SALES, keep=["arrival_id"]).collect()
     answers = queries.already_loaded_screen(spark, data_dir).collect()

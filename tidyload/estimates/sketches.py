@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidyload.functions.hashing import row_hash
 from tidyload.operators.cleaner import CleaningSpec, repair
 from tidyload.operators.frames import all_present
-from tidyload.operators.frequencies import counts_per_column
+from tidyload.operators.frequencies import value_counts
+from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import top_per_group
-from tidyload.scratch import materialize
 
 # A table-wide sketch is merged in this many shards first, so that many tasks share the merging.
 _SHARDS = 64
@@ -25,6 +25,7 @@ _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 # A frequent value's count is off by at most 1/2,300 of the rows.
 _TRACKED_VALUES = 4096
+_SPARE_VALUES_PER_RANK = 4
 
 
 def estimate_row_counts(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
@@ -92,15 +93,17 @@ def estimate_quantiles(rows: DataFrame, by: str, columns: Sequence[str]) -> Data
 def estimate_frequent_values(raw: DataFrame, n: int = 10) -> DataFrame:
     """Rank the ``n`` most frequent non-null values of each text column.
 
-    A sketch reports only values that stand out from its error. A column that so yields fewer than
-    ``n``, because it has few values or none that dominate, is counted exactly instead.
+    A sketch names the values that stand out from its error, or all values if there are few. As none
+    may stand out, the least hash in each of a few buckets names some more. Only these candidates
+    are counted, so the shuffles stay small however many distinct values there are.
     """
-    found = materialize(_sketched_values(raw, n))
-    yields = dict(found.groupBy("column_name").count().collect())
-    short = [name for name in raw.columns if yields.get(name, 0) < n]
-    if short:
-        counted = counts_per_column(raw, short, "raw_value").dropna()
-        found = found.where(~F.col("column_name").isin(short)).unionByName(counted)
+    digest = F.xxhash64("column_name", "raw_value").alias("digest")
+    values = raw.unpivot([], raw.columns, "column_name", "raw_value").dropna().select("*", digest)
+    buckets = values.groupBy("column_name", F.pmod("digest", F.lit(_SPARE_VALUES_PER_RANK * n)))
+    spares = buckets.agg(F.min("digest").alias("digest")).select("digest")
+    candidates = _sketched_values(raw, n).select(digest).union(spares)
+    wanted = lookup_join(values, candidates, ["digest"], "left_semi")
+    found = value_counts(wanted, "column_name", "raw_value")
     ranked = top_per_group(found, ["column_name"], [F.desc("n_rows"), "raw_value"], n, "value_rank")
     estimate = F.col("n_rows").alias("est_rows")
     return ranked.select("column_name", "value_rank", "raw_value", estimate)
