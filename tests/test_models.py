@@ -5,6 +5,9 @@ import random
 import statistics
 from collections import Counter
 from datetime import date, timedelta
+from operator import itemgetter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from tidyload.models.category import CategoryModel
 from tidyload.models.cost import CostModel
 from tidyload.operators.cleaner import clean, repair
 from tidyload.plans.feeds import SALES, SALES_SCHEMA, clean_export, daily_feed
+from tidyload.scratch import scratch_path
 from tidyload.sources.parquet import read_table
 
 START = queries.FORECAST_START
@@ -103,6 +107,23 @@ def test_untrained_models_answer_null_for_every_row(spark, odd_dir, empty_dir):
     assert queries.estimate_missing_cost(spark, empty_dir).isEmpty()
 
 
+def test_the_cost_baseline_ignores_refunds_and_rebuilt_list_prices(spark):
+    [sale] = true_sales(random.Random(0), 1)
+    prices = [(10.0, 4.0), (10.0, 6.0), *[(-10.0, -9.0), (None, 9.0)] * 5]
+    sales = spark.createDataFrame([changed(sale, mrp=m, cp=c) for m, c in prices], SALES_SCHEMA)
+    arrivals = sales.limit(1).withColumns({"mrp": F.lit(20.0), "cp": F.lit(10.0), "id": F.lit(1)})
+    model = CostModel(sales)
+    errors = model.evaluate(model.predict(arrivals, "id"), arrivals)
+    assert errors["baseline"] == pytest.approx(0)
+
+
+@pytest.mark.parametrize("cost", [0.0, None])
+def test_training_rows_without_a_usable_cost_still_give_an_estimate(spark, cost):
+    rows = [changed(sale, cp=cost) for sale in true_sales(random.Random(0), 8)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    assert {row.predicted_cp for row in CostModel(sales).predict(sales, "date").collect()} == {0.0}
+
+
 def test_the_volume_forecast_beats_the_four_week_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     recent = F.col("date").between(START - timedelta(28), START - timedelta(1))
@@ -128,6 +149,26 @@ def test_the_forecast_follows_weekdays_openings_and_closings(spark):
     )
 
 
+def forecast_of(spark, counts):
+    """Each store's expected rows on the first day, from its rows by age in days."""
+    rows = [(store, START - timedelta(age)) for store, age, n_rows in counts for _ in range(n_rows)]
+    model = volume.VolumeModel(spark.createDataFrame(rows, "store_id string, date date"), START)
+    return {row.store_id: row.expected_rows for row in model.forecast(1).collect()}
+
+
+def test_an_old_export_gives_a_forecast_that_stray_dates_do_not_disturb(spark):
+    old = [(store, age, 20) for store in "ab" for age in range(92, 366)]
+    strays = [("a", (START - date(1970, 1, 1)).days - n, 3) for n in range(7)]
+    assert forecast_of(spark, old + strays) == pytest.approx({"a": 20, "b": 20}, rel=1e-3)
+
+
+def test_sales_of_any_age_inform_the_forecast(spark):
+    recent = [(store, age, 4) for store in "ab" for age in range(1, 92)]
+    older = [(store, age, n) for store, n in [("a", 20), ("b", 4)] for age in range(92, 366)]
+    forecast = forecast_of(spark, recent + older)
+    assert forecast["a"] > forecast["b"] and 8 < sum(forecast.values()) < 16
+
+
 def test_the_forecast_has_fourteen_sound_days_for_each_known_store(spark, awkward_dir):
     sales = clean_export(spark, awkward_dir).where(F.col("date") < START).collect()
     feed = clean(daily_feed(spark, awkward_dir), SALES).collect()
@@ -210,6 +251,42 @@ def test_damaged_resends_are_merged_and_true_sales_are_kept(spark):
     assert len(kept & set(copies)) <= 0.05 * len(copies)
 
 
+def test_resends_are_found_whichever_values_they_damage(spark):
+    draw = random.Random(0)
+    sales = sorted(set(true_sales(draw, 6000)))
+    # Made up: other goods under the same product id, sold by the same store on the same day.
+    rivals = [changed(sale, product_category="Hats", cp=1.11) for sale in draw.sample(sales, 50)]
+    # Made-up damage to the values by which a sale would be looked up.
+    damages = [
+        lambda sale: (*sale[:4], *[amount * 100 for amount in sale[4:8]], sale[8]),
+        lambda sale: changed(sale, discount=None, sp=None),
+        lambda sale: changed(sale, store_id=f"X{sale[0][1:]}"),
+        lambda sale: changed(sale, store_id=f"{sale[0][:-1]}{draw.choice('XYZ')}"),
+        lambda sale: changed(sale, date=date(1970, 1, 1)),
+    ]
+    planted = [{damage(sale): sale for sale in draw.sample(sales, 50)} for damage in damages]
+    planted.append({changed(rival, mrp=None): rival for rival in rivals})
+    rows = [*sales, *rivals, *[copy for copies in planted for copy in copies]]
+
+    scratch = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    tables_before = set(scratch.iterdir())
+    linked = resends.link_resends(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert len(set(scratch.iterdir()) - tables_before) <= 3
+    sale_ids = {row[:9]: row.sale_id for row in linked}
+    merged = {row[:9] for row in linked if row.link_probability}
+    assert len({sale_ids[sale] for sale in sales}) == len(sales)
+    assert all(len(merged & set(copies)) >= 0.9 * len(copies) for copies in planted)
+
+    # Where two true sales differ only in the damaged value, either could be the original.
+    def is_unambiguous(copy, original):
+        intact = itemgetter(*[at for at in range(9) if copy[at] == original[at]])
+        return sum(intact(sale) == intact(copy) for sale in sales + rivals) == 1
+
+    for copies in planted:
+        clear = [pair for pair in copies.items() if is_unambiguous(*pair)]
+        assert statistics.mean(sale_ids[a] == sale_ids[b] for a, b in clear) >= 0.95
+
+
 def test_separate_sales_that_merely_coincide_are_not_merged(spark):
     sales = true_sales(random.Random(0), 12_000)
     intact, damaged = set(sales[:10_000]), set(sales[10_000:])

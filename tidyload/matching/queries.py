@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyload.matching import resends, spellings
-from tidyload.operators.cleaner import clean
-from tidyload.plans.feeds import SALES, clean_export, daily_feed, raw_export
+from tidyload.plans.feeds import clean_export, clean_export_and_feed
 from tidyload.plans.queries import clean_store_directory
 
 
@@ -26,6 +25,4 @@ def unlisted_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_damaged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the export and the daily feed to one best row per sale, merging damaged resends."""
-    feed = daily_feed(spark, data_dir).select(*SALES.raw_names)
-    raw = raw_export(spark, data_dir).unionByName(feed)
-    return resends.best_versions(resends.link_resends(clean(raw, SALES)))
+    return resends.best_versions(resends.link_resends(clean_export_and_feed(spark, data_dir)))

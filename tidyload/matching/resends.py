@@ -4,34 +4,25 @@ The feed has no transaction id, so two similar rows are either one sale sent twi
 happen to coincide. How often sales coincide follows from how common their store, product, day and
 discount are, while the share of resends does not depend on that. Expectation maximization uses this
 difference to learn both rates for every kind of damage, with no labels.
-
-Rows are not compared pairwise. A block holds rows that agree in so much that any of them could be a
-version of the same sale, and each of them is compared with the block's best row.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.functions.hashing import row_hash
 from tidyload.functions.text import fold_code
+from tidyload.matching.resend_search import N_KINDS, closest_better_rows, store_readings
 from tidyload.matching.spellings import cluster_product_ids
-from tidyload.models.anomalies import score_sales
+from tidyload.models.anomalies import store_with_ids, unusual_rows
 from tidyload.models.cells import CELL_KEY, band, explode_cells
 from tidyload.operators.components import connected_components
-from tidyload.operators.frames import all_present, stack
 from tidyload.operators.frequencies import value_counts
 from tidyload.operators.lookup import lookup_join
-from tidyload.plans.feeds import AMOUNTS, SALES, TEXT_COLUMNS
-from tidyload.scratch import materialize, materialize_measured
-
-# What the rows of a block share, besides store, product and being a sale or a refund.
-_BLOCKS = (("date", "discount"), ("date", "sp"), ("discount", "sp"))
-_BLOCK_KEY = ["store", "product", "is_refund", "block_date", "block_discount", "block_sp"]
+from tidyload.plans.feeds import SALES, is_unbalanced
+from tidyload.scratch import materialize, materialize_result
 
-# A kind of difference counts lost, garbled and contradicting values, each as none, one or more.
-_LEVELS = 3
-_KINDS = _LEVELS**3
+# Rows get rates of their own by what is visibly wrong: the date in two ways, amounts and store.
+_N_SYMPTOMS = 3 * 2 * 2
 
 _CHANCE_BAND_WIDTH = 0.25
 _EM_STEPS = 200
@@ -40,132 +31,92 @@ _EM_STEPS = 200
 def link_resends(sales: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add to distinct clean sales the ``sale_id`` that the versions of one sale share.
 
-    ``link_probability`` is the chance that a row repeats a better one, and null if it was linked to
-    none. ``damage`` orders the versions of a sale, best first.
+    ``link_probability`` is the chance that a row repeats a less damaged one. It is null for exactly
+    one row of each sale, the best.
     """
-    rows, n_rows = _describe(materialize(sales))
-    cases = materialize(
-        _coincidence_chances(rows, n_rows).join(_closest_better_rows(rows), "node", "left")
-    )
-    links = cases.withColumn("link_probability", _learn_probability(cases))
-    links = links.where(F.col("link_probability") > threshold)
-    linked = rows.join(connected_components(links), "node", "left").join(links, "node", "left")
-    sale_id = F.coalesce("component", "node").alias("sale_id")
-    return linked.select(*SALES.names, sale_id, "link_probability", "damage")
+    sales = store_with_ids(sales)
+
+    def link() -> DataFrame:
+        rows = _describe(sales)
+        peers = closest_better_rows(rows, unusual_rows(sales).withColumnRenamed("row_id", "node"))
+        cases = materialize(_coincidence_chances(rows, sales.count()).join(peers, "node", "left"))
+        links = cases.select("node", "peer", _learn_probability(cases).alias("link_probability"))
+        links = links.where(F.col("link_probability") > threshold)
+        linked = connected_components(links).join(links, "node", "left")
+        return linked.select(F.col("node").alias("row_id"), "component", "link_probability")
+
+    linked = lookup_join(sales, materialize_result(sales.sparkSession, link), ["row_id"])
+    sale_id = F.coalesce("component", "row_id").alias("sale_id")
+    return linked.select(*SALES.names, sale_id, "link_probability")
 
 
 def best_versions(linked: DataFrame) -> DataFrame:
     """Keep each sale's least damaged row, with ``n_versions`` and the least link probability."""
-    sales = linked.groupBy("sale_id").agg(
-        F.min_by(F.struct(*SALES.names), "damage").alias("best"),
-        F.count("*").alias("n_versions"),
-        F.min("link_probability").alias("link_probability"),
+    is_best = F.isnull("link_probability")
+    copies = (
+        linked.where(~is_best)
+        .groupBy("sale_id")
+        .agg(F.count("*").alias("n_copies"), F.min("link_probability").alias("link_probability"))
     )
-    return sales.select("best.*", "n_versions", "link_probability")
+    best = lookup_join(linked.where(is_best).drop("link_probability"), copies, ["sale_id"])
+    n_versions = (1 + F.coalesce("n_copies", F.lit(0))).alias("n_versions")
+    return best.select(*SALES.names, n_versions, "link_probability")
 
 
-def _describe(sales: DataFrame) -> tuple[DataFrame, int]:
-    """Give each row a ``node``, its ``store`` and ``product`` free of typos, and its ``damage``."""
-    products = cluster_product_ids(sales).select("product_id", "canonical_id")
-    damage = F.struct(
-        F.isnull("date").alias("is_undated"),
-        sum(F.isnull(name).cast("int") for name in SALES.names).alias("n_missing"),
-        "anomaly_score",
-        row_hash(*SALES.names).alias("tie_break"),
+def _describe(sales: DataFrame) -> DataFrame:
+    """Add a ``product`` free of typos, what the ``store`` may be, and a credible ``day``."""
+    typos = materialize_result(
+        sales.sparkSession,
+        lambda: cluster_product_ids(sales).where(F.col("product_id") != F.col("canonical_id")),
     )
-    rows = lookup_join(score_sales(sales), products, ["product_id"]).select(
+    rows = lookup_join(sales, typos.select("product_id", "canonical_id"), ["product_id"]).select(
         *SALES.names,
         F.col("row_id").alias("node"),
         fold_code(F.col("store_id")).alias("store"),
-        F.col("canonical_id").alias("product"),
-        F.coalesce(F.least(*AMOUNTS) < 0, F.lit(False)).alias("is_refund"),
-        damage.alias("damage"),
+        F.lower("store_location").alias("town"),
+        F.coalesce("canonical_id", "product_id").alias("product"),
+        _credible_day(sales).alias("day"),
     )
-    rows, measured = materialize_measured(rows, n_rows=F.count("*"))
-    return rows, measured["n_rows"]
+    return lookup_join(rows, store_readings(rows), ["town", "store"])
+
+
+def _credible_day(sales: DataFrame) -> Column:
+    """The date, unless it lies so far outside the bulk of the dates that a clock was wrong."""
+    number = F.unix_date("date")
+    low, high = sales.agg(F.percentile_approx(number, [0.25, 0.75])).first()[0] or (0, 0)
+    margin = 3 * (high - low) + 365
+    return F.when(number.between(low - margin, high + margin), F.col("date"))
 
 
 def _coincidence_chances(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Return each row's ``chance`` that an unrelated sale falls into its block."""
+    """Return each row's ``symptoms``, and the ``chance`` that an unrelated sale looks like it."""
+    date_symptom = F.when(F.isnull("date"), 1).when(F.isnull("day"), 2).otherwise(0)
+    amount_symptom = F.coalesce(is_unbalanced(), F.lit(True)).cast("int")
+    symptoms = (date_symptom * 2 + amount_symptom) * 2 + F.isnotnull("other_stores").cast("int")
+    likeliest_store = F.coalesce(F.get("other_stores", 0), "store")
     percent_off = F.rint(F.try_divide("discount", "mrp") * 100)
-    views = [[F.col("store")], [F.col("product")], [F.col("date")], [percent_off]]
-    cells = explode_cells(rows, views, "node", "damage.is_undated")
+    views = [[likeliest_store], [F.col("product")], [F.col("day")], [percent_off]]
+    cells = explode_cells(rows.withColumn("symptoms", symptoms), views, "node", "symptoms")
     counted = lookup_join(cells, value_counts(cells, *CELL_KEY), CELL_KEY)
     expected_sales = n_rows * F.exp(F.sum(F.log(F.col("n_rows") / n_rows)))
-    return counted.groupBy("node", "is_undated").agg((-F.expm1(-expected_sales)).alias("chance"))
-
-
-def _closest_better_rows(rows: DataFrame) -> DataFrame:
-    """Return the ``peer`` that differs least among the best rows of each row's blocks, and how."""
-
-    def block(shared: tuple[str, ...]) -> dict[str, Column]:
-        names = ("date", "discount", "sp")
-        values = {f"block_{name}": F.when(F.lit(name in shared), F.col(name)) for name in names}
-        return {**values, "is_member": all_present(shared)}
-
-    row, best = F.col("row"), F.col("best")
-    members = stack(
-        rows.withColumn("row", F.struct("damage", "node", *SALES.names)),
-        [block(shared) for shared in _BLOCKS],
-        keep=["store", "product", "is_refund", "row"],
-    ).where("is_member")
-    # A block that spans all days serves only rows that have lost their date.
-    seeks_peer = F.isnotnull("block_date") | row["date"].isNull()
-    blocks = (
-        members.groupBy(*_BLOCK_KEY)
-        .agg(((F.count("*") > 1) & F.bool_or(seeks_peer)).alias("is_contested"))
-        .where("is_contested")
-    )
-    members = materialize(lookup_join(members, blocks, _BLOCK_KEY, "left_semi"))
-    best_rows = members.groupBy(*_BLOCK_KEY).agg(F.min(row).alias("best"))
-    kind = _kind_of_difference(row, best).alias("kind")
-    comparison = F.struct(kind, best["damage"], best["node"])
-    return (
-        lookup_join(members.where(seeks_peer), best_rows, _BLOCK_KEY, "inner")
-        .where(row["node"] != best["node"])
-        .groupBy(row["node"].alias("node"))
-        .agg(F.min(comparison).alias("closest"))
-        .select("node", "closest.kind", F.col("closest.node").alias("peer"))
-    )
-
-
-def _kind_of_difference(row: Column, other: Column) -> Column:
-    """Number the kinds of difference so that milder ones come first."""
-
-    def spelling(sale: Column, name: str) -> Column:
-        if name in TEXT_COLUMNS:
-            return F.lower(sale[name])
-        return F.btrim(F.regexp_replace(sale[name].cast("string"), r"\D", ""), F.lit("0"))
-
-    def level(flags: list[Column]) -> Column:
-        return F.least(sum(F.when(flag, 1).otherwise(0) for flag in flags), F.lit(_LEVELS - 1))
-
-    lost, garbled, contradicting = [], [], []
-    for name in (*TEXT_COLUMNS, *AMOUNTS):
-        differs = row[name] != other[name]
-        edits = 2 if name in TEXT_COLUMNS else 1
-        is_near = F.levenshtein(spelling(row, name), spelling(other, name), edits) >= 0
-        lost.append(row[name].isNull() != other[name].isNull())
-        garbled.append(differs & is_near)
-        contradicting.append(differs & ~is_near)
-    return (level(contradicting) * _LEVELS + level(garbled)) * _LEVELS + level(lost)
+    return counted.groupBy("node", "symptoms").agg((-F.expm1(-expected_sales)).alias("chance"))
 
 
 def _learn_probability(cases: DataFrame) -> Column:
-    """Return the chance that a case is a resend. Dated and undated rows get rates of their own.
+    """Return the chance that a case is a resend.
 
-    The fit needs only counts per kind and band of chance, a few thousand numbers at any size.
+    The fit needs only counts per symptoms, kind and band of chance, a fixed grid at any size.
     """
     chance_band = F.greatest(band(F.col("chance"), _CHANCE_BAND_WIDTH), F.lit(-200)).alias("band")
     kind = F.coalesce("kind", F.lit(-1))
-    counts = sorted(value_counts(cases, "is_undated", kind, chance_band).collect())
-
-    def probability(is_undated: bool) -> Column:
-        rates = _fit_rates([count[1:] for count in counts if count.is_undated == is_undated])
-        resend, coincidence = [F.get(F.lit(rate.tolist()), "kind") for rate in rates]
-        return F.try_divide(resend, resend + coincidence * F.col("chance"))
-
-    return F.when(F.col("is_undated"), probability(True)).otherwise(probability(False))
+    counts = sorted(value_counts(cases, "symptoms", kind, chance_band).collect())
+    rates = [
+        _fit_rates([count[1:] for count in counts if count.symptoms == symptoms])
+        for symptoms in range(_N_SYMPTOMS)
+    ]
+    place = F.col("symptoms") * N_KINDS + F.col("kind")
+    resend, coincidence = [F.get(F.lit(rate), place) for rate in np.hstack(rates)]
+    return F.try_divide(resend, resend + coincidence * F.col("chance"))
 
 
 def _fit_rates(counts: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +124,7 @@ def _fit_rates(counts: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarr
 
     ``counts`` holds the kind, or -1 for rows without a peer, the band of chance and the rows.
     """
-    resend, coincidence = np.zeros((2, _KINDS))
+    resend, coincidence = np.zeros((2, N_KINDS))
     if not counts:
         return resend, coincidence
     kinds, bands, n_rows = np.array(counts).T
@@ -182,7 +133,7 @@ def _fit_rates(counts: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarr
     kinds, chances, n_rows = [values[kinds >= 0] for values in (kinds, chances, n_rows)]
     resent = np.full(len(kinds), 0.5)
     for _ in range(_EM_STEPS):
-        resend = np.bincount(kinds, n_rows * resent, _KINDS) / all_rows
-        coincidence = np.bincount(kinds, n_rows * (1 - resent), _KINDS) / all_chances
+        resend = np.bincount(kinds, n_rows * resent, N_KINDS) / all_rows
+        coincidence = np.bincount(kinds, n_rows * (1 - resent), N_KINDS) / all_chances
         resent = resend[kinds] / (resend[kinds] + coincidence[kinds] * chances)
     return resend, coincidence

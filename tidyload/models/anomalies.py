@@ -26,7 +26,21 @@ _UNITS = 1000
 
 def score_sales(sales: DataFrame) -> DataFrame:
     """Add a unique ``row_id``, the ``anomaly_score`` and its largest aspect, ``main_reason``."""
-    sales = materialize(sales.withColumn("row_id", F.monotonically_increasing_id()))
+    sales = store_with_ids(sales)
+    return sales.join(unusual_rows(sales), "row_id", "left").select(
+        *sales.columns,
+        F.coalesce("anomaly_score", F.lit(0.0)).alias("anomaly_score"),
+        "main_reason",
+    )
+
+
+def store_with_ids(sales: DataFrame) -> DataFrame:
+    """Add a unique ``row_id``; stored, so that the ids cannot change between uses."""
+    return materialize(sales.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def unusual_rows(sales: DataFrame) -> DataFrame:
+    """Return ``row_id``, ``anomaly_score`` and ``main_reason`` of each surprising sale."""
     aspects = _aspects()
     observations = [
         {
@@ -39,14 +53,9 @@ def score_sales(sales: DataFrame) -> DataFrame:
     observed = stack(sales, observations, keep=["row_id"]).where(F.isnotnull("cell"))
     surprises = lookup_join(observed, _surprising_cells(observed), ["cell"], "inner")
     surprise_then_aspect = F.col("surprise") * len(aspects) + F.col("aspect")
-    scores = surprises.groupBy("row_id").agg(
+    return surprises.groupBy("row_id").agg(
         (F.sum("surprise") / _UNITS).alias("anomaly_score"),
-        F.max_by("aspect", surprise_then_aspect).alias("aspect"),
-    )
-    return sales.join(scores, "row_id", "left").select(
-        *sales.columns,
-        F.coalesce("anomaly_score", F.lit(0.0)).alias("anomaly_score"),
-        F.get(F.lit(list(aspects)), "aspect").alias("main_reason"),
+        F.get(F.lit(list(aspects)), F.max_by("aspect", surprise_then_aspect)).alias("main_reason"),
     )
 
 

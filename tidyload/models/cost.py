@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.models.cells import CELL_KEY, BackoffModel, explode_cells
+from tidyload.operators.frequencies import exact_percentile, value_counts
+from tidyload.operators.ordering import running_total
+from tidyload.plans.feeds import AMOUNTS
 from tidyload.scratch import materialize
 
 # A cell answers only with this many sales, enough for its median to outvote one miskeyed cost.
@@ -17,10 +20,13 @@ _POSITIVE_AND_FINITE = (sys.float_info.min, sys.float_info.max)
 class CostModel:
     """The median ratio of cost to list price, from the most specific group with enough sales.
 
-    The groups are the product at that list price, the product, its category, and all sales.
+    The groups are the product at that list price, the product, its category, and all sales. If no
+    sale has a usable ratio, the estimate is zero.
     """
 
     def __init__(self, sales: DataFrame) -> None:
+        sales = materialize(sales.select("product_id", "product_category", *AMOUNTS))
+        self._sales = sales
         product, category = F.col("product_id"), F.lower("product_category")
         views = [[product, F.col("mrp")], [product], [category], []]
         ratio = F.try_divide("cp", F.coalesce("mrp", F.col("sp") + F.col("discount")))
@@ -30,27 +36,35 @@ class CostModel:
         medians = cells.agg(
             F.percentile_approx("ratio", 0.5).alias("answer"), F.count("*").alias("n_rows")
         )
-        answers = materialize(medians.where((F.col("n_rows") >= _MIN_ROWS) | is_overall))
-        overall = answers.where(is_overall).first()
-        self.overall_ratio = overall.answer if overall else None
+        answers = medians.where((F.col("n_rows") >= _MIN_ROWS) | is_overall)
+        self._last_resort = F.lit(None if sales.isEmpty() else 0.0)
         self._model = BackoffModel(views, answers)
 
     def predict(self, sales: DataFrame, row_id: str) -> DataFrame:
         """Return ``row_id``, the own ``cp`` and ``predicted_cp`` of each sale with a list price."""
         ratios = self._model.answer(sales.where(F.col("mrp") > 0), [row_id, "mrp", "cp"])
-        cost = F.col("mrp") * F.col("answer")
+        cost = F.coalesce(F.col("mrp") * F.col("answer"), self._last_resort)
         finite_cost = F.when(cost > sys.float_info.max, sys.float_info.max).otherwise(cost)
         return ratios.select(row_id, "cp", finite_cost.alias("predicted_cp"))
 
     def evaluate(self, predictions: DataFrame, sales: DataFrame) -> dict[str, float | None]:
-        """Return the median relative error, and that of using the overall ratio for all sales."""
+        """Return the median relative error of the ``model``, and that of the ``baseline``.
 
-        def error(rows: DataFrame, cost: Column) -> float | None:
-            relative = F.try_divide(F.abs(cost - F.col("cp")), "cp")
-            return rows.where(F.col("cp") > 0).agg(F.percentile_approx(relative, 0.5)).first()[0]
-
-        mrp = F.col("mrp")
+        The baseline is one ratio for all: the median over training rows with both prices above
+        zero.
+        """
+        mrp, cp = F.col("mrp"), F.col("cp")
+        is_priced = (mrp > 0) & (cp > 0)
+        baseline = mrp * F.lit(_median(self._sales.where(is_priced), cp / mrp))
         return {
-            "model": error(predictions, F.col("predicted_cp")),
-            "baseline": error(sales.where(mrp > 0), mrp * F.lit(self.overall_ratio)),
+            "model": _median(predictions.where(cp > 0), F.abs(F.col("predicted_cp") - cp) / cp),
+            "baseline": _median(sales.where(is_priced), F.abs(baseline - cp) / cp),
         }
+
+
+def _median(rows: DataFrame, value: Column) -> float | None:
+    """The exact median, found without gathering the values in one task."""
+    counts = materialize(value_counts(rows, F.lit("all").alias("group"), value.alias("value")))
+    summed = running_total(counts.dropna(), ["group"], ["value"], F.col("n_rows"))
+    upper = F.min(F.when(2 * F.col("running") > F.col("total"), F.col("value")))
+    return summed.agg(exact_percentile("value", 50) / 2 + upper / 2).first()[0]

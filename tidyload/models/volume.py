@@ -1,18 +1,27 @@
 """Forecasting how many sales each store will deliver per day."""
 
 from datetime import date
-from itertools import accumulate
-from statistics import median
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.operators.frequencies import rows_where, value_counts
+from tidyload.operators.lookup import Lookup
 from tidyload.scratch import materialize
 
-_HISTORY_DAYS = 91
 _BASELINE_DAYS = 28
 
+# A sale this old weighs a quarter of today's. Weights keep falling, but never reach zero.
+_QUARTER_WEIGHT_DAYS = 90
+
+# A day with less than this share of a typical day's sales holds strays, and weighs that much less.
+_FULL_DAY_SHARE = 0.1
+_TRIMMED_SHARE = 0.15
+
+# A sale followed by this long a silence came from a wrong clock, and did not open its store.
+_STRAY_GAP_DAYS = 365
+
 # A store counts as closed if it has been silent this long and should have sold this much meanwhile.
 _CLOSED_AFTER_DAYS = 21
 _CLOSED_AFTER_ROWS = 10
@@ -21,36 +30,20 @@ _CLOSED_AFTER_ROWS = 10
 class VolumeModel:
     """A store's share of the chain's sales, times the chain's usual sales on that weekday.
 
-    Medians per weekday keep holiday peaks out of the forecast. A share is taken over the days since
-    the store first sold, so a new store is not underrated.
+    Both are learned from every dated sale, with recent ones weighing more. Trimmed means keep
+    holiday peaks and stray dates out of the weekdays. A share is taken over the days since the
+    store opened, so a new store is not underrated.
     """
 
     def __init__(self, sales: DataFrame, start: date) -> None:
         """Learn from the ``sales`` dated before ``start``, the first day to forecast."""
         self._start = start
-        age = F.col("age")
         aged = sales.withColumn("age", F.datediff(F.lit(start), "date"))
-        store_days = materialize(value_counts(aged, "store_id", "age")).where(age > 0)
-        is_recent = age <= _HISTORY_DAYS
-        chain = dict(store_days.where(is_recent).groupBy(age).agg(F.sum("n_rows")).collect())
-        self._usual_by_weekday = _weekday_medians(chain)
-
-        # Entry i holds the chain's sales on the last i days.
-        totals = list(accumulate(float(chain.get(days, 0)) for days in range(_HISTORY_DAYS + 1)))
-
-        def chain_sales(days: Column) -> Column:
-            return F.get(F.lit(totals), days)
-
-        recent_age = F.when(is_recent, age)
-        share = F.try_divide(rows_where(is_recent), chain_sales(F.max(recent_age)))
-        silent_days = F.min(recent_age) - 1
-        is_closed = (silent_days >= _CLOSED_AFTER_DAYS) & (
-            share * chain_sales(silent_days) >= _CLOSED_AFTER_ROWS
-        )
-        self._stores = store_days.groupBy("store_id").agg(
-            F.coalesce(F.when(~is_closed, share), F.lit(0.0)).alias("share"),
-            (rows_where(age <= _BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_rows"),
-        )
+        store_days = materialize(value_counts(aged, "store_id", "age")).where(F.col("age") > 0)
+        chain = Lookup(_chain_days(store_days), ["age"])
+        sales_by_age = dict(chain.table.select("age", "chain_rows").collect())
+        self._usual_by_weekday = _weekday_levels(sales_by_age)
+        self._stores = _store_shares(chain.join(store_days, "inner"))
 
     def forecast(self, n_days: int) -> DataFrame:
         """Return ``expected_rows`` per store and date, and the four-week mean ``baseline_rows``."""
@@ -80,8 +73,55 @@ def squared_errors(compared: DataFrame) -> dict[str, float | None]:
     return compared.agg(*errors).first().asDict()
 
 
-def _weekday_medians(sales_by_age: dict[int, int]) -> list[float]:
-    """Entry i is the median of the chain's sales on the weekday i days after the start."""
-    ages = range(min(sales_by_age, default=1), max(sales_by_age, default=1) + 1)
-    by_weekday = [[age for age in ages if (age + ahead) % 7 == 0] or ages for ahead in range(7)]
-    return [float(median(sales_by_age.get(age, 0) for age in same)) for same in by_weekday]
+def _recency(age: Column | np.ndarray) -> Column | np.ndarray:
+    return (1 + age / _QUARTER_WEIGHT_DAYS) ** -2
+
+
+def _chain_days(store_days: DataFrame) -> DataFrame:
+    """The chain's sales on each day and from then on. The calendar bounds the window."""
+    days = store_days.groupBy("age").agg(F.sum("n_rows").alias("chain_rows"))
+    since = Window.orderBy("age")
+    return days.withColumns(
+        {
+            "rows_since": F.sum("chain_rows").over(since),
+            "weight_since": F.sum(F.col("chain_rows") * _recency(F.col("age"))).over(since),
+        }
+    )
+
+
+def _store_shares(store_days: DataFrame) -> DataFrame:
+    age = F.col("age")
+    silence = age - F.lag(age).over(Window.partitionBy("store_id").orderBy(age))
+    days = store_days.withColumn("is_stray", F.coalesce(silence > _STRAY_GAP_DAYS, F.lit(False)))
+
+    def at_opening(total: str) -> Column:
+        return F.max(F.when(~F.col("is_stray"), F.col(total)))
+
+    share = F.sum(F.col("n_rows") * _recency(age)) / at_opening("weight_since")
+    missed_rows = F.min(F.col("rows_since") - F.col("chain_rows"))
+    share_while_open = F.sum("n_rows") / (at_opening("rows_since") - missed_rows)
+    is_closed = (F.min(age) > _CLOSED_AFTER_DAYS) & (
+        share_while_open * missed_rows >= _CLOSED_AFTER_ROWS
+    )
+    return days.groupBy("store_id").agg(
+        F.when(is_closed, 0.0).otherwise(share).alias("share"),
+        (rows_where(age <= _BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_rows"),
+    )
+
+
+def _weekday_levels(sales_by_age: dict[int, int]) -> list[float]:
+    """Entry i is the chain's usual sales on the weekday i days after the start."""
+    if not sales_by_age:
+        return [0.0] * 7
+    sales, ages = np.array(sorted((n_rows, age) for age, n_rows in sales_by_age.items())).T
+    typical = sales[np.searchsorted(sales.cumsum(), sales.sum() / 2)]
+    weights = _recency(ages) * np.minimum(sales / (_FULL_DAY_SHARE * typical), 1)
+    lacks_a_week = np.ptp(ages) < 6
+    on_weekday = [((ages + ahead) % 7 == 0) | lacks_a_week for ahead in range(7)]
+    return [_trimmed_mean(sales[days], weights[days]) if days.any() else 0.0 for days in on_weekday]
+
+
+def _trimmed_mean(ascending: np.ndarray, weights: np.ndarray) -> float:
+    shares = np.insert(weights.cumsum(), 0, 0) / weights.sum()
+    inner_weights = np.diff(shares.clip(_TRIMMED_SHARE, 1 - _TRIMMED_SHARE))
+    return float(np.average(ascending, weights=inner_weights))
