@@ -16,6 +16,7 @@ from tidyload.quality import queries as quality
 from tidyload.reports import queries as reports
 from tidyload.streaming import queries as streaming
 from tidyload.uploads import queries as uploads
+from tidyload.warehouse import queries as warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +26,7 @@ _MODULES = (
     uploads,
     quality,
     reports,
+    warehouse,
     incremental,
     streaming,
     estimates,
