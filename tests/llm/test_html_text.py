@@ -60,6 +60,7 @@ def test_only_the_article_is_kept(layout):
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x1F600;&copy; 1 < 2</p>", "<p> &amp; é😀© 1 < 2"),
         ("<p>a</p><ul><li>b<li>c</ul><blockquote>d</blockquote>e<h2>f</h2>", "a\nb\nc\nd\ne\nf"),
         ("<p>same</p><p>same</p><p><a href='/'>link</a></p>", "same\nsame\nlink"),
+        ("<p class='x3ad9f'>a<noscript><p>b</p></noscript>c<div id='ad2'>d</div>", "ac"),
         ("<pre>x <span class='comment'># y</span></pre>", "x # y"),
         (f"<![if x]><p>a&#{'9' * 5000};</p><![odd[", "a\ufffd"),
     ],

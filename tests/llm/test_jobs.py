@@ -81,6 +81,29 @@ def test_generated_pages_give_exactly_their_articles(spark, folders):
     assert_same_rows(queries.page_main_text(spark, folders["generated"]), expected)
 
 
+def test_quality_verdicts_agree_with_the_labels_of_generated_documents(spark, folders):
+    labels = read_table(spark, folders["generated"], "labels")
+    judged = queries.document_quality(spark, folders["generated"]).join(labels, "doc_id")
+    outcomes = Counter(judged.where("NOT base_failed").select("quality", "kept").collect())
+    assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.05 * outcomes[0, False]
+
+
+def test_every_generated_license_line_is_named(spark, folders):
+    names = {
+        "Apache License, Version 2.0": "Apache-2.0",
+        "General Public License, version 3": "GPL-3.0",
+        "MIT License": "MIT",
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "All rights reserved": "LicenseRef-All-Rights-Reserved",
+    }
+    expected = [
+        (doc.doc_id, next((name for line, name in names.items() if line in doc.text), None))
+        for doc in read_table(spark, folders["generated"], "documents").collect()
+    ]
+    found = queries.document_licenses(spark, folders["generated"])
+    assert_same_rows(found.select("doc_id", "license"), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, folders):
     rows = corpus_pipeline.run(spark, folders["odd"]).collect()
     first_epoch = {row.doc_id: row for row in rows if row.epoch == 1}

@@ -1,6 +1,7 @@
 """Reading HTML, however broken, into a tree of block elements and the text blocks inside them."""
 
 import re
+import string
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -26,6 +27,9 @@ _FURNITURE_ROLES = {
     *"alert alertdialog dialog".split(),
 }
 
+# No tag inside these ends a block around them.
+_SEALED = ("noscript", "template", "object", "button")
+
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -47,7 +51,7 @@ _FURNITURE_WORDS = {
     *"newsletter subscribe signup login share sharing social".split(),
     *"comment comments commentlist reply replies respond responses discussion disqus".split(),
 }
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python's parser raises on numbers of thousands of digits, and in old versions on marked sections.
@@ -112,7 +116,7 @@ class _PageReader(HTMLParser):
             if tag in ("br", "hr") and not self._open[-1].is_hidden:
                 self.end_block()
             return
-        if tag in _BLOCKS:
+        if self._is_boundary(tag):
             ended = {"p", *_ENDED_BY.get(tag, ())}
             while self._open[-1].element.tag in ended:
                 self.handle_endtag(self._open[-1].element.tag)
@@ -123,7 +127,7 @@ class _PageReader(HTMLParser):
         self._open.append(self._describe(tag, {name: value or "" for name, value in attrs}))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if self._is_boundary(tag):
             self.end_block()
         if not self._depths[tag]:
             return
@@ -132,6 +136,8 @@ class _PageReader(HTMLParser):
         if encloses_open_block and tag not in _BLOCKS and not self._open[depth].is_hidden:
             self._depths[tag].pop()
             return
+        if tag in _BLOCKS and not self._open[depth].is_hidden:
+            self.end_block()
         while len(self._open) > depth:
             depths = self._depths[self._open.pop().tag]
             if depths and depths[-1] == len(self._open):
@@ -152,6 +158,9 @@ class _PageReader(HTMLParser):
             self.blocks.append(Block(self._open[-1].element, text))
         self._pieces.clear()
 
+    def _is_boundary(self, tag: str) -> bool:
+        return tag in _BLOCKS and not any(self._depths[sealed] for sealed in _SEALED)
+
     def _describe(self, tag: str, attributes: dict[str, str]) -> _OpenTag:
         outer = self._open[-1]
         is_content, is_furniture = self._hints(tag, attributes)
@@ -180,7 +189,7 @@ class _PageReader(HTMLParser):
         # The id of a heading is made from its text, and says nothing about its purpose.
         identifier = "" if tag in HEADINGS else attributes.get("id", "")
         for name in [*attributes.get("class", "").split(), *identifier.split()]:
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            words = {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(name)}
             if not words & _STATE_WORDS:
                 is_page_header = "header" in words and not (in_content or words & _CONTENT_WORDS)
                 is_furniture |= is_page_header or bool(words & _FURNITURE_WORDS)

@@ -108,7 +108,7 @@ def iban_remainder(account: str) -> int:
 
 
 def _matches(
-    patterns: Iterable[tuple[str, regex.Pattern]], text: str, lines: Stretches
+    patterns: Iterable[tuple[str, "regex.Pattern"]], text: str, lines: Stretches
 ) -> Iterator[Span]:
     for kind, pattern in patterns:
         for start, end in lines:
