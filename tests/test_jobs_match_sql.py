@@ -14,6 +14,7 @@ FIXED = [name for name, job in JOBS.items() if equivalent_sql(job)]
 # The jobs that take other paths once their tables outgrow a broadcast or a single task.
 SIZE_DEPENDENT = [
     "backfill_date_partitions",
+    "csv_scan",
     "drop_partial_duplicates",
     "fill_missing_text",
     "list_price_check",
