@@ -47,6 +47,8 @@ _HARMLESS = [
     *("#.#.3##.#", "9##.##.7##.#", "978-#-###-#####-#", "#### #### #### #### #### ####"),
     *("# ### ### ###", "##.##############", "~::~", "~/~/~/~/~", "~-~-~-~-~", "~_~_~_~", "~~~~~"),
     *("AB##" + "#" * 12, "+#.##", "+## ##", "## @ #.##", "key: ~~", "token = ~.~()"),
+    *("#" * 20, "#" * 30, "0" * 80, "#" * 200, "####_####_####_####_####", "~_~_~"),
+    *("~.org/~/~-~", "#/_~/~/~", "~~-~~"),
 ]
 
 
@@ -57,7 +59,7 @@ def made_up_examples(n_texts: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
         text, spans = "", []
         for _ in range(draw.randint(1, 3)):
             kind, lead, value = _entry(draw)
-            quote = draw.choice(["", "", '"', "'"]) if lead else ""
+            quote = draw.choice(["", "", '"', "'"])
             n_fillers = draw.choice([0, 0, 1, 3, 5, 8])
             text += "".join(f"{_word(draw)} " for _ in range(n_fillers)) + lead + quote
             if kind:
@@ -72,8 +74,8 @@ def _entry(draw: random.Random) -> tuple[str | None, str, str]:
     if choice < 0.35:
         kind = draw.choice(KINDS)
         value = _with_checksum(kind, _fill(draw.choice(_EVIDENT[kind]), draw))
-        return kind, draw.choice(["", _lead(CUES[kind], draw)]), value
-    harmless_lead = draw.choice(["", _lead(HARMLESS_CUES, draw)])
+        return kind, draw.choice(["", _lead(CUES[kind], draw), _lead([_word(draw)], draw)]), value
+    harmless_lead = draw.choice(["", _lead(HARMLESS_CUES, draw), _lead([_word(draw)], draw)])
     if choice < 0.75:
         kind = draw.choice(list(_AMBIGUOUS))
         value = _fill(draw.choice(_AMBIGUOUS[kind]), draw)
@@ -94,13 +96,16 @@ def _word(draw: random.Random) -> str:
 
 
 def _fill(shape: str, draw: random.Random) -> str:
-    in_case = draw.choice([str.lower, str.lower, str.title, str.upper])
+    cases = draw.choice([[str.lower], [str.lower, str.title], [str.upper]])
     # Real numbers repeat their digits far more often than random ones do.
     choices = _PLACEHOLDERS | {"#": draw.sample(string.digits, draw.choice([2, 4, 10, 10]))}
-    return "".join(
-        in_case(_word(draw)) if symbol == "~" else draw.choice(choices.get(symbol, symbol))
-        for symbol in shape
-    )
+
+    def part(symbol: str) -> str:
+        if symbol == "~":
+            return draw.choice(cases)(_word(draw))
+        return draw.choice(choices.get(symbol, symbol))
+
+    return "".join(map(part, shape))
 
 
 def _with_checksum(kind: str, value: str) -> str:

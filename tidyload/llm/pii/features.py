@@ -27,6 +27,7 @@ HARMLESS_CUES = (
 _CONTEXT_CHARS = 48
 _NO_CUE = 9
 _WORD = re.compile(r"[^\W_]+")
+_RUN_OF_ONE_SORT = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _HEXADECIMAL = re.compile("[0-9a-fA-F]+")
 _NUMBER_BEFORE = re.compile(r"[0-9]([ .,:/-]?)\Z")
 _NUMBER_AFTER = re.compile("([ .,:/-]?)[0-9]")
@@ -58,6 +59,7 @@ def _format_features(kind: str, value: str) -> list[float]:
         sum(map(str.islower, value)) / length,
         sum(n * math.log2(length / n) for n in Counter(value).values()) / length,
         bool(_HEXADECIMAL.fullmatch(value)),
+        len(_RUN_OF_ONE_SORT.findall(value)) / len(groups),
         len(groups),
         len(groups[0]),
         len(groups[-1]),

@@ -48,9 +48,10 @@ def find_personal_data(
 
     A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``probability``.
     Those of the strict patterns are ``is_certain`` and always stay. A proposed span needs the
-    probability that ``thresholds`` gives for its kind, by default 0.5; it goes if it overlaps a
-    more probable one, or if certain spans already cover it. Spans are ordered by start, then as in
-    ``KINDS``. Each stretch of overlapping spans is replaced by its first kind, as in ``[EMAIL]``.
+    probability that ``thresholds`` gives for its kind, by default 0.5; it goes if certain spans
+    already cover it. Of overlapping ones, one clear of certain spans stays, then the most probable.
+    Spans are ordered by start, then as in ``KINDS``. Each stretch of overlapping spans is replaced
+    by its first kind, as in ``[EMAIL]``.
 
     A null or empty text has no spans and stays as it is. Each row is searched alone and whole, and
     columns with the two names are replaced.
@@ -122,7 +123,11 @@ def _resolve(sure: list[Span], probable: list[_Finding], n_chars: int) -> list[_
     owners = bytearray(n_chars)
     for finding in findings:
         owners[finding.start : finding.end] = [certain] * (finding.end - finding.start)
-    for finding in sorted(probable, key=lambda finding: -finding.probability):
+
+    def precedence(finding: _Finding) -> tuple[bool, float]:
+        return certain in owners[finding.start : finding.end], -finding.probability
+
+    for finding in sorted(probable, key=precedence):
         covered_by = owners[finding.start : finding.end]
         if free in covered_by and chosen not in covered_by:
             owners[finding.start : finding.end] = [chosen] * len(covered_by)
