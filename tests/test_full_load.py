@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import tidyload
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
 from tidyload import cli
 from tidyload.operators.audit import RowCounts
@@ -22,6 +23,8 @@ from tidyload.sources.csv_files import CsvLocation
 from tidyload.sources.database import DatabaseTarget
 from tidyload.sources.embedded_database import embedded_database_settings
 from tidyload.sources.parquet import ParquetTarget
+from tidyload.uploads.landing import file_name
+from tidyload.uploads.queries import land_uploaded_objects
 
 HEADER = ",".join(SALES_HEADER)
 LINE = 'AB1,"Port, ""Ash""",Toys,0042X,$5,$3,$0,$5,2024-03-01'
@@ -84,6 +87,25 @@ def test_landing_replaces_earlier_files_and_heads_every_file(spark, tmp_path):
     assert_same_rows(landing.read(spark, SALES.raw_names), rows)
 
 
+def test_uploads_land_unchanged_and_replace_only_their_own_keys(spark, tmp_path):
+    bucket = tmp_path / "a [100%] bucket"
+
+    def land(files):
+        uploads = [(n, key, datetime(2024, 3, 1), None) for n, key in enumerate(files)]
+        lines = [(n, *line) for n, own in enumerate(files.values()) for line in enumerate(own)]
+        tables = write_tables(tmp_path, uploads=uploads, upload_lines=lines[::-1])
+        land_uploaded_objects(spark, tables, {"LOCAL_INPUT_PATH": str(bucket)})
+
+    first = {"a": ["old"], "a/b": ["\ufeff x\r", "", "y\nz"], "..": [], "k" * 999 + ".gz": ["é"]}
+    second = {"a": [], "": list(map(str, range(25_000)))}
+    land(first)
+    land(second)
+    assert {file.name: file.read_bytes() for file in bucket.iterdir()} == {
+        file_name(key): "".join(f"{line}\n" for line in lines).encode()
+        for key, lines in (first | second).items()
+    }
+
+
 def test_a_load_reports_its_counts_and_leaves_nothing_of_the_last(spark, tmp_path, target, capsys):
     first = csv_file(tmp_path / "first.csv", LINE, LINE, BARE_LINE, KEYLESS_LINE)
     assert full_load.run_load(spark, first, SALES, target) == RowCounts(raw_rows=4, clean_rows=2)
@@ -239,6 +261,14 @@ def test_tls_follows_the_endpoint_and_landing_may_use_its_own_keys():
 def test_a_region_is_passed_on_for_the_bucket():
     source = Settings(OBJECT_STORE | {"AWS_REGION": "eu-west-3"}).source()
     assert source.options["fs.s3a.bucket.landing.endpoint.region"] == "eu-west-3"
+    bucket = Settings(OBJECT_STORE).bucket()
+    assert bucket.name == "landing" and "made-up-secret" not in repr(bucket)
+    assert bucket.client_options == {
+        "endpoint_override": "http://objects.example:9000",
+        "region": "us-east-1",
+        "access_key": "reader",
+        "secret_key": "made-up-secret",
+    }
 
 
 def test_addresses_and_credentials_have_no_defaults():

@@ -1,13 +1,16 @@
 """The jobs on uploaded CSV files over a folder of tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyload.operators.lookup import lookup_join
 from tidyload.plans.feeds import SALES, SALES_HEADER
 from tidyload.plans.full_load import count_rows, load_rows, show_rows
 from tidyload.scratch import scratch_path
+from tidyload.settings import Settings
 from tidyload.sources.parquet import ParquetTarget, read_table
-from tidyload.uploads import audits, reading
+from tidyload.uploads import audits, landing, reading
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +31,25 @@ def scan_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a Parquet folder with the clean rows of each key's latest upload, and read it."""
     uploads, lines = _uploads_and_lines(spark, data_dir)
-    current = lookup_join(lines, reading.current_uploads(uploads), ["upload_id"], "left_semi")
+    winners = reading.current_uploads(uploads).select("upload_id")
+    current = lookup_join(lines, winners, ["upload_id"], "left_semi")
     target = ParquetTarget(scratch_path(spark, "sales"))
     load_rows(reading.read_by_position(current, SALES.raw_names), SALES, target)
     return target.read(spark)
 
 
+def land_uploaded_objects(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Put each key's current upload in the landing bucket, and list its size and checksum.
+
+    ``settings`` name the object store and the bucket; without them a scratch folder stands in.
+    """
+    stand_in = {"LOCAL_INPUT_PATH": scratch_path(spark, "bucket")}
+    bucket = Settings(stand_in if settings is None else settings).bucket()
+    return landing.land_objects(*_uploads_and_lines(spark, data_dir), bucket)
+
+
 def upload_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per upload the bad headers and the blank, short and long lines that reading forgives."""
     return audits.audit_structure(*_uploads_and_lines(spark, data_dir), SALES_HEADER)
