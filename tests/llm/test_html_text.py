@@ -1,6 +1,7 @@
 """Main text extraction on made-up pages in several styles of markup."""
 
 import html
+import random
 
 import pytest
 
@@ -44,6 +45,7 @@ LAYOUTS = {
     "table layout": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>{OTHER}</table>",
     "inside a form": f"<form><ul>{MENU}</ul><div class='right-sidebar'>{ARTICLE}</div></form>",
     "line breaks": f"<div><ul>{MENU}</ul></div><div>Title<br>{'<br><br>'.join(LINES)}</div>",
+    "unclosed anchor": f"<ul>{MENU}</ul><a name='top'><div>{ARTICLE}</div>",
     "unclosed tags": f"<NAV>{MENU}</NAV><article><h1>Title</h1><p><b>{'<br><p><i>'.join(LINES)}",
 }
 
@@ -69,6 +71,17 @@ def test_blocks_and_references_inside_an_article(markup, text):
     assert main_text(f"<article>{markup}</article>") == text
 
 
+def test_any_tag_soup_gives_tidy_lines():
+    draw = random.Random(0)
+    tags = "p li ul td tr div a b h1 br article form nav noscript script title button".split()
+    forms = ["<{}>", "</{}>", "<{}/>", "<{} class=ad>", "<{} href=x hidden>", "<{} href=x>"]
+    pieces = [form.format(tag) for tag in tags for form in forms]
+    pieces += ["some, words.", " \n", "<", "<!--", "-->", "<?", "<![", "&#xD800;", "&", "\x00"] * 5
+    for _ in range(3000):
+        text = main_text("".join(draw.choices(pieces, k=30)))
+        assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_odd_pages(spark):
     long_text = ODD_TEXTS[-1]
     cases = [

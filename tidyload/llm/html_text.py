@@ -20,6 +20,9 @@ _CHARS_PER_POINT = 100
 _MAX_LENGTH_POINTS = 3
 _ARTICLE_POINTS = 5
 _ARTICLE_FACTOR = 2
+
+# Under two, so that a mere wrapper, which gets half the points, does not beat what it wraps.
+_TITLE_FACTOR = 1.9
 _CONTENT_FACTOR = 1.5
 
 _SIBLING_SCORE = 10
@@ -96,9 +99,12 @@ def _scores(blocks: list[Block]) -> Counter[Element]:
             if ancestor:
                 scores[ancestor] += share * points
                 ancestor = ancestor.parent
+    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     for element, points in scores.items():
         if element.tag == "article":
             points = _ARTICLE_FACTOR * (points + _ARTICLE_POINTS)
+        elif element in titled:
+            points *= _TITLE_FACTOR
         elif element.looks_like_content:
             points *= _CONTENT_FACTOR
         scores[element] = 0 if _is_menu(element) else points * (1 - _link_density(element))

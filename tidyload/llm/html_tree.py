@@ -123,6 +123,8 @@ class _PageReader(HTMLParser):
             self.end_block()
         elif tag == "a":
             self.handle_endtag("a")
+            if "href" not in dict(attrs):
+                return
         self._depths[tag].append(len(self._open))
         self._open.append(self._describe(tag, {name: value or "" for name, value in attrs}))
 
