@@ -74,9 +74,13 @@ def test_the_threshold_is_inclusive_and_null_or_repeated_ids_are_judged_by_text(
     assert_same_rows(found, expected)
 
 
-def test_large_groups_and_shared_passages_cost_few_comparisons(spark, monkeypatch):
+def test_large_groups_shared_passages_and_near_misses_cost_few_comparisons(spark, monkeypatch):
     copies = [replace_words(prose(200, "original"), [n % 200], n) for n in range(600)]
     sharers = [f"{prose(80, 'passage')} {prose(20, n)}" for n in range(600)]
+    for n in range(600):
+        places = random.Random(n).sample(range(2, 198, 3), 4)
+        sharers.append(replace_words(prose(200, "form"), places, f"entry {n}"))
+    expected = brute_force(range(600), sharers[600:], 3, 85)
     verified, n_pairs = linking._verified, []
 
     def counting(pairs, sets, similarity):
@@ -85,8 +89,8 @@ def test_large_groups_and_shared_passages_cost_few_comparisons(spark, monkeypatc
 
     monkeypatch.setattr(linking, "_verified", counting)
     found = group_near_duplicates(documents(spark, copies + sharers), Similarity(3, 0.85))
-    assert found.where("kept").count() == 1 + len(sharers)
-    assert sum(n_pairs) < 5 * (len(copies) + len(sharers))
+    assert found.where("kept").count() == 1 + 600 + sum(kept for *_, kept in expected)
+    assert sum(n_pairs) < 10 * (len(copies) + len(sharers))
 
 
 def test_one_row_of_each_group_stays_and_wordless_rows_all_do(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.llm.columns import hash_fraction
-from tidyload.llm.sketches import Similarity
+from tidyload.llm.sketches import PARITY_WORDS, Similarity
 from tidyload.operators.components import connected_components
 from tidyload.operators.lookup import Lookup, lookup_join, salted_join
 from tidyload.scratch import materialize, materialize_measured
@@ -39,12 +39,13 @@ def pivoted_buckets(memberships: DataFrame) -> DataFrame:
 
 
 def similar_components(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return each linked ``node`` of ``pivoted_buckets`` with its ``component``.
+    """Return each ``node`` that is connected to a lesser one, with the least as its ``component``.
 
-    ``sets`` has the ``shingles`` of every ``node`` in those buckets, pivots included.
+    ``members`` are the ``pivoted_buckets``, and ``sets`` has the ``shingle_set`` of all their
+    nodes.
     """
-    pairs = materialize(members.select("node", "peer").distinct())
-    components = connected_components(_verified(pairs, sets, similarity))
+    pairs = members.select("node", "peer").distinct()
+    components = _followers(_verified(pairs, sets, similarity))
 
     divided = (
         _with_components(members, components)
@@ -52,7 +53,7 @@ def similar_components(members: DataFrame, sets: DataFrame, similarity: Similari
         .agg((F.min("component") < F.max("component")).alias("is_divided"))
         .where("is_divided")
     )
-    in_divided = lookup_join(members, divided, ["bucket"], "left_semi")
+    in_divided = salted_join(members, divided, ["bucket"], "left_semi")
     unsettled = Lookup(in_divided.select("node").distinct(), ["node"], n_nodes=F.count("*"))
     if not unsettled.measures["n_nodes"]:
         return components
@@ -67,7 +68,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     common = F.size(F.array_intersect("shingles", "peer_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("peer_shingles")
     part, whole = similarity.ratio
-    return both.where(common * (part + whole) >= sizes * part).select("node", "peer")
+    return both.where(common * (part + whole) >= sizes * part).select(pairs.columns)
+
+
+def _followers(links: DataFrame) -> DataFrame:
+    return connected_components(links).where(F.col("node") != F.col("component"))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Apply ``links`` between components, of which there are far fewer than nodes."""
+    moves = _followers(links)
+    moved = lookup_join(components, moves.toDF("component", "merged"), ["component"])
+    return materialize(moves.union(moved.select("node", F.coalesce("merged", "component"))))
 
 
 def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -95,6 +107,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("at_most_common", at_most_common)
         .where(F.col("at_most_common") * whole >= F.col("size") * part)
         .select("shingle", "node", "size", reach.alias("reach"))
+        .join(sets.select("node", "parity"), "node")
     )
 
 
@@ -113,11 +126,10 @@ def _link_in_waves(
             n_waiting=F.count_if(F.col("is_outsider") & ~F.col("is_pivot")),
         )
         if measures["n_pivots"]:
-            links, found = materialize_measured(
-                _verified(materialize(_pivot_pairs(holders)), sets, similarity), n=F.count("*")
-            )
-            if found["n"]:
-                components = connected_components(links.union(components))
+            pairs = materialize(_pivot_pairs(holders, similarity))
+            if not pairs.isEmpty():
+                links = _verified(pairs, sets, similarity).select("component", "peer_component")
+                components = _merged(components, links.toDF("node", "peer"))
         if not measures["n_waiting"]:
             return components
         prefixes = holders.where(~F.col("is_pivot")).select(prefixes.columns)
@@ -151,16 +163,23 @@ def _choose_pivots(holders: DataFrame, n_pivots: int) -> DataFrame:
     )
 
 
-def _pivot_pairs(holders: DataFrame) -> DataFrame:
+def _pivot_pairs(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each pivot with those holders in other components that no bound rules out."""
     pivots = holders.where("is_pivot").select(
-        "shingle", F.struct("node", "component", "size", "reach").alias("pivot")
+        "shingle",
+        F.col("node").alias("peer"),
+        *[F.col(name).alias(f"peer_{name}") for name in ("component", "size", "reach", "parity")],
     )
-    pivot = F.col("pivot")
+    own, other = F.col("parity"), F.col("peer_parity")
+    least_difference = sum(F.bit_count(own[at].bitwiseXOR(other[at])) for at in range(PARITY_WORDS))
+    part, whole = similarity.ratio
+    sizes = F.col("size") + F.col("peer_size")
     return (
         salted_join(holders, pivots, ["shingle"], "inner")
-        .where(F.col("component") != pivot["component"])
-        .where((F.col("size") <= pivot["reach"]) & (pivot["size"] <= F.col("reach")))
-        .where(~F.col("is_pivot") | (F.col("node") < pivot["node"]))
-        .select("node", pivot["node"].alias("peer"))
+        .where(F.col("component") != F.col("peer_component"))
+        .where(~F.col("is_pivot") | (F.col("node") < F.col("peer")))
+        .where((F.col("size") <= F.col("peer_reach")) & (F.col("peer_size") <= F.col("reach")))
+        .where(least_difference.cast("long") * (whole + part) <= sizes * (whole - part))
+        .select("node", "peer", "component", "peer_component")
         .distinct()
     )

@@ -89,7 +89,8 @@ def _candidate_sets(
     candidates = members.select(F.explode(F.array("node", "peer")).alias("node")).distinct()
     row_keys = nodes.select("row_key", "node").join(candidates, "node", "left_semi")
     wanted = lookup_join(texts, row_keys, ["row_key"], "inner").dropDuplicates(["node"])
-    return materialize(wanted.select("node", shingle_set("text", similarity).alias("shingles")))
+    sets = with_fields(wanted.select("node", "text"), shingle_set("text", similarity))
+    return materialize(sets.drop("text"))
 
 
 def _with_leaders(rows: DataFrame, components: DataFrame) -> DataFrame:

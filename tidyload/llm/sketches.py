@@ -27,7 +27,10 @@ from tidyload.llm.words import (
     spaced_alphabet,
 )
 
+PARITY_WORDS = 16
+
 _HASHES = pa.list_(pa.int64())
+_SET = pa.struct({"shingles": _HASHES, "parity": _HASHES})
 _SUMMARY = pa.struct(
     {"n_shingles": pa.int64(), "set_high": pa.int64(), "set_low": pa.int64(), "buckets": _HASHES}
 )
@@ -62,14 +65,19 @@ class Similarity:
 
 
 def shingle_set(text: Column | str, similarity: Similarity) -> Column:
-    """The 64-bit hashes of all distinct shingles of a text."""
+    """A struct of the 64-bit hashes of all distinct ``shingles`` of a text, and their ``parity``.
+
+    Each shingle flips one bit of the parity. So two sets differ in at least as many shingles as
+    their parities do in bits (Sandes et al., "Bitmap Filter", 2020).
+    """
     alphabet = spaced_alphabet()
 
     def compute(texts: pa.Array) -> pa.Array:
         shingles, offsets = shingle_sets(Words.split(texts, alphabet), similarity.shingle_words)
-        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+        sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+        return pa.StructArray.from_arrays([sets, _parities(shingles, offsets)], fields=list(_SET))
 
-    return over_texts(text, compute, _HASHES)
+    return over_texts(text, compute, _SET)
 
 
 def set_summary(text: Column | str, similarity: Similarity) -> Column:
@@ -131,6 +139,14 @@ def _placements(
     return bins.view(np.int64), rounds << (64 - round_bits) | hashes >> round_bits
 
 
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    starts = np.arange(len(offsets)) * PARITY_WORDS
+    words = np.zeros(starts[-1], np.uint64)
+    own_word = (shingles >> 6).view(np.int64) % PARITY_WORDS
+    np.bitwise_xor.at(words, starts[:-1].repeat(np.diff(offsets)) + own_word, 1 << (shingles & 63))
+    return pa.ListArray.from_arrays(starts, words.view(np.int64))
+
+
 def _band_buckets(shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
     n_bands, band_size = similarity.n_bands, similarity.bins_per_band
     sketches = fast_sketches(shingles, sizes, n_bands * band_size)
