@@ -106,11 +106,12 @@ def format_chats(
     )
     sections = _gather(_in_sections(turns, budget, history), budget, template)
     spans = _choose_spans(F.col("turns"), budget, history)
-    planned = compute_once(sections.withColumn("spans", spans), ["turns", "spans"])
-    windows = planned.select(
+    is_whole = (F.col("section") == 0) & F.col("closes") & (F.size("spans") == 1)
+    planned = sections.withColumn("spans", spans).withColumn("is_whole", is_whole)
+    windows = compute_once(planned, ["turns", "spans", "is_whole"]).select(
         "conv_id",
         "section",
-        ((F.col("section") == 0) & F.col("closes") & (F.size("spans") == 1)).alias("is_whole"),
+        "is_whole",
         F.posexplode(_window_turns(F.col("turns"), F.col("spans"))).alias("window", "turns"),
     )
     return _render(windows, template)
