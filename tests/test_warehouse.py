@@ -2,12 +2,15 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import tidyload
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duckdb_over
+from tidyload.catalog import equivalent_sql, jobs
 from tidyload.operators.cleaner import clean
 from tidyload.plans.feeds import SALES, SALES_SCHEMA, daily_feed
 from tidyload.sources.parquet import empty_partitions
@@ -37,6 +40,30 @@ def test_each_stage_of_curation_removes_its_kind_of_copy(spark, tmp_path, capsys
     assert [char for char in capsys.readouterr().out if char.isdigit()] == list("8765432")
 
 
+def test_curation_equals_the_sql_of_its_stages_in_turn(spark, odd_dir):
+    rounded = ", ".join(
+        f"if(filled = '{name}', round({name}, 6), {name}) AS {name}"
+        for name in ("mrp", "discount", "sp")
+    )
+    stages = {
+        "product_id_typo_clusters": "sales.* REPLACE (canonical_id AS product_id) "
+        "FROM sales JOIN stage USING (product_id)",
+        "location_spelling_clusters": "sales.* REPLACE (canonical_location AS store_location) "
+        "FROM sales LEFT JOIN stage USING (store_location)",
+        "fill_missing_text": "* EXCLUDE (location_filled, category_filled) FROM stage",
+        "fill_missing_amounts": f"* EXCLUDE (filled) REPLACE ({rounded}) FROM stage",
+        "drop_partial_duplicates": "* FROM stage",
+    }
+    with duckdb_over(odd_dir) as connection:
+        connection.execute(f"CREATE TABLE sales AS {equivalent_sql(jobs()['clean_with_recovery'])}")
+        for name, selection in stages.items():
+            [statement] = Path(tidyload.__file__).parent.rglob(f"{name}.sql")
+            connection.execute(f"CREATE OR REPLACE TABLE stage AS {statement.read_text()}")
+            connection.execute(f"CREATE OR REPLACE TABLE sales AS SELECT DISTINCT {selection}")
+        expected = connection.sql("FROM sales").fetchall()
+    assert_same_rows(queries.curated_sales_load(spark, odd_dir), expected)
+
+
 def test_curating_nothing_leaves_an_empty_target(spark, empty_dir):
     curated = queries.curated_sales_load(spark, empty_dir)
     assert curated.columns == SALES.names and curated.isEmpty()
