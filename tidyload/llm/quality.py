@@ -189,11 +189,14 @@ def _n_repeats(values: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """A 64-bit hash of each window of words."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    return F.transform(
-        starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)))
-    )
+    """A 64-bit hash of each window of five words, built up from those of two and of four."""
+
+    def joined(heads: Column, tails: Column, distance: int) -> Column:
+        length = F.size(tails) - distance
+        aligned = F.slice(heads, 1, length), F.slice(tails, distance + 1, length)
+        return F.zip_with(*aligned, lambda head, tail: F.xxhash64(head, tail))
+
+    return let(joined(words, words, 1), lambda twos: joined(joined(twos, twos, 2), words, 4))
 
 
 def _starts_of_repeats(ordered: Column) -> Column:
