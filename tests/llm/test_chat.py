@@ -50,7 +50,7 @@ def assert_windows_hold(windows, turns, budget, history):
         assert recalled == seen[len(seen) - len(recalled) :] and n_tokens(recalled) <= history
         assert window.n_tokens == n_tokens(held)
         assert window.n_tokens <= budget or len(held) == len(system) + 1
-        assert window.is_whole == (len(windows) == 1)
+        assert window.is_only_section == (windows[-1].section == 0)
         targets = [unescape(window.text[start:end]) for start, end in window.loss_spans]
         assert targets == [text for role, text in new if role == "assistant"]
         seen += new

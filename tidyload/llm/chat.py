@@ -86,8 +86,8 @@ def format_chats(
 
     The result has ``conv_id``; ``section`` and ``window``, which order its windows; ``text``;
     ``loss_spans``, each a ``start`` and an exclusive ``end`` in code points; ``n_tokens``;
-    ``n_repeated_turns``, the leading turns that an earlier window had; and ``is_whole``, true if
-    this is the conversation's only window.
+    ``n_repeated_turns``, the leading turns that an earlier window had; and ``is_only_section``,
+    true if the conversation has no other section, so that all its windows lie in one partition.
 
     No turn is cut or dropped: one that is too long gets a window of its own, with ``n_tokens``
     above the budget, and a system turn that leaves no room is not repeated. Null roles and texts
@@ -106,12 +106,12 @@ def format_chats(
     )
     sections = _gather(_in_sections(turns, budget, history), budget, template)
     spans = _choose_spans(F.col("turns"), budget, history)
-    is_whole = (F.col("section") == 0) & F.col("closes") & (F.size("spans") == 1)
-    planned = sections.withColumn("spans", spans).withColumn("is_whole", is_whole)
-    windows = compute_once(planned, ["turns", "spans", "is_whole"]).select(
+    is_only_section = (F.col("section") == 0) & F.col("closes")
+    planned = sections.withColumns({"spans": spans, "is_only_section": is_only_section})
+    windows = compute_once(planned, ["turns", "spans", "is_only_section"]).select(
         "conv_id",
         "section",
-        "is_whole",
+        "is_only_section",
         F.posexplode(_window_turns(F.col("turns"), F.col("spans"))).alias("window", "turns"),
     )
     return _render(windows, template)
@@ -250,7 +250,7 @@ def _render(windows: DataFrame, template: ChatTemplate) -> DataFrame:
         F.aggregate("turns", nothing, mask, lambda state: state["spans"]).alias("loss_spans"),
         n_tokens.alias("n_tokens"),
         F.size(F.filter("turns", lambda turn: turn["is_repeated"])).alias("n_repeated_turns"),
-        "is_whole",
+        "is_only_section",
     )
 
 
