@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_passes_columns_through, prose
+from tests.llm.pages import made_up_page
 from tests.support import assert_same_rows
 from tidyload.llm.html_text import extract_main_text, main_text
 
@@ -42,6 +43,10 @@ LAYOUTS = {
         <div class="c1"><div>{HALVES[1]}</div></div>""",
     "sections": f"""<article><h1>Title</h1><section>{HALVES[0]}</section>
         <div><section>{HALVES[1]}</section></div></article>""",
+    "lead beside the headline": f"""<div><h1>Title</h1>{paragraphs(LINES[:1])}</div>
+        <div>{paragraphs(LINES[1:])}</div><div><p>{OTHER}</p></div>""",
+    "site name as first heading": f"""<div><h1>Site</h1><p>All the news.</p></div>
+        <article><h2>Title</h2>{paragraphs(LINES)}</article>""",
     "table layout": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>{OTHER}</table>",
     "inside a form": f"<form><ul>{MENU}</ul><div class='right-sidebar'>{ARTICLE}</div></form>",
     "line breaks": f"<div><ul>{MENU}</ul></div><div>Title<br>{'<br><br>'.join(LINES)}</div>",
@@ -55,6 +60,19 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", *LINES]
 
 
+@pytest.mark.parametrize("n_paragraphs", [1, 2, 8])
+@pytest.mark.parametrize("markup", ["tags", "names", "nothing"])
+def test_short_and_long_articles_are_found_in_random_layouts(markup, n_paragraphs):
+    pages = [made_up_page(seed, markup, n_paragraphs) for seed in range(1000, 1100)]
+    assert sum(main_text(page).split("\n") == lines for page, lines in pages) >= 98
+
+
+def test_parts_with_headlines_or_bylines_of_their_own_stay_in_the_article():
+    expected = "\n".join(f"Part\n{line}" for line in LINES)
+    for part in ("<section><h1>Part</h1><p>{}</p></section>", "<div><b>Part</b><p>{}</p></div>"):
+        assert main_text(f"<ul>{MENU}</ul><div>{''.join(map(part.format, LINES))}") == expected
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

@@ -3,9 +3,13 @@
 Every paragraph earns points for its length and its commas and passes them up to its ancestors, in
 shares that shrink with distance. An element's score is its points, discounted by the share of its
 text that is inside links. The best element is kept, with the siblings that continue it.
+
+Two signs need no telling tag or class. The container that opens under the headline scores more, and
+paragraphs in a row of signed entries, such as reader comments, score less.
 """
 
 from collections import Counter
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,14 +24,20 @@ _CHARS_PER_POINT = 100
 _MAX_LENGTH_POINTS = 3
 _ARTICLE_POINTS = 5
 _ARTICLE_FACTOR = 2
-
-# Under two, so that a mere wrapper, which gets half the points, does not beat what it wraps.
-_TITLE_FACTOR = 1.9
+_OPENING_FACTOR = 3
 _CONTENT_FACTOR = 1.5
+_ENTRY_FACTOR = 0.1
+
+# The rest of a page's title is as a rule the name of its site.
+_HEADLINE_SHARE_OF_TITLE = 0.4
+_MAX_BLOCKS_UNDER_HEADLINE = 4
+_MAX_BYLINE_CHARS = 60
+_ENTRY_TAGS = ("div", "li", "article")
+_SENTENCE_ENDS = (".", "!", "?", "。")
 
 _SIBLING_SCORE = 10
 _SIBLING_SHARE = 0.2
-_SIBLING_CHARS = 80
+_PARAGRAPH_CHARS = 80
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.7
 
@@ -49,17 +59,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    elements, blocks = read_page(html)
+    title, elements, blocks = read_page(html)
     elements = _without_furniture(elements)
     remaining = set(elements)
     blocks = [block for block in blocks if block.element in remaining]
-    scores = _scores(blocks)
+    scores = _scores(blocks, _inside_signed_entries(elements, blocks))
     if not any(scores.values()):
         return ""
-    kept = _best_with_siblings(elements, blocks, scores)
+    openings = _openings(title, blocks)
+    kept = _best_with_siblings(elements, blocks, scores, openings)
     for element in elements:
         if element.parent in kept and not _is_menu(element):
             kept.add(element)
+    kept |= {headline for container, headline in openings.items() if container in kept}
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
@@ -89,22 +101,56 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
     return list(remaining)
 
 
-def _scores(blocks: list[Block]) -> Counter[Element]:
+def _openings(title: str, blocks: list[Block]) -> dict[Element, Element]:
+    """Map the container of the paragraph that closely follows a headline to that headline.
+
+    Headlines are the ``h1`` headings, and others that make up much of the page's title.
+    """
+    openings, headline, headline_at = {}, None, 0
+    for at, block in enumerate(blocks):
+        if block.element.tag in HEADINGS:
+            is_long = len(block.text) >= _HEADLINE_SHARE_OF_TITLE * len(title)
+            if block.element.tag == "h1" or (is_long and block.text.lower() in title.lower()):
+                headline, headline_at = block.element, at
+            elif headline and block.element.parent is not headline.parent:
+                headline = None
+        elif headline and _is_paragraph(block):
+            if at - headline_at <= _MAX_BLOCKS_UNDER_HEADLINE:
+                openings.setdefault(_container(block), headline)
+            headline = None
+    return openings
+
+
+def _inside_signed_entries(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """All that lies in one of several alike siblings which begin with a byline and go on."""
+    kinds = {
+        element: (element.parent, element.tag, element.classes)
+        for element, first in _first_blocks(blocks).items()
+        if element.tag in _ENTRY_TAGS and not element.has_landmark
+        if _is_byline(first) and element.chars > len(first.text) and not _is_menu(element)
+    }
+    n_alike, inside = Counter(kinds.values()), set()
+    for element in elements:
+        if element.parent in inside or n_alike[kinds.get(element)] > 1:
+            inside.add(element)
+    return inside
+
+
+def _scores(blocks: list[Block], entries: Collection[Element]) -> Counter[Element]:
     scores = Counter()
     for block in blocks:
         n_commas = sum(map(block.text.count, ",，、،"))
         points = 1 + n_commas + min(len(block.text) / _CHARS_PER_POINT, _MAX_LENGTH_POINTS)
+        if block.element in entries:
+            points *= _ENTRY_FACTOR
         ancestor = _container(block)
         for share in _ANCESTOR_SHARES:
             if ancestor:
                 scores[ancestor] += share * points
                 ancestor = ancestor.parent
-    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     for element, points in scores.items():
         if element.tag == "article":
             points = _ARTICLE_FACTOR * (points + _ARTICLE_POINTS)
-        elif element in titled:
-            points *= _TITLE_FACTOR
         elif element.looks_like_content:
             points *= _CONTENT_FACTOR
         scores[element] = 0 if _is_menu(element) else points * (1 - _link_density(element))
@@ -112,19 +158,25 @@ def _scores(blocks: list[Block]) -> Counter[Element]:
 
 
 def _best_with_siblings(
-    elements: list[Element], blocks: list[Block], scores: Counter[Element]
+    elements: list[Element],
+    blocks: list[Block],
+    scores: Counter[Element],
+    openings: Collection[Element],
 ) -> set[Element]:
-    [(best, best_score)] = scores.most_common(1)
-    best = best.article or best
+    best = max(scores, key=lambda one: scores[one] * (_OPENING_FACTOR if one in openings else 1))
+    best, best_score = best.article or best, scores[best]
     is_declared = best.tag in ("article", "main")
     while best.parent and (best.tag in COMPOUNDS or best.parent.chars == best.chars):
         best = best.parent
-    sentences = {block.element for block in blocks if block.text.endswith((".", "!", "?", "。"))}
+    sentences = {block.element for block in blocks if block.text.endswith(_SENTENCE_ENDS)}
     flowing = _flowing(elements, blocks)
+    lacks_heading = _first_blocks(blocks)[best].element.tag not in HEADINGS
 
     def continues(sibling: Element, comes_before: bool) -> bool:
         if _link_density(sibling) > _PROSE_LINK_DENSITY:
             return False
+        if sibling in openings and len(openings) == 1 and comes_before and lacks_heading:
+            return True
         is_strong = scores[sibling] >= max(_SIBLING_SCORE, _SIBLING_SHARE * best_score)
         is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
         if is_declared:
@@ -133,7 +185,7 @@ def _best_with_siblings(
         if sibling.tag in HEADINGS:
             return comes_before
         if sibling.tag in PARAGRAPHS or sibling.tag in COMPOUNDS:
-            return sibling.chars >= _SIBLING_CHARS or sibling in sentences
+            return sibling.chars >= _PARAGRAPH_CHARS or sibling in sentences
         is_further_part = is_alike and (bool(best.classes) or best.tag == "section")
         return is_further_part or (is_strong and sibling in flowing)
 
@@ -154,6 +206,26 @@ def _flowing(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return {element for element in elements if 2 * longest_flow[element] > element.chars}
 
 
+def _first_blocks(blocks: list[Block]) -> dict[Element, Block]:
+    first_blocks = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in first_blocks:
+            first_blocks[element] = block
+            element = element.parent
+    return first_blocks
+
+
+def _is_paragraph(block: Block) -> bool:
+    is_prose = _link_density(block.element) <= _PROSE_LINK_DENSITY
+    return is_prose and (len(block.text) >= _PARAGRAPH_CHARS or block.text.endswith(_SENTENCE_ENDS))
+
+
+def _is_byline(block: Block) -> bool:
+    is_short = len(block.text) <= _MAX_BYLINE_CHARS
+    return is_short and block.element.tag not in HEADINGS and not _is_paragraph(block)
+
+
 def _container(block: Block) -> Element:
     return block.element.parent if block.element.tag in PARAGRAPHS else block.element
 

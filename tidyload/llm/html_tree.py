@@ -89,8 +89,8 @@ class _OpenTag:
     is_hidden: bool
 
 
-def read_page(html: str) -> tuple[list[Element], list[Block]]:
-    """Return a page's elements, parents first, and its blocks, both in page order.
+def read_page(html: str) -> tuple[str, list[Element], list[Block]]:
+    """Return a page's title, and in page order its elements, parents first, and its blocks.
 
     Text that is certainly not prose is left out: that of scripts, controls, hidden elements, and
     those that a tag or role declares to be navigation, an aside, a footer or a dialog.
@@ -99,7 +99,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return " ".join("".join(reader.title_pieces).split()), reader.elements, reader.blocks
 
 
 class _PageReader(HTMLParser):
@@ -107,6 +107,7 @@ class _PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("")]
         self.blocks: list[Block] = []
+        self.title_pieces: list[str] = []
         self._open = [_OpenTag("", self.elements[0], is_hidden=False)]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -147,7 +148,9 @@ class _PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         current = self._open[-1]
-        if not current.is_hidden:
+        if current.tag == "title" and not self._depths["svg"]:
+            self.title_pieces.append(data)
+        elif not current.is_hidden:
             self._pieces.append(data)
             n_chars = len(data.strip())
             current.element.chars += n_chars
