@@ -1,16 +1,25 @@
-"""Token counts against the tokenizers library."""
+"""Token counts against the library of each kind of tokenizer file."""
 
+import base64
 import json
 import os
 import random
 from pathlib import Path
 
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, assert_passes_columns_through, documents
 from tests.support import assert_same_rows
 from tidyload.llm.token_counts import count_tokens
+from tidyload.llm.vocabularies import BYTE_LEVEL_PATTERN, read_vocabulary
+
+FILES = [
+    *("word_bpe_49k.json", "byte_bpe_50k.json"),
+    *("byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"),
+]
 
 
 def awkward_texts():
@@ -19,18 +28,33 @@ def awkward_texts():
         *(" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2003", "\u3000", "\u200b"),
         *("a", "aa", "the", "ING", "'s", "'LL", "!", "!!!", "1", "٣", "²", "Σ", "İ", "é", "\u0301"),
         *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "😀", "中", "한", "\u1161"),
+        *("<s>", "<unk>", "<0x0A>", "\u2581", " " * 7),
     ]
     mixed = ["".join(draw.choices(pieces, k=n % 40)) for n in range(1500)]
+    mixed += [f"a{' ' * length}b" for length in (*range(70), 100_001)]
     points = [point for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     return mixed + ["".join(map(chr, draw.choices(points, k=30))) for _ in range(300)]
 
 
-@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def library_encodings(path, texts):
+    if path.suffix == ".json":
+        return Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    if path.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(path)).encode(texts)
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding(
+        path.stem, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    return list(map(encoding.encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("file", FILES)
 def test_counts_equal_those_of_the_library(spark, data_root, file):
     stored = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")).collect()
     texts = [*ODD_TEXTS, *awkward_texts(), *[row.text for row in stored]]
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], file)))
-    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    path = Path(os.environ["TOKENIZER_DIR"], file)
+    encodings = library_encodings(path, [text or "" for text in texts])
     counted = count_tokens(documents(spark, texts), file)
     assert_same_rows(counted.select("doc_id", "n_tokens"), enumerate(map(len, encodings)))
 
@@ -43,6 +67,14 @@ def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path):
         count_tokens(documents(spark, ["a"]), "other.json", str(tmp_path))
 
 
+def test_ranks_that_no_merges_lead_to_and_unknown_kinds_of_file_are_refused(tmp_path):
+    (tmp_path / "gap.tiktoken").write_bytes(base64.b64encode(b"abc") + b" 256\n")
+    with pytest.raises(ValueError, match="lower rank"):
+        read_vocabulary(tmp_path / "gap.tiktoken")
+    with pytest.raises(ValueError, match="vocab.txt"):
+        read_vocabulary(tmp_path / "vocab.txt")
+
+
 def test_other_columns_pass_through(spark):
     docs = documents(spark, [None, "", ""], [None, 1, 1])
     assert_passes_columns_through(

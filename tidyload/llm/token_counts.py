@@ -1,26 +1,20 @@
-"""Exact token counts under a byte-pair encoding, by merging many pre-tokens at once.
+"""Exact token counts under a byte-pair encoding.
 
-The pre-tokens of a chunk lie end to end in one array of symbols. In each step every pre-token
-merges its own lowest-ranked pair, wherever that occurs in it, and those with no pair left drop out.
-The symbols that survive are the tokens.
-
-Texts are first cut at spaces into pieces, and only pieces that the task has not seen are counted.
-The tokenizer file's own normalizer and pre-tokenizer turn those into pre-tokens.
+Texts are cut at spaces into pieces, and only pieces that the task has not seen are counted. Their
+pre-tokens are merged all at once in one array, each by its own lowest-ranked pair; see ``merging``.
 """
 
-import json
 import os
-import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidyload.llm.batches import over_texts
 from tidyload.llm.columns import with_fields
+from tidyload.llm.vocabularies import BYTE_LEVEL_PATTERN, Vocabulary, read_vocabulary
 from tidyload.llm.words import offsets_of, run_sums
 
 _CHUNK_BYTES = 2**22
@@ -28,15 +22,6 @@ _PIECES_PER_STEP = 2**15
 _MAX_REMEMBERED_PIECES = 2**19
 _MAX_REMEMBERED_LENGTH = 40
 
-_UNSUPPORTED_MODEL_OPTIONS = (
-    "dropout",
-    "unk_token",
-    "continuing_subword_prefix",
-    "byte_fallback",
-    "ignore_merges",
-)
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
-
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(point).encode()[-2:], "big")
@@ -45,87 +30,39 @@ _WIDE_SPACE_ENDS = [
 ]
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
-    """Add ``n_tokens``: how many tokens the ``tokenizers`` library would make of each ``text``.
+def count_tokens(
+    docs: DataFrame,
+    tokenizer_file: str,
+    folder: str | None = None,
+    split_pattern: str = BYTE_LEVEL_PATTERN,
+) -> DataFrame:
+    """Add ``n_tokens``: how many tokens the tokenizer's own library would make of each ``text``.
 
-    ``tokenizer_file`` is a JSON file of a BPE that splits at spaces, in ``folder`` or else in the
-    one that ``TOKENIZER_DIR`` names. Only the submitting machine reads it. No tokens are added or
-    cut off, and a special token's string counts as that one token. A null or empty text has none.
-    Each row is counted alone and whole, and a column named ``n_tokens`` is replaced.
+    ``tokenizer_file`` holds a BPE that splits at spaces: a ``.json`` file of ``tokenizers``, a
+    ``.model`` of ``sentencepiece``, or ``.tiktoken`` ranks, which go with ``split_pattern``. It
+    lies in ``folder`` or else in the one that ``TOKENIZER_DIR`` names, and only the submitting
+    machine reads it. No tokens are added or cut off. A special token's string counts as that one
+    token under a JSON file, and as ordinary text under the others.
+
+    A null or empty text has no tokens. Each row is counted alone and whole, and a column named
+    ``n_tokens`` is replaced.
     """
-    counter = TokenCounter(Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file))
+    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
+    counter = TokenCounter(read_vocabulary(path, split_pattern))
     n_tokens = over_texts("text", counter.count, pa.int64(), _CHUNK_BYTES)
     return with_fields(docs, F.struct(n_tokens.alias("n_tokens")))
 
 
-class MergeTable:
-    """The merges of a vocabulary: rows of left, right and merged symbol, in the order of rank."""
-
-    def __init__(self, merges: np.ndarray) -> None:
-        self.no_rank = len(merges)
-        self.merged = merges[:, 2]
-        made_at = np.full(merges.max(initial=0) + 1, -1)
-        np.maximum.at(made_at, self.merged, np.arange(len(merges)))
-        if (made_at[merges[:, :2]] >= np.arange(len(merges))[:, None]).any():
-            raise ValueError("a merge must rank after those that make its two parts")
-        pairs = np.append(merges[:, 0] << 32 | merges[:, 1], np.iinfo(np.int64).max)
-        self._ranks = np.argsort(pairs, kind="stable")
-        self._pairs = pairs[self._ranks]
-
-    def count_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge consecutive sequences of these ``lengths`` fully, and return their new lengths."""
-        counts = lengths.copy()
-        active = np.flatnonzero(lengths)
-        is_last = np.zeros(len(symbols), bool)
-        is_last[np.cumsum(lengths[active]) - 1] = True
-        ranks = self._ranks_at(np.arange(len(symbols)), symbols, is_last)
-        while len(active):
-            lengths = counts[active]
-            starts = offsets_of(lengths)[:-1]
-            lowest = np.minimum.reduceat(ranks, starts)
-            goes_on = lowest < self.no_rank
-            stays = np.repeat(goes_on, lengths)
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
-            counts[active] -= np.diff(np.searchsorted(at, starts), append=len(at))
-            active = active[goes_on]
-
-            is_new = np.zeros(len(symbols), bool)
-            is_new[at], is_last[at], stays[at + 1] = True, is_last[at + 1], False
-            symbols, ranks, is_last = symbols[stays], ranks[stays], is_last[stays]
-            at = np.flatnonzero(is_new[stays])
-            symbols[at] = self.merged[ranks[at]]
-            changed = np.concatenate([at - 1, at])
-            ranks[changed] = self._ranks_at(changed, symbols, is_last)
-        return counts
-
-    def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
-        """The rank of merging each of these symbols with the next one in its sequence."""
-        pairs = symbols[at] << 32 | symbols.take(at + 1, mode="clip")
-        found = np.searchsorted(self._pairs, pairs)
-        can_merge = (self._pairs[found] == pairs) & ~is_last[at]
-        return np.where(can_merge, self._ranks[found], self.no_rank)
-
-
 class TokenCounter:
-    """What a task needs of a tokenizer file, and a bounded memory of the pieces it has counted."""
-
-    def __init__(self, path: Path) -> None:
-        tokenizer = Tokenizer.from_str(path.read_text(encoding="utf-8"))
-        description = json.loads(tokenizer.to_str())
-        _check_supported(tokenizer, description)
-        model, vocabulary = description["model"], description["model"]["vocab"]
-        merges = [[vocabulary[part] for part in (a, b, a + b)] for a, b in model["merges"]]
-        self._merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3))
-        self._inner_symbols = _symbol_table(vocabulary, "")
-        self._final_symbols = _symbol_table(vocabulary, model["end_of_word_suffix"] or "")
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        specials = sorted((token["content"] for token in description["added_tokens"]), key=len)
-        self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
+    """A vocabulary, and a task's bounded memory of the pieces that it has counted."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
         self._known: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        pieces, offsets = _cut_at_spaces(texts)
+        pieces, offsets = _cut_at_spaces(self._vocabulary.prepare(texts))
         encoded = pieces.dictionary_encode()
         distinct = encoded.dictionary.to_pylist()
         counts = np.array([self._known.get(piece, -1) for piece in distinct], np.int64)
@@ -133,57 +70,16 @@ class TokenCounter:
         for first in range(0, len(unknown), _PIECES_PER_STEP):
             at = unknown[first : first + _PIECES_PER_STEP]
             new_pieces = [distinct[number] for number in at.tolist()]
-            counts[at] = self._count_pieces(new_pieces)
+            counts[at] = self._vocabulary.count(new_pieces)
             self._remember(new_pieces, counts[at].tolist())
         return pa.array(run_sums(counts[encoded.indices.to_numpy()], offsets))
 
-    def _count_pieces(self, pieces: list[str]) -> np.ndarray:
-        pre_tokens, offsets, n_specials = [], [0], []
-        for piece in pieces:
-            parts = self._special.split(piece)
-            for part in parts:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                pre_tokens += [token for token, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
-            offsets.append(len(pre_tokens))
-            n_specials.append(len(parts) - 1)
-        return run_sums(self._count_pre_tokens(pre_tokens), np.array(offsets)) + n_specials
-
-    def _count_pre_tokens(self, pre_tokens: list[str]) -> np.ndarray:
-        points = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), np.uint32)
-        offsets = offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
-        last = offsets[1:] - 1
-        symbols = self._inner_symbols.take(points, mode="clip")
-        symbols[last] = self._final_symbols.take(points[last], mode="clip")
-        in_vocabulary = symbols >= 0
-        return self._merges.count_symbols(symbols[in_vocabulary], run_sums(in_vocabulary, offsets))
-
     def _remember(self, pieces: list[str], counts: list[int]) -> None:
         if len(self._known) < _MAX_REMEMBERED_PIECES:
             pairs = zip(pieces, counts)
             self._known.update(pair for pair in pairs if len(pair[0]) <= _MAX_REMEMBERED_LENGTH)
 
 
-def _check_supported(tokenizer: Tokenizer, description: dict) -> None:
-    model = description["model"]
-    if model["type"] != "BPE" or any(model.get(name) for name in _UNSUPPORTED_MODEL_OPTIONS):
-        raise ValueError(f"the model must be a BPE without any of {_UNSUPPORTED_MODEL_OPTIONS}")
-    if not tokenizer.pre_tokenizer or len(tokenizer.pre_tokenizer.pre_tokenize_str("a b")) < 2:
-        raise ValueError("the pre-tokenizer must split at spaces")
-    for token in description["added_tokens"]:
-        is_normalized = token["normalized"] and tokenizer.normalizer
-        has_options = any(token[name] for name in _UNSUPPORTED_TOKEN_OPTIONS)
-        if is_normalized or has_options or " " in token["content"]:
-            raise ValueError(f"{token['content']!r} must match literally and hold no space")
-
-
-def _symbol_table(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
-    """The symbol of each code point when ``suffix`` follows it, or -1, as in the last place."""
-    symbols = {ord(token[0]): symbol for token, symbol in vocabulary.items() if token[1:] == suffix}
-    table = np.full(max(symbols) + 2, -1)
-    table[list(symbols)] = list(symbols.values())
-    return table
-
-
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that follows no other white space; also say where texts begin."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -198,9 +94,3 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, text_starts)
-
-
-def _without_overlaps(at: np.ndarray) -> np.ndarray:
-    """Of each run of adjacent places, as in ``aaaa``, keep every second one from the left."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-    return at[(at - run_starts) % 2 == 0]
