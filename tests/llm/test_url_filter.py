@@ -41,6 +41,16 @@ def test_the_trees_judge_urls_that_they_never_saw(spark):
     assert "Python" not in physical_plan(judged)
 
 
+def test_a_site_keeps_its_record_under_any_subdomain_user_or_port(spark):
+    sites = {f"{name}.co.test": n % 3 == 0 for n, name in enumerate(prose(60, "sites").split())}
+    known = [(f"https://{site}/{page}", bad) for site, bad in sites.items() for page in range(12)]
+    forms = ("https://new.{}/", "https://{}:8080/", "https://a.b@{}/", "https://{}./")
+    disguised = [(form.format(site), bad) for site, bad in sites.items() for form in forms]
+    model = train_url_model(spark.createDataFrame(known, LABELLED))
+    judged = judge_urls(spark.createDataFrame(disguised, LABELLED), model)
+    assert_same_rows(judged.select("url", F.col("verdict") == "block"), disguised)
+
+
 def test_hosts_paths_and_the_longest_rule(spark, untrained):
     long_path = "/fr/" + "é😀%20/" * 40_000
     cases = [

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_N_BINS = 32
+_N_QUANTILES = 32
+_N_GAPS = 8
+_N_BINS = _N_QUANTILES + _N_GAPS
 _LEARNING_RATE = 0.3
 _LEAF_PENALTY = 1.0
 _MIN_GAIN = 0.1
@@ -60,8 +62,7 @@ class BoostedTrees:
         bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         if not len(labels):
             return cls(bias, ())
-        edges = np.quantile(rows, np.linspace(0, 1, _N_BINS), axis=0, method="lower").T
-        edges[:, -1] = np.inf
+        edges = np.array([_bin_edges(values) for values in rows.T])
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
         log_odds, trees = np.full(len(labels), bias), []
         for _ in range(n_trees):
@@ -79,6 +80,18 @@ class BoostedTrees:
         return " + ".join([f"{self.bias!r}D", *[tree.sql(columns) for tree in self.trees]])
 
 
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Cut midway between neighbouring values, after the quantiles and in the widest gaps.
+
+    Quantiles alone can put both sides of the gap between two classes into one bin.
+    """
+    distinct = np.append(np.unique(values), np.inf)
+    quantiles = np.quantile(values, np.linspace(0, 1, _N_QUANTILES), method="lower")
+    widest = np.resize(np.argsort(-np.diff(distinct), kind="stable"), _N_GAPS)
+    at = np.sort(np.concatenate([np.searchsorted(distinct, quantiles), widest]))
+    return (distinct[at] + distinct[at + 1]) / 2
+
+
 def _grow_tree(
     bins: np.ndarray, edges: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int
 ) -> Tree:

@@ -28,7 +28,12 @@ SPAM_TERMS = (
 )
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_SUFFIX_LENGTHS = (1, 2)
+
+# A host without its user, its port and a closing dot, none of which makes it another site.
+_SITE = r"(?s)^(?:.*@)?+(.*?)\.?(?::[0-9]*+)?\z"
+
+# Three labels reach the site itself where its registry has two, as under co.uk.
+_SUFFIX_LENGTHS = (1, 2, 3)
 _N_FOLDS = 5
 
 
@@ -138,7 +143,7 @@ def _count_by_suffix(examples: DataFrame, length: int) -> Lookup:
     A URL is described without its own fold, or the trees would read its label off the counts.
     """
     elsewhere = [_fold() != fold for fold in range(_N_FOLDS)]
-    counts = examples.groupBy(F.substring_index("host", ".", -length).alias("suffix")).agg(
+    counts = examples.groupBy(_suffix(length).alias("suffix")).agg(
         F.array([F.count_if(rows) for rows in elsewhere]).alias(f"n_labelled_{length}"),
         F.array([F.count_if(rows & F.col("blocked")) for rows in elsewhere]).alias(
             f"n_blocked_{length}"
@@ -147,6 +152,10 @@ def _count_by_suffix(examples: DataFrame, length: int) -> Lookup:
     return Lookup(counts, ["suffix"])
 
 
+def _suffix(length: int) -> Column:
+    return F.substring_index(F.regexp_extract("host", _SITE, 1), ".", -length)
+
+
 def _fold() -> Column:
     return F.pmod(F.hash("url"), F.lit(_N_FOLDS))
 
@@ -170,7 +179,7 @@ def _with_features(urls: DataFrame, counts: Mapping[int, Lookup]) -> tuple[DataF
         "host_entropy": _entropy(host),
     }
     for length, lookup in counts.items():
-        urls = lookup.join(urls.withColumn("suffix", F.substring_index(host, ".", -length)))
+        urls = lookup.join(urls.withColumn("suffix", _suffix(length)))
         n_labelled, n_blocked = [
             F.coalesce(F.col(f"{name}_{length}")[_fold()], F.lit(0))
             for name in ("n_labelled", "n_blocked")
