@@ -6,9 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, assert_passes_columns_through, documents, words_in
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_passes_columns_through,
+    documents,
+    with_clashing_columns,
+    words_in,
+)
 from tests.support import assert_same_rows, physical_plan
-from tidyload.llm.mixing import cycling_weights, mix_sources, repeat_copies
+from tidyload.llm.mixing import cycling_weights, mix_manifest, mix_sources, repeat_copies
 from tidyload.llm.queries import training_mix
 
 
@@ -72,6 +78,15 @@ def test_odd_weights_sizes_and_ids(spark):
     assert_same_rows(repeat_copies(mixed).select("epoch"), [(1,), (2,), (3,)] * 3)
 
 
+def test_a_manifest_lists_the_same_mix_without_reading_the_texts_again(spark):
+    texts = [*ODD_TEXTS[:8], *["w " * (n % 9) for n in range(92)]]
+    docs = documents(spark, texts, [None, *range(49)] * 2, ["a", None, "b"])
+    manifest = training_mix(with_clashing_columns(docs, "size", "copies"), mix_manifest)
+    assert_same_rows(manifest, training_mix(docs).select(manifest.columns).collect())
+    assert "text" not in physical_plan(manifest)
+    assert not training_mix(docs.limit(0), mix_manifest).collect()
+
+
 def test_documents_are_neither_sorted_nor_sent_to_python(spark):
     plan = physical_plan(training_mix(documents(spark, ["a b", "c"])))
     assert not [node for node in ("Sort", "Python", "hashpartitioning") if node in plan]

@@ -17,10 +17,11 @@ from tidyload.llm.columns import restore, set_aside, words_of
 from tidyload.operators.frames import compute_once
 from tidyload.operators.lookup import Lookup, join_null_safe, lookup_join
 from tidyload.operators.ordering import running_total
-from tidyload.scratch import materialize, materialize_measured, materialize_result
+from tidyload.scratch import materialize, materialize_measured, materialize_result, release
 
 _HASH_BITS = 60
 _BITS_PER_LEVEL = 10
+_RESULTS = ("size", "source_size", "target", "copies")
 
 
 def mix_sources(
@@ -43,26 +44,32 @@ def mix_sources(
     repeated weights add up, and one without a positive weight gets nothing. Columns with the four
     names are replaced.
     """
-    if volume < 0 or max_epochs < 1:
-        raise ValueError("volume must not be negative, and max_epochs must be at least 1")
-    size = F.size(words_of("text")) if size is None else size
-    work = set_aside(
-        docs,
-        source=F.col("source"),
-        size=F.greatest(size.cast("long"), F.lit(0)),
-        draw=F.shiftrightunsigned(row_hash("doc_id", "text", seed=seed), 64 - _HASH_BITS),
-    )
+    _check_budget(volume, max_epochs)
+    measures = _measures(size, seed)
+    work = set_aside(docs, **measures)
+    sizes = materialize(work.select(*measures))
+    plan = _plan_sources(sizes, weights, volume, max_epochs)
+    release(sizes)
+    return restore(_with_copies(compute_once(work, ["size"]), plan), docs, *_RESULTS)
 
-    def plan_sources() -> DataFrame:
-        sizes = materialize(work.select("source", "size", "draw"))
-        targets = _targets(sizes, weights, volume, max_epochs)
-        return join_null_safe(targets, _thresholds(sizes, targets), ["source"], "left")
 
-    plan = materialize_result(docs.sparkSession, plan_sources)
-    once_more = (F.col("draw") < F.col("threshold")).cast("long")
-    copies = F.when(F.col("size") > 0, F.col("epochs") + once_more).otherwise(0)
-    mixed = lookup_join(compute_once(work, ["size"]), plan, ["source"]).withColumn("copies", copies)
-    return restore(mixed, docs, "size", "source_size", "target", "copies")
+def mix_manifest(
+    docs: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_epochs: int = 1,
+    size: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``mix_sources`` with only ``doc_id``, ``source`` and the four added columns.
+
+    That takes one scan of the texts instead of two.
+    """
+    _check_budget(volume, max_epochs)
+    measures = [measure.alias(name) for name, measure in _measures(size, seed).items()]
+    sizes = materialize(docs.select("doc_id", *measures))
+    plan = _plan_sources(sizes, weights, volume, max_epochs)
+    return _with_copies(sizes, plan).select("doc_id", "source", *_RESULTS)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -79,6 +86,38 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _check_budget(volume: float, max_epochs: int) -> None:
+    if volume < 0 or max_epochs < 1:
+        raise ValueError("volume must not be negative, and max_epochs must be at least 1")
+
+
+def _measures(size: Column | None, seed: int) -> dict[str, Column]:
+    size = F.size(words_of("text")) if size is None else size
+    return {
+        "source": F.col("source"),
+        "size": F.greatest(size.cast("long"), F.lit(0)),
+        "draw": F.shiftrightunsigned(row_hash("doc_id", "text", seed=seed), 64 - _HASH_BITS),
+    }
+
+
+def _plan_sources(
+    sizes: DataFrame, weights: DataFrame, volume: float, max_epochs: int
+) -> DataFrame:
+    """Store each source's ``target``, with the whole ``epochs`` and the ``threshold`` it takes."""
+
+    def plan() -> DataFrame:
+        targets = _targets(sizes, weights, volume, max_epochs)
+        return join_null_safe(targets, _thresholds(sizes, targets), ["source"], "left")
+
+    return materialize_result(sizes.sparkSession, plan)
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    once_more = (F.col("draw") < F.col("threshold")).cast("long")
+    copies = F.when(F.col("size") > 0, F.col("epochs") + once_more).otherwise(0)
+    return lookup_join(rows, plan, ["source"]).withColumn("copies", copies)
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Each source's ``target``, as whole ``epochs`` and the ``budget`` that is left after them."""
     sources, measures = materialize_measured(

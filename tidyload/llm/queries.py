@@ -12,7 +12,7 @@ from tidyload.llm.columns import or_empty
 from tidyload.llm.decontamination import flag_contaminated
 from tidyload.llm.html_text import extract_main_text
 from tidyload.llm.licenses import scan_licenses
-from tidyload.llm.mixing import cycling_weights, mix_sources
+from tidyload.llm.mixing import cycling_weights, mix_manifest, mix_sources
 from tidyload.llm.near_duplicates import group_near_duplicates
 from tidyload.llm.pii.redaction import find_personal_data
 from tidyload.llm.pii.spans import CERTAIN_KINDS
@@ -73,7 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the ``training_mix`` takes of each document."""
-    mixed = training_mix(read_table(spark, data_dir, "documents"))
+    mixed = training_mix(read_table(spark, data_dir, "documents"), mix_manifest)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -117,9 +117,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_mix(docs: DataFrame) -> DataFrame:
+def training_mix(docs: DataFrame, mix: Callable[..., DataFrame] = mix_sources) -> DataFrame:
     """Mix to 150% of the words, with sources weighted 3, 1, 2 in turn and two epochs at most."""
-    return mix_sources(docs, cycling_weights(docs, (3, 1, 2)), volume=1.5, max_epochs=2)
+    return mix(docs, cycling_weights(docs, (3, 1, 2)), volume=1.5, max_epochs=2)
 
 
 def equivalent_sql(job: Callable[[SparkSession, str], DataFrame]) -> str | None:
