@@ -3,4 +3,6 @@
 Strict patterns with checksums give spans that are always redacted. Loose patterns propose many
 more, which may overlap. Boosted trees score those by their format and the words around them, the
 scores are calibrated for each kind on held-out examples, and the probable spans are redacted too.
+
+A person's name is found only where a title, a greeting or a field's label announces it.
 """

@@ -13,10 +13,10 @@ from tidyload.llm.pii.examples import made_up_examples
 from tidyload.llm.pii.features import span_features
 from tidyload.llm.pii.spans import KINDS, Span, proposed_spans
 
-_N_TREES = 50
-_DEPTH = 4
+_N_TREES = 60
+_DEPTH = 5
 _HOLD_OUT_EVERY = 4
-_DEFAULT_TEXTS = 6000
+_DEFAULT_TEXTS = 8000
 _CALIBRATION_STEPS = 50
 
 Example = tuple[str, Sequence[Span]]

@@ -10,9 +10,18 @@ import uuid
 from collections.abc import Iterator
 
 from tidyload.llm.pii.features import CUES, HARMLESS_CUES
-from tidyload.llm.pii.spans import KEY_PREFIXES, KINDS, Span, iban_remainder, luhn_sum
-
-# The characters that each placeholder in a shape stands for. A tilde stands for a word.
+from tidyload.llm.pii.spans import (
+    ANYBODY,
+    KEY_PREFIXES,
+    SALUTATIONS,
+    SHORT_TITLES,
+    Span,
+    iban_remainder,
+    luhn_sum,
+)
+
+# The characters that each placeholder in a shape stands for. A tilde stands for a word, and an
+# ampersand for a capitalized one.
 _PLACEHOLDERS = {
     "#": string.digits,
     "%": "0123456789abcdef",
@@ -32,6 +41,10 @@ _EVIDENT = {
     "iban": ["DE00" + "#" * 18, "DE00 #### #### #### #### ##", "ES00" + " ####" * 5],
     "national_id": ["1##-##-####", "4##-##-####", "5##-##-####"],
     "secret": ["AKIA" + "^" * 16] * 4 + [prefix + "*" * 32 for prefix in KEY_PREFIXES],
+    "address": [
+        *("### & Street", "#### & & Avenue", "##B & Road", "# & Lane", "## & St", "##, rue &"),
+        *("# avenue de la &", "&straße ##", "&weg #a", "& Platz #", "Calle & ##", "Plaza de &, #"),
+    ],
 }
 
 # Shapes that are personal data after a word that says so, and harmless otherwise.
@@ -42,6 +55,29 @@ _AMBIGUOUS = {
     "secret": ["%" * 32, "%" * 40, "%" * 64, "*" * 10, "*" * 24, "*" * 40, "^" * 40, "~####"],
 }
 
+# Shapes that are told apart only by a phrase: for each kind its shapes, the phrases that make them
+# personal data, and phrases that look as if they did.
+_ANNOUNCED = {
+    "name": (
+        ["&", "& &", "& &", "& & &", "& &-&", "& J. &", "& von &", "& O'&", "& Mc&"],
+        [
+            *[f"{title.title()}{end}" for title in SHORT_TITLES for end in (". ", " ")],
+            *[f"{salutation.title()} " for salutation in SALUTATIONS],
+            *["my name is ", "her name is ", "Name: ", "full name: ", "last name: "] * 2,
+            *("Surname: ", "Patient: ", "Signed: ", "Nom : ", "Nombre: "),
+        ],
+        ["product name: ", "File name: ", "company name is ", "project name is ", "Note: "],
+    ),
+    "birth_date": (
+        ["0#/1#/19##", "#.#.19##", "20##-0#-1#", "1# May 19##", "#. Juni 19##", "March 2#, 20##"],
+        [
+            *("born ", "born on ", "date of birth: ", "birth date: ", "DOB: ", "birthday is "),
+            *("née le ", "date de naissance : ", "geboren am ", "nacido el "),
+        ],
+        ["published on ", "Date: ", "due date: ", "updated ", "le ", "am "],
+    ),
+}
+
 _HARMLESS = [
     *("0#/1#/20##", "0#.0#.19##", "20##-0#-1# 0#:##:##", "1#:##:##", "0.######", "0#", "0####"),
     *("#.#.3##.#", "9##.##.7##.#", "978-#-###-#####-#", "#### #### #### #### #### ####"),
@@ -49,6 +85,8 @@ _HARMLESS = [
     *("AB##" + "#" * 12, "+#.##", "+## ##", "## @ #.##", "key: ~~", "token = ~.~()"),
     *("#" * 20, "#" * 30, "0" * 80, "#" * 200, "####_####_####_####_####", "~_~_~"),
     *("~.org/~/~-~", "#/_~/~/~", "~~-~~"),
+    *("## & &", "#### &", "# ~ &", "& ##", "& & ####", "&, #", "~: &", "~: & &", "~: & & &"),
+    *[f"Dear {anybody.title()}" for anybody in ANYBODY],
 ]
 
 
@@ -70,16 +108,18 @@ def made_up_examples(n_texts: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
 
 def _entry(draw: random.Random) -> tuple[str | None, str, str]:
     """A kind, or None for something harmless; the words that lead up to it; and its value."""
+    if draw.random() < 0.2:
+        return _announced_entry(draw)
     choice = draw.random()
     if choice < 0.35:
-        kind = draw.choice(KINDS)
+        kind = draw.choice(list(_EVIDENT))
         value = _with_checksum(kind, _fill(draw.choice(_EVIDENT[kind]), draw))
         return kind, draw.choice(["", _lead(CUES[kind], draw), _lead([_word(draw)], draw)]), value
     harmless_lead = draw.choice(["", _lead(HARMLESS_CUES, draw), _lead([_word(draw)], draw)])
-    if choice < 0.75:
+    if choice < 0.7:
         kind = draw.choice(list(_AMBIGUOUS))
         value = _fill(draw.choice(_AMBIGUOUS[kind]), draw)
-        if choice < 0.55:
+        if choice < 0.525:
             return kind, _lead(CUES[kind], draw), value
         return None, harmless_lead, value
     if choice < 0.98:
@@ -87,6 +127,15 @@ def _entry(draw: random.Random) -> tuple[str | None, str, str]:
     return None, harmless_lead, str(uuid.UUID(int=draw.getrandbits(128)))
 
 
+def _announced_entry(draw: random.Random) -> tuple[str | None, str, str]:
+    kind = draw.choice(list(_ANNOUNCED))
+    shapes, personal_leads, harmless_leads = _ANNOUNCED[kind]
+    value = _fill(draw.choice(shapes), draw)
+    if draw.random() < 0.5:
+        return kind, draw.choice(personal_leads), value
+    return None, draw.choice([*harmless_leads, *[f"{_word(draw)}: "] * 3]), value
+
+
 def _lead(cues: list[str] | tuple[str, ...], draw: random.Random) -> str:
     return draw.choice(cues) + draw.choice([" ", ": ", " = ", "=", " is ", " number ", " no. "])
 
@@ -103,6 +152,8 @@ def _fill(shape: str, draw: random.Random) -> str:
     def part(symbol: str) -> str:
         if symbol == "~":
             return draw.choice(cases)(_word(draw))
+        if symbol == "&":
+            return _word(draw).title()
         return draw.choice(choices.get(symbol, symbol))
 
     return "".join(map(part, shape))

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from tidyload.llm.pii.spans import KINDS, Span, is_valid
+from tidyload.llm.pii.spans import KINDS, SALUTATIONS, SHORT_TITLES, Span, is_valid
 
 # Words that announce each kind of personal data, in English, French, German and Spanish.
 CUES = {
@@ -15,13 +15,17 @@ CUES = {
     "iban": "iban account bank transfer compte konto cuenta".split(),
     "national_id": "ssn social security taxpayer passport passeport ausweis pasaporte".split(),
     "secret": "password passwd pwd secret token key apikey bearer passwort contraseña".split(),
+    "name": [*SHORT_TITLES, *SALUTATIONS, *"name surname patient signed nom nombre".split()],
+    "address": "address lives ship adresse habite anschrift wohnt dirección vive".split(),
+    "birth_date": "born birth birthday dob né née naissance geboren nacido nacimiento".split(),
 }
 
-# Words that announce numbers and codes which identify things rather than people.
+# Words that announce numbers, codes and names which identify things rather than people.
 HARMLESS_CUES = (
     *"order invoice tracking serial sku ref item part isbn ean commande rechnung pedido".split(),
     *"version build commit revision sha256 md5 checksum digest uuid".split(),
     *"total price population timestamp date time".split(),
+    *"product file company project".split(),
 )
 
 _CONTEXT_CHARS = 48

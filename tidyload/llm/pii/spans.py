@@ -7,10 +7,25 @@ from typing import NamedTuple
 import regex
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "iban", "national_id", "secret")
+KINDS = (*CERTAIN_KINDS, "iban", "national_id", "secret", "name", "address", "birth_date")
+
+# What stands before a person's name, and what streets are called, in English, French, German and
+# Spanish. The German words for streets end a compound.
+SHORT_TITLES = "mr mrs ms dr prof mme mlle sr sra".split()
+SALUTATIONS = "dear miss monsieur madame herr frau señor señora".split()
+_STREET_WORDS = (
+    *"street st avenue ave road rd lane drive boulevard blvd way court place square".split(),
+    *"rue chemin allée calle avenida plaza paseo".split(),
+)
+_STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "gasse", "allee")
+
+# Words by which a letter addresses nobody in particular.
+ANYBODY = "sir madam customer reader friend friends colleagues team all user".split()
+
+_NAME_LEAD = rf"\b(?i:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(SALUTATIONS)}|name is) "
 
 # Every pattern below stays in one line and needs one of these, so other lines need no search.
-TRIGGER = r"[0-9@=:]|[\[({][Aa][Tt]|[A-Za-z_+/-]{20}"
+TRIGGER = r"[0-9@=:]|[\[({][Aa][Tt]|[A-Za-z_+/-]{20}|" + _NAME_LEAD
 
 # An address begins where its run of characters does, or where the last match ended. Trying the rest
 # of a run could find nothing new, and would take quadratic time.
@@ -27,6 +42,14 @@ _AT = r"(?:@| @ | ?[\[({]at[\])}] ?)"
 _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?)"
 _AREA_CODE = r"(?:\(\d{3}\) ?|\d{3}[ .-]?)"
 _SECRET_NAME = "(?:password|passwd|pwd|secret|token|key)"
+_PROPER_WORD = r"(?:\p{Lu}['’]?\p{Lu}?\p{Ll}++){1,2}+\b"
+_PARTICLE = r"(?:(?:de la|del|des|de|du|van|von|\p{Lu}\.) )?"
+_PROPER_NAME = rf"{_PARTICLE}{_PROPER_WORD}(?:[ -]{_PARTICLE}{_PROPER_WORD}){{0,2}}"
+_BEFORE_NAME = rf""" (?=["']?\p{{Lu}})(?<=: |{_NAME_LEAD})["']?(?!{_NAME_LEAD})"""
+_HOUSE_NUMBER = r"(?<![\w.])[0-9]{1,5}+[A-Za-z]?\b(?![.,][0-9])"
+_YEAR = r"(?:19|20)[0-9]{2}"
+_DATE = rf"(?:\d\d?([./-])\d\d?\1{_YEAR}|{_YEAR}-\d\d-\d\d)\b"
+_DIGIT_GROUPS = r"(?:[ ./-]?(?:\(\d{1,4}\)|\d{2,8}+)){1,5}\b"
 _PROPOSED = [
     (kind, regex.compile(pattern))
     for kind, pattern in [
@@ -36,11 +59,16 @@ _PROPOSED = [
         ("card", r"(?a)(?<!\d)\d{13,19}(?!\d)"),
         ("card", r"(?a)(?<!\d)\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})(?!\d)"),
         ("phone", rf"(?a)(?<![\w+])(?:\+?\d{{1,3}}[ .-])?{_AREA_CODE}\d{{3}}[ .-]?\d{{4}}\b"),
-        ("phone", r"(?a)(?<![\w+])[+0]\d{1,4}+(?:[ ./-]?(?:\(\d{1,4}\)|\d{2,8}+)){1,5}\b"),
+        ("phone", rf"(?a)(?<![\w+])(?!{_DATE})[+0]\d{{1,4}}+{_DIGIT_GROUPS}"),
         ("iban", r"(?a)\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"),
         ("national_id", r"(?a)(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?![\w-])"),
         ("secret", r"(?<![\w+/-])[A-Za-z0-9_+/-]{20,}+={0,2}"),
         ("secret", rf"""(?i){_SECRET_NAME}["']? ?[:=] ?["']?\K[^\s"',;]{{6,}}"""),
+        ("name", rf"{_BEFORE_NAME}\K{_PROPER_NAME}"),
+        ("address", rf"{_HOUSE_NUMBER},? (?:\p{{Ll}}++ )?{_PROPER_NAME}"),
+        ("address", rf"(?=\p{{Lu}})\b{_PROPER_NAME},? {_HOUSE_NUMBER}"),
+        ("birth_date", rf"(?a)\b{_DATE}"),
+        ("birth_date", rf"\b(?:\d\d?\.? \p{{L}}{{3,10}}|\p{{Lu}}\p{{Ll}}++ \d\d?,) {_YEAR}\b"),
     ]
 ]
 _NOT_DIGITS = regex.compile("[^0-9]+")
@@ -75,7 +103,7 @@ def proposed_spans(text: str, lines: Stretches = _WHOLE_TEXT) -> list[Span]:
 
 
 def is_valid(kind: str, value: str) -> bool:
-    """Whether a value has the length, ranges or checksum that its kind demands."""
+    """Whether a value has the length, ranges, checksum or words that its kind demands."""
     digits = _NOT_DIGITS.sub("", value)
     match kind:
         case "ip" if ":" in value:
@@ -92,6 +120,11 @@ def is_valid(kind: str, value: str) -> bool:
             return bool(_SOCIAL_SECURITY_NUMBER.fullmatch(digits))
         case "secret":
             return value.startswith(KEY_PREFIXES)
+        case "name":
+            return value.lower() not in ANYBODY
+        case "address":
+            words = value.lower().replace(",", "").split()
+            return any(word in _STREET_WORDS or word.endswith(_STREET_ENDINGS) for word in words)
     return True
 
 
