@@ -2,8 +2,10 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 
@@ -62,6 +64,28 @@ def plan_nodes(frame, name):
     return [node for node in nodes if node.nodeName() == name]
 
 
+@contextmanager
+def measured_work(spark):
+    """Yield an object that afterwards has the ``shuffled_rows`` and ``tasks`` of the block."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+
+    # Stages are numbered in order, so two marks enclose even those that a stream's thread ran.
+    def mark(name):
+        context.setLocalProperty("spark.jobGroup.id", tag + name)
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(tracker.getJobInfo(tracker.getJobIdsForGroup(tag + name)[0]).stageIds)
+
+    first = mark("start")
+    yield work
+    numbers = filter(tracker.getStageInfo, range(first + 1, mark("end")))
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.tasks = [stage.numCompleteTasks() for stage in stages]
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [(index, value) for index, value in enumerate(row) if isinstance(value, float)]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.text import fold_code, value_shape
 from tidyload.models.cells import band, cell_of
-from tidyload.operators.frames import null_pattern, stack
+from tidyload.operators.frames import compute_once, null_pattern
 from tidyload.operators.frequencies import value_counts
-from tidyload.operators.lookup import lookup_join
+from tidyload.operators.lookup import Lookup, lookup_join
 from tidyload.operators.ordering import running_total
+from tidyload.operators.sparse_lookup import sparse_join
 from tidyload.plans.feeds import SALES, has_mixed_signs, is_unbalanced
 from tidyload.scratch import materialize
 
@@ -27,7 +28,7 @@ _UNITS = 1000
 def score_sales(sales: DataFrame) -> DataFrame:
     """Add a unique ``row_id``, the ``anomaly_score`` and its largest aspect, ``main_reason``."""
     sales = store_with_ids(sales)
-    return sales.join(unusual_rows(sales), "row_id", "left").select(
+    return sparse_join(sales, Lookup(unusual_rows(sales), ["row_id"])).select(
         *sales.columns,
         F.coalesce("anomaly_score", F.lit(0.0)).alias("anomaly_score"),
         "main_reason",
@@ -42,16 +43,9 @@ def store_with_ids(sales: DataFrame) -> DataFrame:
 def unusual_rows(sales: DataFrame) -> DataFrame:
     """Return ``row_id``, ``anomaly_score`` and ``main_reason`` of each surprising sale."""
     aspects = _aspects()
-    observations = [
-        {
-            "aspect": F.lit(index),
-            "context": cell_of([F.lit(index), *context]),
-            "cell": cell_of([F.lit(index), *context, value]),
-        }
-        for index, (value, context) in enumerate(aspects.values())
-    ]
-    observed = stack(sales, observations, keep=["row_id"]).where(F.isnotnull("cell"))
-    surprises = lookup_join(observed, _surprising_cells(observed), ["cell"], "inner")
+    observed = _observations(sales, list(aspects.values()))
+    surprising = Lookup(_surprising_cells(observed), ["cell"])
+    surprises = sparse_join(observed.drop("context"), surprising, "inner")
     surprise_then_aspect = F.col("surprise") * len(aspects) + F.col("aspect")
     return surprises.groupBy("row_id").agg(
         (F.sum("surprise") / _UNITS).alias("anomaly_score"),
@@ -67,6 +61,27 @@ def rank_sales(scored: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("running", "anomaly_rank").drop("everything", "total")
 
 
+def _observations(sales: DataFrame, aspects: list[tuple[Column, list[Column]]]) -> DataFrame:
+    """Return ``row_id``, ``aspect``, ``context`` and ``cell`` for each aspect that a sale has.
+
+    Values are computed once, ahead of their hashes, and those are exploded as plain numbers.
+    """
+    values, contexts, cells = {}, [], []
+    for index, (value, context) in enumerate(aspects):
+        own = {f"_value_{index}_{at}": part for at, part in enumerate([*context, value])}
+        view = [F.lit(index), *map(F.col, own)]
+        values |= own
+        contexts.append(cell_of(view[:-1]))
+        cells.append(cell_of(view))
+    return (
+        compute_once(sales.withColumns(values).select("row_id", *values), list(values))
+        .select("row_id", F.array(*contexts).alias("contexts"), F.array(*cells).alias("cells"))
+        .select("row_id", "contexts", F.posexplode_outer("cells").alias("aspect", "cell"))
+        .where(F.isnotnull("cell"))
+        .select("row_id", "aspect", F.get("contexts", "aspect").alias("context"), "cell")
+    )
+
+
 def _surprising_cells(observed: DataFrame) -> DataFrame:
     counts = materialize(value_counts(observed, "context", "cell"))
     contexts = counts.groupBy("context").agg((F.max("n_rows") * _ORDINARY_SHARE).alias("ordinary"))

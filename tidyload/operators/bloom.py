@@ -10,15 +10,23 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import fingerprint
-from tidyload.operators.lookup import lookup_join
+from tidyload.operators.lookup import HASH_TABLE_BYTES_PER_ROW, broadcast_limit, lookup_join
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _ROWS_PER_BLOCK = 16
 
+# A broadcast holds a block's number twice: as the key, and beside the words.
+_BROADCAST_BYTES_PER_BLOCK = 8 * (2 + len(_WORDS)) + HASH_TABLE_BYTES_PER_ROW
+
+
+def broadcast_capacity(spark: SparkSession) -> int:
+    """Return the most ``expected_rows`` of a filter that is probed without moving any row."""
+    return broadcast_limit(spark) // _BROADCAST_BYTES_PER_BLOCK * _ROWS_PER_BLOCK
+
 
 def build_bloom_filter(rows: DataFrame, columns: Sequence[str], expected_rows: int) -> DataFrame:
     """Summarize ``rows``, which may repeat. ``expected_rows`` is at least their distinct number."""
