@@ -6,18 +6,27 @@ id is also looked up under each id that it may misspell, and one without a credi
 Inside such a group every subset of the remaining six values forms a block, and a row is compared
 with the best row of each of its blocks. Whichever values a copy shares with its original, that
 block holds both, so the search returns a row that agrees with the copy at least as well.
+
+The groups of one store and product are a family. Its rows are shuffled once and its blocks formed
+inside one task, unless it has too many rows for that: then its blocks are spread over the cluster.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import row_hash
+from tidyload.matching.family_blocks import pair_with_best_rows
 from tidyload.operators.frames import compute_once, stack
 from tidyload.operators.frequencies import value_counts
-from tidyload.operators.lookup import Lookup, lookup_join
+from tidyload.operators.lookup import Lookup, lookup_join, split_off_hot_keys
+from tidyload.operators.sparse_lookup import flag_possible_matches, sparse_join
 from tidyload.plans.feeds import AMOUNTS, SALES, TEXT_COLUMNS, is_unbalanced
 from tidyload.scratch import materialize
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 _DETAILS = ("store_location", "product_category", *AMOUNTS)
 
 # A kind of difference counts contradicting, garbled, respelled and lost values: 0, 1 or more.
@@ -52,17 +61,16 @@ def store_readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def closest_better_rows(rows: DataFrame, scores: DataFrame) -> DataFrame:
+def closest_better_rows(rows: DataFrame, score: Scorer) -> DataFrame:
     """Return each ``node`` with the less damaged ``peer`` that differs least from it, and how.
 
-    ``rows`` are sales with ``node``, ``store``, ``other_stores``, ``product`` and ``day``, and
-    ``scores`` has the ``anomaly_score`` of the unusual nodes.
+    ``rows`` are sales with ``node``, ``store``, ``other_stores``, ``product`` and ``day``. Given
+    sales with a ``row_id``, ``score`` returns the ``anomaly_score`` of the unusual ones.
     """
-    members = _contested_members(rows, scores)
-    sales = Lookup(members.select("node", "sale").dropDuplicates(["node"]), ["node"])
-    pairs = sales.join(materialize(_candidates(members)), "inner")
-    turned = pairs.withColumnsRenamed({"node": "copy", "sale": "row"})
-    compared = sales.join(turned.withColumnRenamed("peer", "node"), "inner")
+    members, crowded = split_off_hot_keys(_contested_members(rows, score), ["family"])
+    compared = _compare_within_tasks(members)
+    if crowded is not None:
+        compared = compared.unionByName(_compare_across_tasks(crowded))
 
     row, other = F.col("row"), F.col("sale")
     has_own_price = row["is_balanced"]
@@ -71,38 +79,71 @@ def closest_better_rows(rows: DataFrame, scores: DataFrame) -> DataFrame:
     comparison = F.struct(_kind_of_difference(row, other).alias("kind"), other["damage"], "node")
     return (
         compared.where(~F.coalesce(has_own_price, F.lit(False)))
+        .select("copy", comparison.alias("comparison"))
         .groupBy("copy")
-        .agg(F.min(comparison).alias("closest"))
+        .agg(F.min("comparison").alias("closest"))
         .select(F.col("copy").alias("node"), "closest.kind", F.col("closest.node").alias("peer"))
     )
 
 
-def _contested_members(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Store the members of each ``group`` in which some row ``seeks`` a peer and is not alone."""
+def _contested_members(rows: DataFrame, score: Scorer) -> DataFrame:
+    """Return the rows under each ``family`` in which they may find a peer or be one.
+
+    That takes another row of the same day, or one without a day. A few lone rows pass as well.
+    """
     readings = F.array_prepend(F.coalesce("other_stores", F.array()), F.col("store"))
-    sale_of = ["read_as", "product", F.coalesce(F.least(*AMOUNTS) < 0, F.lit(False))]
-    is_dated = F.isnotnull("day")
-    groups = [
-        {"group": F.when(is_dated, row_hash(*sale_of, "day")), "seeks": is_dated},
-        {"group": row_hash(*sale_of), "seeks": ~is_dated},
-    ]
-    read = rows.withColumn("read_as", F.explode(readings))
-    members = stack(read, groups, keep=read.columns).where(F.isnotnull("group"))
-    contested = (
-        members.groupBy("group")
-        .agg(((F.count("*") > 1) & F.bool_or("seeks")).alias("is_contested"))
-        .where("is_contested")
-    )
-    spellings = F.struct(*[_spelling(name).alias(name) for name in (*TEXT_COLUMNS, *AMOUNTS)])
-    sale = F.struct(
+    family = row_hash("read_as", "product", F.coalesce(F.least(*AMOUNTS) < 0, F.lit(False)))
+    read = rows.withColumn("read_as", F.explode(readings)).select(
+        "node",
         *SALES.names,
-        spellings.alias("spellings"),
-        (~is_unbalanced()).alias("is_balanced"),
-        _damage().alias("damage"),
+        family.alias("family"),
+        F.isnotnull("day").alias("is_dated"),
+        F.isnotnull("other_stores").alias("is_suspect"),
+        F.coalesce(F.col("read_as") == F.col("store"), F.lit(False)).alias("is_own_group"),
     )
-    scored = lookup_join(lookup_join(members, contested, ["group"], "left_semi"), scores, ["node"])
-    is_own = (F.col("read_as") == F.col("store")).alias("is_own_group")
-    return materialize(scored.select("node", "group", "seeks", is_own, sale.alias("sale")))
+    flagged = read.withColumn("family_day", _family_day())
+    contested = {
+        "family_day": value_counts(flagged.where("is_dated"), "family_day").where("n_rows > 1"),
+        "family": value_counts(flagged.where("NOT is_dated"), "family"),
+    }
+    for key, groups in contested.items():
+        groups = materialize(groups.select(key))
+        flagged = flag_possible_matches(flagged, groups, [key], f"in_{key}")
+    members = materialize(flagged.where("in_family_day OR in_family").select(*read.columns))
+    unusual = score(_once_each(members).withColumnRenamed("node", "row_id"))
+    scores = Lookup(unusual.select(F.col("row_id").alias("node"), "anomaly_score"), ["node"])
+    scored = sparse_join(members, scores)
+    return scored.withColumn("damage", _damage()).drop("anomaly_score", "is_suspect")
+
+
+def _once_each(members: DataFrame) -> DataFrame:
+    """One row per ``node``. Only one with a suspect store can be in several families."""
+    suspect = members.where("is_suspect").dropDuplicates(["node"])
+    return members.where("NOT is_suspect").unionByName(suspect).select("node", *SALES.names)
+
+
+def _compare_within_tasks(members: DataFrame) -> DataFrame:
+    """Return each ``copy`` and its ``row`` beside the ``node`` and ``sale`` of each candidate."""
+    gathered = members.repartition("family").sortWithinPartitions("family")
+    described = gathered.withColumns({"family_day": _family_day(), "sale": _sale()})
+    details = _detail_hashes()
+    hashed = compute_once(described.drop(*SALES.names), ["sale"]).withColumns(details)
+    return pair_with_best_rows(hashed, list(details))
+
+
+def _compare_across_tasks(members: DataFrame) -> DataFrame:
+    """Like ``_compare_within_tasks``, for families of any size."""
+    is_dated = F.col("is_dated")
+    groups = [
+        {"group": F.when(is_dated, _family_day()), "seeks": is_dated},
+        {"group": F.col("family"), "seeks": ~is_dated},
+    ]
+    grouped = stack(members.withColumn("sale", _sale()), groups, ["node", "is_own_group", "sale"])
+    members = materialize(grouped.where(F.isnotnull("group")))
+    sales = Lookup(members.select("node", "sale").dropDuplicates(["node"]), ["node"])
+    pairs = sales.join(materialize(_candidates(members)), "inner")
+    turned = pairs.withColumnsRenamed({"node": "copy", "sale": "row"})
+    return sales.join(turned.withColumnRenamed("peer", "node"), "inner")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -110,7 +151,7 @@ def _candidates(members: DataFrame) -> DataFrame:
 
     Values in which a whole group agrees cannot divide it, so they make no blocks.
     """
-    details = {f"_{name}": row_hash(F.col(f"sale.spellings.{name}")) for name in _DETAILS}
+    details = _detail_hashes()
     members = members.withColumns({**details, "damage": F.col("sale.damage")}).drop("sale")
     varying = sum((F.min(h) != F.max(h)).cast("int") * 2**bit for bit, h in enumerate(details))
     divisible = (
@@ -141,11 +182,29 @@ def _candidates(members: DataFrame) -> DataFrame:
     return found.where(F.col("least_damage") < F.col("damage")).select("node", "peer").distinct()
 
 
+def _family_day() -> Column:
+    return row_hash("family", "date")
+
+
+def _sale() -> Column:
+    """All that is needed to compare a row with another."""
+    spellings = F.struct(*[_spelling(name).alias(name) for name in (*TEXT_COLUMNS, *AMOUNTS)])
+    is_balanced = (~is_unbalanced()).alias("is_balanced")
+    return F.struct(*SALES.names, spellings.alias("spellings"), is_balanced, "damage")
+
+
+def _detail_hashes() -> dict[str, Column]:
+    return {
+        f"_{name}": row_hash(F.col(f"sale.spellings.{name}"), seed=seed)
+        for seed, name in enumerate(_DETAILS)
+    }
+
+
 def _damage() -> Column:
     """One number that orders rows by suspect store, lost day, lost values, oddness and hash."""
     digits_and_bases = [
-        (F.isnotnull("other_stores"), 2),
-        (F.isnull("day"), 2),
+        (F.col("is_suspect"), 2),
+        (~F.col("is_dated"), 2),
         (sum(F.isnull(name).cast("int") for name in SALES.names), 2**4),
         (F.least(F.coalesce("anomaly_score", F.lit(0.0)) * 1000, F.lit(2**19 - 1)), 2**19),
         (F.pmod(row_hash(*SALES.names), F.lit(2**38)), 2**38),

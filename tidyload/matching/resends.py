@@ -6,6 +6,8 @@ discount are, while the share of resends does not depend on that. Expectation ma
 difference to learn both rates for every kind of damage, with no labels.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,11 @@ from tidyload.functions.text import fold_code
 from tidyload.matching.resend_search import N_KINDS, closest_better_rows, store_readings
 from tidyload.matching.spellings import cluster_product_ids
 from tidyload.models.anomalies import store_with_ids, unusual_rows
-from tidyload.models.cells import CELL_KEY, band, explode_cells
+from tidyload.models.cells import CellCounts, band
 from tidyload.operators.components import connected_components
 from tidyload.operators.frequencies import value_counts
-from tidyload.operators.lookup import lookup_join
+from tidyload.operators.lookup import Lookup
+from tidyload.operators.sparse_lookup import sparse_join
 from tidyload.plans.feeds import SALES, is_unbalanced
 from tidyload.scratch import materialize, materialize_result
 
@@ -38,14 +41,14 @@ def link_resends(sales: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     def link() -> DataFrame:
         rows = _describe(sales)
-        peers = closest_better_rows(rows, unusual_rows(sales).withColumnRenamed("row_id", "node"))
-        cases = materialize(_coincidence_chances(rows, sales.count()).join(peers, "node", "left"))
+        peers = closest_better_rows(rows, partial(unusual_rows, sales))
+        cases = _count_cases(_coincidence_chances(rows, peers, sales.count()))
         links = cases.select("node", "peer", _learn_probability(cases).alias("link_probability"))
         links = links.where(F.col("link_probability") > threshold)
         linked = connected_components(links).join(links, "node", "left")
         return linked.select(F.col("node").alias("row_id"), "component", "link_probability")
 
-    linked = lookup_join(sales, materialize_result(sales.sparkSession, link), ["row_id"])
+    linked = sparse_join(sales, Lookup(materialize_result(sales.sparkSession, link), ["row_id"]))
     sale_id = F.coalesce("component", "row_id").alias("sale_id")
     return linked.select(*SALES.names, sale_id, "link_probability")
 
@@ -58,7 +61,7 @@ def best_versions(linked: DataFrame) -> DataFrame:
         .groupBy("sale_id")
         .agg(F.count("*").alias("n_copies"), F.min("link_probability").alias("link_probability"))
     )
-    best = lookup_join(linked.where(is_best).drop("link_probability"), copies, ["sale_id"])
+    best = sparse_join(linked.where(is_best).drop("link_probability"), Lookup(copies, ["sale_id"]))
     n_versions = (1 + F.coalesce("n_copies", F.lit(0))).alias("n_versions")
     return best.select(*SALES.names, n_versions, "link_probability")
 
@@ -69,15 +72,16 @@ def _describe(sales: DataFrame) -> DataFrame:
         sales.sparkSession,
         lambda: cluster_product_ids(sales).where(F.col("product_id") != F.col("canonical_id")),
     )
-    rows = lookup_join(sales, typos.select("product_id", "canonical_id"), ["product_id"]).select(
+    places = {"store": fold_code(F.col("store_id")), "town": F.lower("store_location")}
+    readings = Lookup(store_readings(sales.withColumns(places)), ["town", "store"])
+    products = Lookup(typos.select("product_id", "canonical_id"), ["product_id"])
+    rows = sparse_join(sales, products).select(
         *SALES.names,
         F.col("row_id").alias("node"),
-        fold_code(F.col("store_id")).alias("store"),
-        F.lower("store_location").alias("town"),
         F.coalesce("canonical_id", "product_id").alias("product"),
         _credible_day(sales).alias("day"),
     )
-    return lookup_join(rows, store_readings(rows), ["town", "store"])
+    return sparse_join(rows.withColumns(places), readings)
 
 
 def _credible_day(sales: DataFrame) -> Column:
@@ -88,18 +92,33 @@ def _credible_day(sales: DataFrame) -> Column:
     return F.when(number.between(low - margin, high + margin), F.col("date"))
 
 
-def _coincidence_chances(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Return each row's ``symptoms``, and the ``chance`` that an unrelated sale looks like it."""
+def _coincidence_chances(rows: DataFrame, peers: DataFrame, n_rows: int) -> DataFrame:
+    """Return each row's ``symptoms``, and the ``chance`` that an unrelated sale looks like it.
+
+    The rows that are among the ``peers`` also have their ``node``, ``peer`` and ``kind``.
+    """
     date_symptom = F.when(F.isnull("date"), 1).when(F.isnull("day"), 2).otherwise(0)
     amount_symptom = F.coalesce(is_unbalanced(), F.lit(True)).cast("int")
     symptoms = (date_symptom * 2 + amount_symptom) * 2 + F.isnotnull("other_stores").cast("int")
     likeliest_store = F.coalesce(F.get("other_stores", 0), "store")
     percent_off = F.rint(F.try_divide("discount", "mrp") * 100)
     views = [[likeliest_store], [F.col("product")], [F.col("day")], [percent_off]]
-    cells = explode_cells(rows.withColumn("symptoms", symptoms), views, "node", "symptoms")
-    counted = lookup_join(cells, value_counts(cells, *CELL_KEY), CELL_KEY)
-    expected_sales = n_rows * F.exp(F.sum(F.log(F.col("n_rows") / n_rows)))
-    return counted.groupBy("node", "symptoms").agg((-F.expm1(-expected_sales)).alias("chance"))
+    counts = CellCounts(views, rows, n_rows)
+    cells = counts.describe(rows.withColumn("symptoms", symptoms), ["node", "symptoms"])
+    paired = sparse_join(cells, Lookup(peers, ["node"]))
+    counted = counts.look_up(paired.withColumn("node", F.when(F.isnotnull("peer"), F.col("node"))))
+    log_shares = [F.coalesce(F.log(F.col(name) / n_rows), F.lit(0.0)) for name in counts.names]
+    chance = -F.expm1(-(n_rows * F.exp(sum(log_shares))))
+    return counted.select("node", "peer", "kind", "symptoms", chance.alias("chance"))
+
+
+def _count_cases(chances: DataFrame) -> DataFrame:
+    """Store each row with a peer, but of the others only the ``n_rows`` per ``band`` of chance."""
+    chance_band = F.greatest(band(F.col("chance"), _CHANCE_BAND_WIDTH), F.lit(-200))
+    banded = chances.withColumns(
+        {"band": chance_band, "chance": F.when(F.isnotnull("peer"), F.col("chance"))}
+    )
+    return materialize(value_counts(banded, *banded.columns))
 
 
 def _learn_probability(cases: DataFrame) -> Column:
@@ -107,9 +126,8 @@ def _learn_probability(cases: DataFrame) -> Column:
 
     The fit needs only counts per symptoms, kind and band of chance, a fixed grid at any size.
     """
-    chance_band = F.greatest(band(F.col("chance"), _CHANCE_BAND_WIDTH), F.lit(-200)).alias("band")
     kind = F.coalesce("kind", F.lit(-1))
-    counts = sorted(value_counts(cases, "symptoms", kind, chance_band).collect())
+    counts = sorted(cases.groupBy("symptoms", kind, "band").agg(F.sum("n_rows")).collect())
     rates = [
         _fit_rates([count[1:] for count in counts if count.symptoms == symptoms])
         for symptoms in range(_N_SYMPTOMS)

@@ -40,11 +40,16 @@ def store_with_ids(sales: DataFrame) -> DataFrame:
     return materialize(sales.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def unusual_rows(sales: DataFrame) -> DataFrame:
-    """Return ``row_id``, ``anomaly_score`` and ``main_reason`` of each surprising sale."""
+def unusual_rows(sales: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Return ``row_id``, ``anomaly_score`` and ``main_reason`` of each surprising sale.
+
+    All ``sales`` tell what is usual, even if scores are wanted only ``among`` some of them.
+    """
     aspects = _aspects()
     observed = _observations(sales, list(aspects.values()))
     surprising = Lookup(_surprising_cells(observed), ["cell"])
+    if among is not None:
+        observed = _observations(among, list(aspects.values()))
     surprises = sparse_join(observed.drop("context"), surprising, "inner")
     surprise_then_aspect = F.col("surprise") * len(aspects) + F.col("aspect")
     return surprises.groupBy("row_id").agg(

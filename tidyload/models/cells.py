@@ -2,7 +2,7 @@
 
 A view is a list of expressions that describe a row, such as its product and price band. Rows that
 agree in them share a cell of that view. One table holds the cells of all views, so that training is
-one aggregation and predicting is one join.
+one aggregation. Predicting is one join per view, and only large views make the rows move.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.operators.frames import stack
-from tidyload.operators.lookup import Lookup
+from tidyload.operators.frequencies import value_counts
+from tidyload.operators.lookup import HASH_TABLE_BYTES_PER_ROW, Lookup, broadcast_limit, lookup_join
+from tidyload.scratch import materialize
 
 CELL_KEY = ("view", "cell")
 
+_BYTES_PER_COUNT = 3 * 8 + HASH_TABLE_BYTES_PER_ROW
+
 
 def band(value: Column, width: float) -> Column:
     """Number bands on a logarithmic scale, each about ``width`` wide; null unless above zero."""
@@ -35,6 +39,54 @@ def explode_cells(rows: DataFrame, views: Sequence[Sequence[Column]], *keep: str
     return stack(rows, cells, keep).where(F.col("cell").isNotNull())
 
 
+class CellTable:
+    """A value per cell, stored view by view so that the views with few cells are broadcast."""
+
+    def __init__(self, views: Sequence[Sequence[Column]], cells: DataFrame, value: str) -> None:
+        """``cells`` has ``view``, ``cell`` and the column ``value``."""
+        self.names = [f"_{value}_{index}" for index in range(len(views))]
+        self._cells = {f"_cell_{index}": cell_of(view) for index, view in enumerate(views)}
+        cells = materialize(cells.select(*CELL_KEY, value))
+        self._lookups = [
+            Lookup(cells.where(F.col("view") == index).drop("view").toDF(key, name), [key])
+            for index, (key, name) in enumerate(zip(self._cells, self.names))
+        ]
+
+    def describe(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Reduce each row to ``keep`` and its cell in each view."""
+        return rows.select(*keep, *[cell.alias(key) for key, cell in self._cells.items()])
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Replace the cells of described rows by their values, in ``names``; null if unknown."""
+        large_first = sorted(self._lookups, key=lambda lookup: lookup.is_broadcast)
+        for position, lookup in enumerate(large_first):
+            # Looking for hot keys would otherwise repeat the shuffle of the join before.
+            if position and not lookup.is_broadcast:
+                rows = materialize(rows)
+            rows = self._join(rows, lookup).drop(*lookup.keys)
+        return rows
+
+    def _join(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        return lookup.join(rows)
+
+
+class CellCounts(CellTable):
+    """The number of rows in each cell. Even in a large view, only the rows of rare cells move."""
+
+    def __init__(self, views: Sequence[Sequence[Column]], rows: DataFrame, n_rows: int) -> None:
+        super().__init__(views, value_counts(explode_cells(rows, views), *CELL_KEY), "n_rows")
+        # However the rows are spread, the cells with more rows than this fit in a broadcast.
+        self._frequent = n_rows * _BYTES_PER_COUNT / max(1, broadcast_limit(rows.sparkSession))
+
+    def _join(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        if lookup.is_broadcast:
+            return lookup.join(rows)
+        _, count = lookup.table.columns
+        found = lookup_join(rows, lookup.table.where(F.col(count) > self._frequent), lookup.keys)
+        rare = lookup.join(found.where(F.isnull(count)).drop(count))
+        return found.where(F.isnotnull(count)).unionByName(rare)
+
+
 class BackoffModel:
     """Answers from the first view, in order from specific to general, whose cell was learned."""
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.functions.hashing import fingerprint
+from tidyload.operators.frequencies import value_counts
+from tidyload.operators.sparse_lookup import flag_possible_matches
+from tidyload.scratch import materialize
 
 
 def one_edit_links(
@@ -24,19 +27,27 @@ def one_edit_links(
     length = F.length(text)
     # One row turns into many here, so even a few texts are spread over all cores first.
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    gaps = texts.repartition(n_cores, text, *within).select(
+    gaps = materialize(texts.repartition(n_cores, text, *within)).select(
         F.col(node).alias("node"),
         fingerprint(*within).alias("surroundings"),
         F.col(text).alias("filling"),
         F.explode(F.array_remove(F.array(length, length + 1), 0)).alias("width"),
     )
     # Narrowing a gap over n characters to sqrt(n) first costs n^1.5 hashing instead of n^2.
-    gaps = _narrow(_narrow(gaps, exponent=0.5), exponent=0)
+    gaps = _narrow(_drop_unshared(_narrow(gaps, exponent=0.5)), exponent=0)
     first = F.min("node").over(Window.partitionBy("high", "low"))
     links = gaps.select("node", "surroundings.*").select("node", first.alias("peer"))
     return links.where(F.col("node") != F.col("peer"))
 
 
+def _drop_unshared(gaps: DataFrame) -> DataFrame:
+    """Drop most gaps whose surroundings no other text has, as none of their parts can link it."""
+    keyed = gaps.withColumn("key", F.col("surroundings.high"))
+    shared = materialize(value_counts(keyed, "key").where(F.col("n_rows") > 1).select("key"))
+    flagged = flag_possible_matches(keyed, shared, ["key"], "may_be_shared")
+    return flagged.where("may_be_shared").select(*gaps.columns)
+
+
 def _narrow(gaps: DataFrame, exponent: float) -> DataFrame:
     """Cut each gap into gaps of ``width ** exponent``, moving the rest into their surroundings.
 
