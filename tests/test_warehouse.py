@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import tidyload
+from tests.many_sales import SMALL_BROADCASTS, many_sales
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, measured_work
 from tidyload.catalog import equivalent_sql, jobs
 from tidyload.operators.cleaner import clean
 from tidyload.plans.feeds import SALES, SALES_SCHEMA, daily_feed
-from tidyload.sources.parquet import empty_partitions
+from tidyload.session import session_settings
+from tidyload.sources.parquet import ParquetTarget, empty_partitions
 from tidyload.warehouse import queries
 from tidyload.warehouse.compaction import DatedTable
+from tidyload.warehouse.curation import load_curated
 from tidyload.warehouse.star_schema import StarSchema
 from tidyload.warehouse.versions import VersionedTable
 
@@ -64,6 +67,21 @@ def test_curation_equals_the_sql_of_its_stages_in_turn(spark, odd_dir):
     assert_same_rows(queries.curated_sales_load(spark, odd_dir), expected)
 
 
+def test_curation_does_not_shuffle_all_rows_again_after_each_stage(spark, tmp_path):
+    sales = many_sales(spark, n_products=200, n_days=200)
+    raw = sales.select(*[F.col(name).cast("string") for name in SALES.names]).toDF(*SALES.raw_names)
+    first_day = raw.where("sale_date = '2024-01-01'")
+    damages = {"store_location": "Prt Ash", "product_category": "", "sp": "", "cp": ""}
+    for name, damage in damages.items():
+        raw = raw.union(first_day.withColumn(name, F.lit(damage)))
+    target = ParquetTarget(str(tmp_path / "curated"))
+    with session_settings(spark, SMALL_BROADCASTS), measured_work(spark) as work:
+        counts = load_curated(raw, target)
+    assert list(counts.values()) == [40_800, 40_800, 40_800, 40_600, 40_400, 40_200, 40_000]
+    assert_same_rows(target.read(spark), sales.collect())
+    assert work.shuffled_rows < 3 * counts["raw"]
+
+
 def test_curating_nothing_leaves_an_empty_target(spark, empty_dir):
     curated = queries.curated_sales_load(spark, empty_dir)
     assert curated.columns == SALES.names and curated.isEmpty()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidyload.operators.comparison import sieve
 from tidyload.operators.frames import null_pattern
-from tidyload.operators.lookup import join_null_safe, lookup_join
-from tidyload.scratch import materialize_measured
+from tidyload.operators.lookup import Lookup, join_null_safe
+from tidyload.operators.sparse_lookup import sparse_join
+from tidyload.scratch import ensure_materialized
 
 _MAX_OPTIONAL_COLUMNS = 16
 
@@ -24,9 +25,7 @@ def drop_covered_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if len(optional) > _MAX_OPTIONAL_COLUMNS:
         raise ValueError(f"at most {_MAX_OPTIONAL_COLUMNS} columns may stand beside the keys")
     own, other = F.col("_nulls"), F.col("_pattern")
-    marked, found = materialize_measured(
-        rows.withColumn("_nulls", null_pattern(optional)), n_incomplete=F.count_if(own != 0)
-    )
+    marked = ensure_materialized(rows).withColumn("_nulls", null_pattern(optional))
     incomplete = marked.where(own != 0)
 
     def blanked(name: str) -> Column:
@@ -34,10 +33,10 @@ def drop_covered_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     patterns = incomplete.select(*keys, own.alias("_pattern")).distinct()
     shadows = (
-        lookup_join(marked, patterns, keys, "inner")
+        sparse_join(marked, Lookup(patterns, keys), "inner")
         .where((other != own) & (other.bitwiseAND(own) == own))
         .select(*keys, *map(blanked, optional))
-        .transform(sieve, incomplete, found["n_incomplete"])
+        .transform(sieve, incomplete, incomplete.count())
         .distinct()
     )
     uncovered = join_null_safe(incomplete, shadows, rows.columns, "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidyload.operators.frequencies import commonest, value_counts
 from tidyload.operators.lookup import lookup_join
-from tidyload.scratch import materialize
+from tidyload.scratch import ensure_materialized
 
 
 def fill_amounts(sales: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def fill_text(sales: DataFrame) -> DataFrame:
 
     ``location_filled`` and ``category_filled`` tell where. Only rows with a gap are joined.
     """
-    sales = materialize(sales)
+    sales = ensure_materialized(sales)
     has_gap = F.isnull("store_location") | F.isnull("product_category")
     filled = (
         sales.where(has_gap)

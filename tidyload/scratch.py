@@ -31,6 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _current_folder(rows.sparkSession))
 
 
+def ensure_materialized(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but a table that is in scratch already is not copied."""
+    return rows if rows in _table_folders else materialize(rows)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named aggregates over the rows as they are written."""
     observation = Observation()

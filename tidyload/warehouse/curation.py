@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.matching.spellings import cluster_locations, cluster_product_ids
 from tidyload.operators.cleaner import clean
 from tidyload.operators.covering import drop_covered_rows
-from tidyload.operators.lookup import lookup_join
+from tidyload.operators.lookup import Lookup
+from tidyload.operators.sparse_lookup import sparse_join
 from tidyload.plans.feeds import SALES, SALES_WITH_RECOVERY
 from tidyload.plans.gap_filling import fill_amounts, fill_text
 from tidyload.scratch import materialize_result, release
@@ -26,7 +27,7 @@ def load_curated(raw: DataFrame, target: ParquetTarget) -> dict[str, int]:
         "recovered": partial(clean, spec=SALES_WITH_RECOVERY),
         "product ids unified": lambda sales: _respelled(sales, cluster_product_ids(sales)),
         "locations unified": lambda sales: _respelled(sales, cluster_locations(sales)),
-        "texts filled": lambda sales: fill_text(sales).select(*SALES.names).distinct(),
+        "texts filled": _with_texts_filled,
         "amounts filled": _with_amounts_filled,
         "partial duplicates dropped": partial(drop_covered_rows, keys=SALES.keys),
     }
@@ -44,8 +45,14 @@ def load_curated(raw: DataFrame, target: ParquetTarget) -> dict[str, int]:
 def _respelled(sales: DataFrame, clusters: DataFrame) -> DataFrame:
     spelling, _, canonical, _ = clusters.columns
     changes = clusters.where(F.col(spelling) != F.col(canonical)).select(spelling, canonical)
-    joined = lookup_join(sales, changes, [spelling])
-    return joined.withColumn(spelling, F.coalesce(canonical, spelling)).drop(canonical).distinct()
+    joined = sparse_join(sales, Lookup(changes, [spelling]))
+    respelled = joined.withColumn(spelling, F.coalesce(canonical, spelling))
+    return _merge_equal_rows(respelled, is_changed=F.isnotnull(canonical))
+
+
+def _with_texts_filled(sales: DataFrame) -> DataFrame:
+    is_changed = F.col("location_filled") | F.col("category_filled")
+    return _merge_equal_rows(fill_text(sales), is_changed)
 
 
 def _with_amounts_filled(sales: DataFrame) -> DataFrame:
@@ -54,4 +61,14 @@ def _with_amounts_filled(sales: DataFrame) -> DataFrame:
         name: F.when(F.col("filled") == name, F.round(name, _DECIMALS)).otherwise(F.col(name))
         for name in ("mrp", "discount", "sp")
     }
-    return fill_amounts(sales).withColumns(rounded).select(*SALES.names).distinct()
+    return _merge_equal_rows(fill_amounts(sales).withColumns(rounded), F.isnotnull("filled"))
+
+
+def _merge_equal_rows(sales: DataFrame, is_changed: Column) -> DataFrame:
+    """Return the distinct sales after a stage that began with distinct ones.
+
+    The rows that it left alone still differ from each other, so they need not be shuffled again.
+    """
+    changed = Lookup(sales.where(is_changed).select(*SALES.names).distinct(), SALES.names)
+    unchanged = sales.where(~is_changed).select(*SALES.names)
+    return sparse_join(unchanged, changed, "left_anti").unionByName(changed.table)
