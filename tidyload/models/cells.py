@@ -92,11 +92,13 @@ class BackoffModel:
 
     def __init__(self, views: Sequence[Sequence[Column]], answers: DataFrame) -> None:
         """``answers`` has ``view``, ``cell`` and ``answer``. The last view must be empty."""
-        self._views = views
-        self._answers = Lookup(answers.select(*CELL_KEY, "answer"), CELL_KEY)
+        self._answers = CellTable(views, answers, "answer")
 
     def answer(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return ``keep``, which must tell the rows apart, and ``answer``; null if untrained."""
-        offers = self._answers.join(explode_cells(rows, self._views, *keep))
-        learned_view = F.when(F.col("answer").isNotNull(), F.col("view"))
-        return offers.groupBy(*keep).agg(F.min_by("answer", learned_view).alias("answer"))
+        names = self._answers.names
+        views = [F.when(F.isnotnull(name), index) for index, name in enumerate(names)]
+        offers = self._answers.look_up(self._answers.describe(rows, keep)).select(
+            *keep, F.coalesce(*names).alias("answer"), F.coalesce(*views).alias("view")
+        )
+        return offers.groupBy(*keep).agg(F.min_by("answer", "view").alias("answer"))
