@@ -66,7 +66,10 @@ def plan_nodes(frame, name):
 
 @contextmanager
 def measured_work(spark):
-    """Yield an object that afterwards has the ``shuffled_rows`` and ``tasks`` of the block."""
+    """Yield an object that afterwards has the ``shuffled_rows`` and ``tasks`` of the block.
+
+    Its ``shuffled_bytes_per_task`` is the most that the tasks of any stage read on average.
+    """
     context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
 
@@ -84,6 +87,9 @@ def measured_work(spark):
     stages = [store.lastStageAttempt(number) for number in numbers]
     work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     work.tasks = [stage.numCompleteTasks() for stage in stages]
+    work.shuffled_bytes_per_task = max(
+        stage.shuffleReadBytes() / max(1, stage.numCompleteTasks()) for stage in stages
+    )
 
 
 def _order(row):

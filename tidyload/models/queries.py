@@ -9,9 +9,10 @@ from tidyload.models import anomalies, volume, wrong_amounts
 from tidyload.models.category import CategoryModel
 from tidyload.models.cost import CostModel
 from tidyload.operators.cleaner import clean, repair
-from tidyload.plans.feeds import SALES, clean_export, daily_feed
+from tidyload.plans.feeds import SALES, clean_export, daily_feed, raw_export
 from tidyload.scratch import materialize
 from tidyload.sources.parquet import read_table
+from tidyload.task_sizes import small_tasks
 
 # The day after the full export ends.
 FORECAST_START = date(2024, 3, 4)
@@ -19,18 +20,20 @@ FORECAST_START = date(2024, 3, 4)
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn categories from the export's amounts, and predict one for every row of the feed."""
-    model = CategoryModel(clean_export(spark, data_dir))
-    predictions = materialize(model.predict(_repaired_arrivals(spark, data_dir), "arrival_id"))
-    _report("Category accuracy", model.evaluate(predictions))
+    with small_tasks(raw_export(spark, data_dir), daily_feed(spark, data_dir)):
+        model = CategoryModel(clean_export(spark, data_dir))
+        predictions = materialize(model.predict(_repaired_arrivals(spark, data_dir), "arrival_id"))
+        _report("Category accuracy", model.evaluate(predictions))
     return predictions
 
 
 def estimate_missing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn cost prices from the export, and estimate one for every feed row with a list price."""
-    model = CostModel(clean_export(spark, data_dir))
-    arrivals = _repaired_arrivals(spark, data_dir)
-    predictions = materialize(model.predict(arrivals, "arrival_id"))
-    _report("Median relative error of cost", model.evaluate(predictions, arrivals))
+    with small_tasks(raw_export(spark, data_dir), daily_feed(spark, data_dir)):
+        model = CostModel(clean_export(spark, data_dir))
+        arrivals = _repaired_arrivals(spark, data_dir)
+        predictions = materialize(model.predict(arrivals, "arrival_id"))
+        _report("Median relative error of cost", model.evaluate(predictions, arrivals))
     return predictions
 
 

@@ -108,7 +108,8 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full sales export: the nine feed columns as text."""
-    return read_table(spark, data_dir, "raw_transactions").select(*SALES.raw_names)
+    export = read_table(spark, data_dir, "raw_transactions", small_splits=True)
+    return export.select(*SALES.raw_names)
 
 
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +125,4 @@ def clean_export_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake's log of the daily feed: ``arrival_id``, ``arrived_at`` and the nine columns."""
-    return read_table(spark, data_dir, "daily_transactions")
+    return read_table(spark, data_dir, "daily_transactions", small_splits=True)

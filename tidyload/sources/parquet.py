@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.sources import filesystem
+from tidyload.task_sizes import read_in_small_splits
 
 _NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, small_splits: bool = False
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder.
+
+    ``small_splits`` suits tasks that hold all the rows they read, as in removing duplicates.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    return read_in_small_splits(spark, path) if small_splits else spark.read.parquet(path)
 
 
 @dataclass(frozen=True)
