load_with_quarantine: join only the rows that can be removed

Symptom: load_with_quarantine's cost jumped once the repeated sales outgrew a broadcast; on a feed of 9.8 million rows it went over its disk limit.
Evidence: The whole feed was repaired three times and shuffled a second time with its raw values. Shuffle was 53 MB on 1.0 million rows, and already 1,478 MB, with 215 CPU seconds and 1.36 GB of disk, when the run on 9.8 million was stopped.
Fix: A Bloom filter of the repeated sales' store, product and day picks the rows that may be duplicates. Only those and the keyless rows are repaired in full again and go through the same exact join.
Effect: at 1 GB of input CPU 723 -> 614 s, shuffle 2.04 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 219 -> 168 MB; at 6 GB of input CPU 2740 -> 2025 s, shuffle 12.17 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 5.81 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 222 MB; with hot keys, at 1 GB of input CPU 624 -> 542 s, shuffle 0.63 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.92 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tidyload.operators.cleaner import clean, repair, repair_keyed
 from tidyload.operators.frames import all_present
 from tidyload.operators.lookup import Lookup, lookup_join
+from tidyload.operators.sparse_lookup import flag_possible_matches
 from tidyload.plans.feeds import SALES
 from tidyload.plans.full_load import LoadMismatch, Target, count_rows
-from tidyload.scratch import materialize
+from tidyload.scratch import materialize, transient_tables
 from tidyload.sources.parquet import empty_partitions, write_partitioned
 
 
@@ -19,17 +20,18 @@ def load_and_quarantine(arrivals: DataFrame, target: Target, quarantine: Target)
     ``no_product_id`` or ``duplicate``. A duplicate names the earliest equal row, which was kept, in
     ``kept_arrival_id``. The load fails unless the two outputs add up to the input.
     """
+    spark = arrivals.sparkSession
     first_arrival = F.min_by("arrival_id", F.struct("arrived_at", "arrival_id"))
-    sales = materialize(
-        repair_keyed(arrivals, SALES, keep=["arrival_id", "arrived_at"])
-        .groupBy(*SALES.names)
-        .agg(first_arrival.alias("kept_arrival_id"), F.count("*").alias("n_copies"))
-    )
-    target.replace(sales.select(*SALES.names))
-    repeated = sales.where(F.col("n_copies") > 1).drop("n_copies")
-    quarantine.replace(_removed_rows(arrivals, repeated))
+    with transient_tables(spark):
+        sales = materialize(
+            repair_keyed(arrivals, SALES, keep=["arrival_id", "arrived_at"])
+            .groupBy(*SALES.names)
+            .agg(first_arrival.alias("kept_arrival_id"), F.count("*").alias("n_copies"))
+        )
+        target.replace(sales.select(*SALES.names))
+        repeated = materialize(sales.where(F.col("n_copies") > 1).drop("n_copies"))
+        quarantine.replace(_removed_rows(arrivals, repeated))
 
-    spark = arrivals.sparkSession
     n_input = arrivals.count()
     n_clean, n_removed = count_rows(spark, target), count_rows(spark, quarantine)
     summary = f"{n_input} rows arrived, {n_clean} were loaded and {n_removed} quarantined"
@@ -67,19 +69,32 @@ def publish_passing_deliveries(
 
 
 def _removed_rows(arrivals: DataFrame, repeated: DataFrame) -> DataFrame:
-    rows = repair(arrivals, SALES, keep=["arrival_id", F.struct(*SALES.raw_names).alias("raw")])
+    suspects = _suspect_rows(arrivals, repeated)
+    rows = repair(suspects, SALES, keep=["arrival_id", F.struct(*SALES.raw_names).alias("raw")])
     reason = (
         F.when(F.isnull("store_id"), "no_store_id")
         .when(F.isnull("product_id"), "no_product_id")
         .when(F.col("arrival_id") != F.col("kept_arrival_id"), "duplicate")
     )
     return (
-        lookup_join(rows, repeated, SALES.names)
+        lookup_join(materialize(rows), repeated, SALES.names)
         .select("arrival_id", "raw.*", reason.alias("reason"), "kept_arrival_id")
         .where(F.col("reason").isNotNull())
     )
 
 
+def _suspect_rows(arrivals: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The raw rows that lack a key, or may share store, product and day with a repeated sale.
+
+    No other row can be removed, so the others are neither repaired in full again nor shuffled.
+    """
+    compared = [*SALES.keys, "date"]
+    raw = F.struct("arrival_id", *SALES.raw_names).alias("raw")
+    rows = repair(arrivals, SALES, keep=[raw]).select("raw", *compared)
+    flagged = flag_possible_matches(rows, repeated, compared, "may_repeat")
+    return flagged.where(F.col("may_repeat") | ~all_present(SALES.keys)).select("raw.*")
+
+
 def _judge_deliveries(arrivals: DataFrame, limit_percent: int) -> DataFrame:
     deliveries = repair(arrivals, SALES, keep=["arrival_day"]).groupBy("arrival_day")
     counts = deliveries.agg(
