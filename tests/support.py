@@ -68,7 +68,8 @@ def plan_nodes(frame, name):
 def measured_work(spark):
     """Yield an object that afterwards has the ``shuffled_rows`` and ``tasks`` of the block.
 
-    Its ``shuffled_bytes_per_task`` is the most that the tasks of any stage read on average.
+    Its ``shuffled_bytes_per_task`` is the most that the tasks of any stage read on average, and
+    ``read_rows`` counts the rows of all scans.
     """
     context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
@@ -86,6 +87,7 @@ def measured_work(spark):
     numbers = filter(tracker.getStageInfo, range(first + 1, mark("end")))
     stages = [store.lastStageAttempt(number) for number in numbers]
     work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.read_rows = sum(stage.inputRecords() for stage in stages)
     work.tasks = [stage.numCompleteTasks() for stage in stages]
     work.shuffled_bytes_per_task = max(
         stage.shuffleReadBytes() / max(1, stage.numCompleteTasks()) for stage in stages

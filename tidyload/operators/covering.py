@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.operators.comparison import sieve
+from tidyload.functions.hashing import row_hash
+from tidyload.operators.comparison import sieve, sieve_capacity
 from tidyload.operators.frames import null_pattern
 from tidyload.operators.lookup import Lookup, join_null_safe
-from tidyload.operators.sparse_lookup import sparse_join
-from tidyload.scratch import ensure_materialized
+from tidyload.operators.sparse_lookup import flag_possible_matches, sparse_join
+from tidyload.scratch import ensure_materialized, materialize
 
 _MAX_OPTIONAL_COLUMNS = 16
 
@@ -19,25 +20,53 @@ def drop_covered_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows are never paired. Each key lists the patterns of nulls that occur among its rows, at most
     2^n for n other columns. Every row is blanked to each pattern that hides more than its own, and
-    an incomplete row is covered if it equals one of these shadows.
+    an incomplete row is covered if it equals one of these shadows. Both sides are filtered by each
+    other's hashes first, so that only possible matches are shuffled for the exact comparison.
     """
     optional = [name for name in rows.columns if name not in keys]
     if len(optional) > _MAX_OPTIONAL_COLUMNS:
         raise ValueError(f"at most {_MAX_OPTIONAL_COLUMNS} columns may stand beside the keys")
-    own, other = F.col("_nulls"), F.col("_pattern")
     marked = ensure_materialized(rows).withColumn("_nulls", null_pattern(optional))
-    incomplete = marked.where(own != 0)
+    incomplete = materialize(marked.where("_nulls != 0"))
+    shadows = materialize(_possibly_among(_shadows(marked, incomplete, keys, optional), incomplete))
+
+    flagged = flag_possible_matches(incomplete, shadows, rows.columns, "_suspect")
+    suspects, others = flagged.where("_suspect"), flagged.where("NOT _suspect")
+    cleared = join_null_safe(suspects, shadows.distinct(), rows.columns, "left_anti")
+    uncovered = others.unionByName(cleared).drop("_suspect")
+    return marked.where("_nulls = 0").unionByName(uncovered).drop("_nulls")
+
+
+def _shadows(
+    marked: DataFrame, incomplete: DataFrame, keys: Sequence[str], optional: Sequence[str]
+) -> DataFrame:
+    """Blank each row to the patterns of its key that hide more than its own.
+
+    An incomplete row can only cover rows with several nulls, so it looks up a shorter list than a
+    complete one. Lists are found by hash; a collision only adds shadows, which keep their own keys.
+    """
+    own, other = F.col("_nulls"), F.col("_pattern")
+
+    def list_for(is_complete: Column) -> Column:
+        return row_hash(*keys, is_complete).alias("_list")
 
     def blanked(name: str) -> Column:
         return F.when(other.bitwiseAND(2 ** optional.index(name)) == 0, F.col(name)).alias(name)
 
-    patterns = incomplete.select(*keys, own.alias("_pattern")).distinct()
-    shadows = (
-        sparse_join(marked, Lookup(patterns, keys), "inner")
+    for_complete = incomplete.select(list_for(F.lit(True)), own)
+    for_incomplete = incomplete.where(F.bit_count(own) > 1).select(list_for(F.lit(False)), own)
+    patterns = for_complete.union(for_incomplete).distinct().withColumnRenamed("_nulls", "_pattern")
+    return (
+        sparse_join(marked.select("*", list_for(own == 0)), Lookup(patterns, ["_list"]), "inner")
         .where((other != own) & (other.bitwiseAND(own) == own))
         .select(*keys, *map(blanked, optional))
-        .transform(sieve, incomplete, incomplete.count())
-        .distinct()
     )
-    uncovered = join_null_safe(incomplete, shadows, rows.columns, "left_anti")
-    return marked.where(own == 0).unionByName(uncovered).drop("_nulls")
+
+
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Sieve the rows, by a Bloom filter if the hashes of ``wanted`` outgrow a broadcast."""
+    n_wanted = wanted.count()
+    if n_wanted <= sieve_capacity(rows.sparkSession):
+        return sieve(rows, wanted, n_wanted)
+    flagged = flag_possible_matches(rows, wanted, rows.columns, "_may_match")
+    return flagged.where("_may_match").drop("_may_match")
