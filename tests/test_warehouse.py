@@ -101,6 +101,35 @@ def test_a_store_keeps_its_key_through_a_load_in_which_it_does_not_sell(spark, t
     assert_same_rows(facts.select("store_key", "store_id", "store_location"), expected)
 
 
+def test_a_load_reads_the_sales_once_for_both_dimensions_and_once_for_the_facts(spark, tmp_path):
+    sales = many_sales(spark, n_products=100, n_days=200)
+    star = StarSchema(spark, str(tmp_path))
+    with measured_work(spark) as work:
+        star.load(sales)
+    assert_same_rows(star.read().select(*SALES.names), sales.collect())
+    # The third pass is the one that stores the input.
+    assert work.read_rows < 3.5 * sales.count()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_dimensions_stay_apart_despite_shared_ids_nulls_and_copies(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    star = StarSchema(spark, str(tmp_path))
+
+    def load(*texts):
+        rows = [(*row, *[None] * 5) for row in texts]
+        star.load(spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1))
+        return star.read().select("store_key", "product_key", *SALES.names[:4])
+
+    assert load().isEmpty()
+    facts = load(*[("7", "Oak", None, "7")] * 2, ("7", "Elm", "Tea", "7"), (None, None, None, "7"))
+    assert_same_rows(facts, [(2, 1, "7", "Oak", "Tea", "7")] * 3 + [(1, 1, None, None, "Tea", "7")])
+    assert load().isEmpty()
+    facts = load(("5", "Oak", None, "5"), ("5", "Elm", "Hats", "7"))
+    assert_same_rows(facts, [(3, 2, "5", "Elm", None, "5"), (3, 1, "5", "Elm", "Hats", "7")])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_the_compacted_table_has_every_delivered_row_in_one_file_per_date(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

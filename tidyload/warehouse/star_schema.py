@@ -1,10 +1,12 @@
 """Sales as a fact table with store and product dimensions, whose keys outlast full loads."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyload.operators.frames import stack
 from tidyload.operators.frequencies import value_counts
 from tidyload.operators.lookup import lookup_join
 from tidyload.operators.ordering import running_total
@@ -29,28 +31,11 @@ class Dimension:
         schema = f"{self.key} bigint, {self.natural_id} string, {self.label} string"
         return spark.read.schema(schema).parquet(*paths)
 
-    def update(self, sales: DataFrame) -> None:
-        """Number the new ids in order after the highest key, and relabel the ids that sell.
-
-        The label is the commonest one in ``sales``, then the least. Other ids stay as they are.
-        """
-        label, key = F.col(self.label), F.col(self.key)
-        usual = F.min_by(label, F.struct(label.isNull(), -F.col("n_rows"), label))
-        selling = (
-            value_counts(sales, self.natural_id, self.label)
-            .groupBy(self.natural_id)
-            .agg(usual.alias("usual"), F.lit(True).alias("sells"))
-        )
-        both = self.read(sales.sparkSession).join(selling, self.natural_id, "full")
-        members, found = materialize_measured(
-            both.withColumn(self.label, F.when(F.col("sells"), F.col("usual")).otherwise(label)),
-            highest_key=F.coalesce(F.max(key), F.lit(0)),
-        )
-        new = running_total(members.where(key.isNull()), ["sells"], [self.natural_id], F.lit(1))
-        numbered = new.withColumn(self.key, F.col("running") + found["highest_key"])
-        columns = [self.key, self.natural_id, self.label]
-        known = members.where(key.isNotNull())
-        self.target.replace(known.select(columns).union(numbered.select(columns)))
+    def update(self, members: DataFrame, highest_key: int) -> None:
+        """Store the ``members``. Those without a key get one by their place after the highest."""
+        key = F.coalesce("key", F.col("running") + highest_key)
+        rows = members.select(key, "id", "label")
+        self.target.replace(rows.toDF(self.key, self.natural_id, self.label))
 
 
 class StarSchema:
@@ -73,8 +58,9 @@ class StarSchema:
         """
         with transient_tables(self._spark):
             keyed = sales = materialize(sales)
-            for dimension in self._dimensions:
-                dimension.update(sales)
+            members, highest = self._members(sales)
+            for number, dimension in enumerate(self._dimensions):
+                dimension.update(members.where(_in_dimension(number)), highest[dimension.key])
                 keys = dimension.read(self._spark).drop(dimension.label)
                 keyed = lookup_join(keyed, keys, [dimension.natural_id], "inner")
             self._facts.replace(keyed.select("store_key", "product_key", *AMOUNTS, "date"))
@@ -85,3 +71,43 @@ class StarSchema:
         for dimension in self._dimensions:
             rows = lookup_join(rows, dimension.read(self._spark), [dimension.key], "inner")
         return rows
+
+    def _members(self, sales: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Work out the rows of all dimensions together, and the highest stored value of each key.
+
+        Ids that sell are relabelled, and the others stay as they are. New ids have no ``key`` yet;
+        ``running`` numbers them in order within their ``dimension``.
+        """
+        key, stored, measures = F.col("key"), [], {}
+        for number, dimension in enumerate(self._dimensions):
+            rows = dimension.read(self._spark).toDF("key", "id", "label")
+            stored.append(rows.withColumn("dimension", F.lit(number)))
+            measures[dimension.key] = F.zeroifnull(F.max(F.when(_in_dimension(number), key)))
+
+        selling = self._usual_labels(sales)
+        both = reduce(DataFrame.union, stored).join(selling, ["id", "dimension"], "full")
+        label = F.when(F.col("sells"), F.col("usual")).otherwise(F.col("label")).alias("label")
+        relabelled = both.select("dimension", "key", "id", label)
+        members, highest = materialize_measured(relabelled, **measures)
+
+        known, new = members.where(key.isNotNull()), members.where(key.isNull()).drop("key")
+        numbered = running_total(new, ["dimension"], ["id"], F.lit(1)).drop("total")
+        return materialize(known.unionByName(numbered, allowMissingColumns=True)), highest
+
+    def _usual_labels(self, sales: DataFrame) -> DataFrame:
+        """Find the ``usual`` label of each id in one scan: the commonest one, then the least."""
+        mentions = [
+            {"id": F.col(each.natural_id), "dimension": F.lit(number), "label": F.col(each.label)}
+            for number, each in enumerate(self._dimensions)
+        ]
+        label = F.col("label")
+        usual = F.min_by(label, F.struct(label.isNull(), -F.col("n_rows"), label))
+        return (
+            value_counts(stack(sales, mentions), "id", "dimension", "label")
+            .groupBy("id", "dimension")
+            .agg(usual.alias("usual"), F.lit(True).alias("sells"))
+        )
+
+
+def _in_dimension(number: int) -> Column:
+    return F.col("dimension") == number
