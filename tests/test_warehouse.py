@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import tidyload
 from tests.many_sales import SMALL_BROADCASTS, many_sales
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, duckdb_over, measured_work
+from tests.support import assert_same_rows, duckdb_over, measured_work, plan_nodes
 from tidyload.catalog import equivalent_sql, jobs
 from tidyload.operators.cleaner import clean
 from tidyload.plans.feeds import SALES, SALES_SCHEMA, daily_feed
@@ -130,6 +130,18 @@ def test_dimensions_stay_apart_despite_shared_ids_nulls_and_copies(spark, tmp_pa
     assert_same_rows(facts, [(3, 2, "5", "Elm", None, "5"), (3, 1, "5", "Elm", "Hats", "7")])
 
 
+@pytest.mark.usefixtures("fixed_plans")
+def test_facts_are_shuffled_to_many_products_without_the_texts_of_stores(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    star.load(many_sales(spark, n_products=200, n_days=2))
+    with session_settings(spark, SMALL_BROADCASTS):
+        facts = star.read()
+        shuffled = [node.output().toString() for node in plan_nodes(facts, "Exchange")]
+    assert shuffled and not any("store_location" in columns for columns in shuffled)
+    assert facts.columns[-4:] == ["store_id", "store_location", "product_id", "product_category"]
+    assert_same_rows(facts, star.read().collect())
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_the_compacted_table_has_every_delivered_row_in_one_file_per_date(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -67,10 +67,12 @@ class StarSchema:
 
     def read(self) -> DataFrame:
         """Return the facts with the columns of both dimensions."""
-        rows = self._facts.read(self._spark)
-        for dimension in self._dimensions:
+        rows = facts = self._facts.read(self._spark)
+        # Products outgrow a broadcast long before stores, so they are joined to the bare facts.
+        for dimension in reversed(self._dimensions):
             rows = lookup_join(rows, dimension.read(self._spark), [dimension.key], "inner")
-        return rows
+        texts = [name for each in self._dimensions for name in (each.natural_id, each.label)]
+        return rows.select(*facts.columns, *texts)
 
     def _members(self, sales: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Work out the rows of all dimensions together, and the highest stored value of each key.
